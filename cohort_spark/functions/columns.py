@@ -61,14 +61,14 @@ def parse_mdy(c: Column | str) -> Column:
     """'M/d/yyyy' text (1-2 digit month and day, 4-digit year) forming a real date."""
     c = col_(c)
     return F.when(
-        c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(c, F.lit("M/d/yyyy"))
+        c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(c, "M/d/yyyy")
     )
 
 
 def parse_ymd_compact(c: Column | str) -> Column:
     """'yyyyMMdd' text of exactly 8 digits forming a real date."""
     c = col_(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def strip_leading_zeros(c: Column | str, empty_as: str = "1") -> Column:

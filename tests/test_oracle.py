@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import pytest
 
+from cohort_spark.plans import enrollment as E
+from cohort_spark.plans import safety as S
 from cohort_spark.plans import variants as V
 from tests.compare import assert_same, duck
 
@@ -22,6 +24,25 @@ CASES = [
     ("annotation_site_overlaps", V.annotation_site_overlaps, V.ANNOTATION_SITE_OVERLAPS_SQL),
     ("nearest_annotation_records", V.nearest_annotation_records, V.NEAREST_ANNOTATION_RECORDS_SQL),
     ("variant_store_load", V.variant_store_load, V.VARIANT_STORE_LOAD_SQL),
+    ("safety_report_load", S.safety_report_load, S.SAFETY_REPORT_LOAD_SQL),
+    ("product_reports_window", S.product_reports_window, S.PRODUCT_REPORTS_WINDOW_SQL),
+    ("ae_daily_counts", S.ae_daily_counts, S.AE_DAILY_COUNTS_SQL),
+    ("ae_centred_average", S.ae_centred_average, S.AE_CENTRED_AVERAGE_SQL),
+    ("ae_reaction_signals", S.ae_reaction_signals, S.AE_REACTION_SIGNALS_SQL),
+    ("ae_signal_scan", S.ae_signal_scan, S.AE_SIGNAL_SCAN_SQL),
+    ("ctms_load_validate", E.ctms_load_validate, E.CTMS_LOAD_VALIDATE_SQL),
+    ("site_enrollment_summary", E.site_enrollment_summary, E.SITE_ENROLLMENT_SUMMARY_SQL),
+    ("overall_enrollment", E.overall_enrollment, E.OVERALL_ENROLLMENT_SQL),
+    ("site_ranking", E.site_ranking, E.SITE_RANKING_SQL),
+    ("underperforming_sites", E.underperforming_sites, E.UNDERPERFORMING_SITES_SQL),
+    ("site_enrollment_projection", E.site_enrollment_projection, E.SITE_ENROLLMENT_PROJECTION_SQL),
+    ("site_screening_efficiency", E.site_screening_efficiency, E.SITE_SCREENING_EFFICIENCY_SQL),
+    ("region_enrollment_trends", E.region_enrollment_trends, E.REGION_ENROLLMENT_TRENDS_SQL),
+    ("monitor_performance", E.monitor_performance, E.MONITOR_PERFORMANCE_SQL),
+    ("site_monthly_history", E.site_monthly_history, E.SITE_MONTHLY_HISTORY_SQL),
+    ("site_trend_profile", E.site_trend_profile, E.SITE_TREND_PROFILE_SQL),
+    ("site_interventions", E.site_interventions, E.SITE_INTERVENTIONS_SQL),
+    ("site_alternatives", E.site_alternatives, E.SITE_ALTERNATIVES_SQL),
 ]
 
 
