@@ -7,6 +7,7 @@ import pytest
 
 from cohort_spark.plans import enrollment as E
 from cohort_spark.plans import safety as S
+from cohort_spark.plans import trials as T
 from cohort_spark.plans import variants as V
 from tests.compare import assert_same, duck
 
@@ -43,6 +44,21 @@ CASES = [
     ("site_trend_profile", E.site_trend_profile, E.SITE_TREND_PROFILE_SQL),
     ("site_interventions", E.site_interventions, E.SITE_INTERVENTIONS_SQL),
     ("site_alternatives", E.site_alternatives, E.SITE_ALTERNATIVES_SQL),
+    ("trial_features", T.trial_features, T.TRIAL_FEATURES_SQL),
+    ("trial_search", T.trial_search, T.TRIAL_SEARCH_SQL),
+    ("trial_portfolio_summary", T.trial_portfolio_summary, T.TRIAL_PORTFOLIO_SUMMARY_SQL),
+    ("trial_status_counts", T.trial_status_counts, T.TRIAL_STATUS_COUNTS_SQL),
+    ("trial_phase_counts", T.trial_phase_counts, T.TRIAL_PHASE_COUNTS_SQL),
+    ("trial_condition_counts", T.trial_condition_counts, T.TRIAL_CONDITION_COUNTS_SQL),
+    ("trial_intervention_types", T.trial_intervention_types, T.TRIAL_INTERVENTION_TYPES_SQL),
+    ("trial_country_counts", T.trial_country_counts, T.TRIAL_COUNTRY_COUNTS_SQL),
+    ("trial_enrollment_stats", T.trial_enrollment_stats, T.TRIAL_ENROLLMENT_STATS_SQL),
+    ("trial_duration_stats", T.trial_duration_stats, T.TRIAL_DURATION_STATS_SQL),
+    ("trial_sponsor_classes", T.trial_sponsor_classes, T.TRIAL_SPONSOR_CLASSES_SQL),
+    ("trial_monthly_starts", T.trial_monthly_starts, T.TRIAL_MONTHLY_STARTS_SQL),
+    ("trial_location_competition", T.trial_location_competition, T.TRIAL_LOCATION_COMPETITION_SQL),
+    ("trial_landscape", T.trial_landscape, T.TRIAL_LANDSCAPE_SQL),
+    ("trial_enrollment_benchmark", T.trial_enrollment_benchmark, T.TRIAL_ENROLLMENT_BENCHMARK_SQL),
 ]
 
 
