@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from cohort_spark.plans import candidates as C
 from cohort_spark.plans import enrollment as E
 from cohort_spark.plans import safety as S
 from cohort_spark.plans import trials as T
@@ -59,6 +60,20 @@ CASES = [
     ("trial_location_competition", T.trial_location_competition, T.TRIAL_LOCATION_COMPETITION_SQL),
     ("trial_landscape", T.trial_landscape, T.TRIAL_LANDSCAPE_SQL),
     ("trial_enrollment_benchmark", T.trial_enrollment_benchmark, T.TRIAL_ENROLLMENT_BENCHMARK_SQL),
+    ("candidate_harmonise", C.candidate_harmonise, C.CANDIDATE_HARMONISE_SQL),
+    ("therapy_area_normalise", C.therapy_area_normalise, C.THERAPY_AREA_NORMALISE_SQL),
+    ("candidate_counts", C.candidate_counts, C.CANDIDATE_COUNTS_SQL),
+    ("company_phase_matrix", C.company_phase_matrix, C.COMPANY_PHASE_MATRIX_SQL),
+    ("company_area_presence", C.company_area_presence, C.COMPANY_AREA_PRESENCE_SQL),
+    ("candidate_distinct_values", C.candidate_distinct_values, C.CANDIDATE_DISTINCT_VALUES_SQL),
+    ("candidate_enrich", C.candidate_enrich, C.CANDIDATE_ENRICH_SQL),
+    ("enrichment_coverage", C.enrichment_coverage, C.ENRICHMENT_COVERAGE_SQL),
+    ("vocabulary_usage", C.vocabulary_usage, C.VOCABULARY_USAGE_SQL),
+    ("field_completeness", C.field_completeness, C.FIELD_COMPLETENESS_SQL),
+    ("candidate_record_checks", C.candidate_record_checks, C.CANDIDATE_RECORD_CHECKS_SQL),
+    ("declared_count_checks", C.declared_count_checks, C.DECLARED_COUNT_CHECKS_SQL),
+    ("vocabulary_gaps", C.vocabulary_gaps, C.VOCABULARY_GAPS_SQL),
+    ("harmonised_quality_score", C.harmonised_quality_score, C.HARMONISED_QUALITY_SCORE_SQL),
 ]
 
 
