@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from cohort_spark.plans import candidates as C
+from cohort_spark.plans import clinical as K
 from cohort_spark.plans import enrollment as E
 from cohort_spark.plans import safety as S
 from cohort_spark.plans import trials as T
@@ -74,6 +75,11 @@ CASES = [
     ("declared_count_checks", C.declared_count_checks, C.DECLARED_COUNT_CHECKS_SQL),
     ("vocabulary_gaps", C.vocabulary_gaps, C.VOCABULARY_GAPS_SQL),
     ("harmonised_quality_score", C.harmonised_quality_score, C.HARMONISED_QUALITY_SCORE_SQL),
+    ("clinical_expression_merge", K.clinical_expression_merge, K.CLINICAL_EXPRESSION_MERGE_SQL),
+    ("expression_survival_groups", K.expression_survival_groups, K.EXPRESSION_SURVIVAL_GROUPS_SQL),
+    ("chemo_survival_status", K.chemo_survival_status, K.CHEMO_SURVIVAL_STATUS_SQL),
+    ("smokers_over_50", K.smokers_over_50, K.SMOKERS_OVER_50_SQL),
+    ("kaplan_meier_curves", K.kaplan_meier_curves, K.KAPLAN_MEIER_CURVES_SQL),
 ]
 
 
