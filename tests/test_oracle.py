@@ -9,6 +9,7 @@ from cohort_spark.plans import candidates as C
 from cohort_spark.plans import clinical as K
 from cohort_spark.plans import enrollment as E
 from cohort_spark.plans import safety as S
+from cohort_spark.plans import text as X
 from cohort_spark.plans import trials as T
 from cohort_spark.plans import variants as V
 from tests.compare import assert_same, duck
@@ -80,6 +81,13 @@ CASES = [
     ("chemo_survival_status", K.chemo_survival_status, K.CHEMO_SURVIVAL_STATUS_SQL),
     ("smokers_over_50", K.smokers_over_50, K.SMOKERS_OVER_50_SQL),
     ("kaplan_meier_curves", K.kaplan_meier_curves, K.KAPLAN_MEIER_CURVES_SQL),
+    ("conversation_last_turns", X.conversation_last_turns, X.CONVERSATION_LAST_TURNS_SQL),
+    ("document_chunks", X.document_chunks, X.DOCUMENT_CHUNKS_SQL),
+    ("document_text_search", X.document_text_search, X.DOCUMENT_TEXT_SEARCH_SQL),
+    ("tag_catalog_parse", X.tag_catalog_parse, X.TAG_CATALOG_PARSE_SQL),
+    ("url_identifier_checks", X.url_identifier_checks, X.URL_IDENTIFIER_CHECKS_SQL),
+    ("condition_category", X.condition_category, X.CONDITION_CATEGORY_SQL),
+    ("semantic_top_k", X.semantic_top_k, X.SEMANTIC_TOP_K_SQL),
 ]
 
 
