@@ -1,0 +1,43 @@
+"""Versioned snapshot tables for idempotent micro-batch upserts.
+
+Batch b writes the complete new state to ``<root>/version=<b+1>`` from the newest
+complete version below it. A replay of batch b recomputes the same input and overwrites
+the same folder, so state never double counts. Readers take the newest complete version.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _versions(root: str) -> list[int]:
+    if not os.path.isdir(root):
+        return []
+    out = []
+    for name in os.listdir(root):
+        if name.startswith("version=") and os.path.exists(os.path.join(root, name, "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def latest_before(spark: SparkSession, root: str, version: int) -> DataFrame | None:
+    older = [v for v in _versions(root) if v < version]
+    if not older:
+        return None
+    return spark.read.parquet(os.path.join(root, f"version={older[-1]}"))
+
+
+def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> None:
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(os.path.join(root, f"version={version}"))
+
+
+def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
+    vs = _versions(root)
+    if not vs:
+        return None
+    return spark.read.parquet(os.path.join(root, f"version={vs[-1]}"))
