@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohort_spark.operators.ranking import global_rank
 from cohort_spark.sources import read_table
 
 DEFAULT_AS_OF = "2025-06-30"
@@ -187,7 +188,7 @@ def trial_condition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     r = registry(spark, data_dir).where(F.col("conditions").isNotNull())
     c = r.select(F.explode(F.transform(_split("conditions"), F.trim)).alias("condition"))
     g = c.groupBy("condition").agg(F.count(F.lit(1)).alias("n"))
-    return g.withColumn("rank", F.row_number().over(Window.orderBy(F.col("n").desc(), "condition")).cast("int"))
+    return global_rank(g, [F.col("n").desc(), F.col("condition").asc()])
 
 
 def trial_intervention_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,11 +276,9 @@ def trial_sponsor_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trials per sponsor, ranked, with the sponsor's Industry/Academic/Other class."""
     r = registry(spark, data_dir).where(F.col("sponsor").isNotNull())
     g = r.groupBy("sponsor").agg(F.count(F.lit(1)).alias("trials"))
-    return g.select(
-        "sponsor", "trials",
-        F.row_number().over(Window.orderBy(F.col("trials").desc(), "sponsor")).cast("int").alias("rank"),
-        sponsor_class(F.col("sponsor")).alias("sponsor_class"),
-    )
+    g = g.withColumn("sponsor_class", sponsor_class(F.col("sponsor")))
+    return global_rank(g, [F.col("trials").desc(), F.col("sponsor").asc()]).select(
+        "sponsor", "trials", "rank", "sponsor_class")
 
 
 def trial_monthly_starts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, months_back: int = 12,
