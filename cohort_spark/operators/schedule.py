@@ -17,46 +17,51 @@ SCHEDULE_SCHEMA = ("site string, study_id string, animals_required int, duration
 
 
 def _best_day(daily: np.ndarray, animals: int, duration: int, cap: int, preferred: int | None) -> int:
+    """Start day (0-based) for one study, all candidate starts scored at once."""
     days = len(daily)
     if preferred is not None and 0 <= preferred <= days - duration:
         if np.all(daily[preferred:preferred + duration] + animals <= cap):
             return preferred
-    best, best_score = 0, float("inf")
-    for start in range(days - duration + 1):
-        span = daily[start:start + duration]
-        if np.any(span + animals > cap):
-            continue
-        trial = daily.copy()
-        trial[start:start + duration] += animals
-        score = float(np.std(trial))
-        if preferred is not None:
-            score += abs(start - preferred) * 0.1
-        if score < best_score:
-            best, best_score = start, score
-    return best
+    n_starts = days - duration + 1
+    if n_starts <= 0:
+        return 0
+    starts = np.arange(n_starts)
+    offsets = np.arange(days)[None, :] - starts[:, None]
+    covered = (offsets >= 0) & (offsets < duration)
+    trial = daily[None, :] + animals * covered
+    fits = ~np.any(covered & (trial > cap), axis=1)
+    if not fits.any():
+        return 0
+    score = trial.std(axis=1)
+    if preferred is not None:
+        score = score + np.abs(starts - preferred) * 0.1
+    score = np.where(fits, score, np.inf)
+    return int(np.argmin(score))
 
 
 def schedule_group(pdf: pd.DataFrame, cap: int = 1000, days: int = 30) -> pd.DataFrame:
     """Greedy placement of one site's studies: priority desc, animals desc; the preferred
     day when it fits, else the day with the smallest resulting population std plus 0.1
     per day of distance from the preferred day; day 1 when nothing fits."""
-    pdf = pdf.assign(
-        priority=pdf["priority"].fillna(3).astype(int),
-        animals_required=pdf["animals_required"].fillna(0).astype(int),
-        duration_days=pdf["duration_days"].fillna(1).astype(int),
-    )
-    order = pdf.sort_values(["priority", "animals_required", "study_id"], ascending=[False, False, True], kind="stable")
+    prio = pdf["priority"].fillna(3).to_numpy(dtype=np.int64)
+    animals = pdf["animals_required"].fillna(0).to_numpy(dtype=np.int64)
+    dur = pdf["duration_days"].fillna(1).to_numpy(dtype=np.int64)
+    pref = pdf["preferred_start_day"].to_numpy(dtype=float)
+    ids = pdf["study_id"].to_numpy(dtype=object)
+    order = np.lexsort((ids.astype(str), -animals, -prio))
     daily = np.zeros(days, dtype=np.int64)
-    starts = []
-    for row in order.itertuples(index=False):
-        pref = None if pd.isna(row.preferred_start_day) else int(row.preferred_start_day) - 1
-        d = _best_day(daily, row.animals_required, row.duration_days, cap, pref)
-        end = min(days, d + row.duration_days)
-        daily[d:end] += row.animals_required
-        starts.append(d + 1)
-    out = order.assign(assigned_start_day=starts)
-    return out[["site", "study_id", "animals_required", "duration_days", "preferred_start_day", "priority",
-                "assigned_start_day"]]
+    start = np.zeros(len(pdf), dtype=np.int64)
+    for i in order:
+        p = None if np.isnan(pref[i]) else int(pref[i]) - 1
+        d = _best_day(daily, int(animals[i]), int(dur[i]), cap, p)
+        daily[d:min(days, d + int(dur[i]))] += animals[i]
+        start[i] = d + 1
+    out = pd.DataFrame({
+        "site": pdf["site"].to_numpy(), "study_id": ids, "animals_required": animals.astype(np.int32),
+        "duration_days": dur.astype(np.int32), "preferred_start_day": pdf["preferred_start_day"].astype("Int32"),
+        "priority": prio.astype(np.int32), "assigned_start_day": start.astype(np.int32),
+    })
+    return out.iloc[order]
 
 
 def schedule_sites(studies: DataFrame, cap: int = 1000, days: int = 30) -> DataFrame:
@@ -66,7 +71,11 @@ def schedule_sites(studies: DataFrame, cap: int = 1000, days: int = 30) -> DataF
         F.col("site").cast("string"), F.col("study_id").cast("string"), F.col("animals_required").cast("int"),
         F.col("duration_days").cast("int"), F.col("preferred_start_day").cast("int"), F.col("priority").cast("int"),
     )
-    return cols.groupBy("site").applyInPandas(lambda pdf: schedule_group(pdf, cap, days), SCHEDULE_SCHEMA)
+    # An explicit hash repartition keeps one task per shuffle partition: adaptive
+    # coalescing would otherwise pack small but CPU-heavy groups into very few tasks.
+    n = int(studies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cols.repartition(n, "site").groupBy("site").applyInPandas(
+        lambda pdf: schedule_group(pdf, cap, days), SCHEDULE_SCHEMA)
 
 
 def daily_usage(schedule: DataFrame, days: int = 30) -> DataFrame:
