@@ -3,7 +3,8 @@
 Each round joins the frontier (seed, node) with the edges of the allowed types and keeps
 only pairs not visited before (``left_anti`` against the visited set), so cycles end the
 search instead of looping. Rounds stop when the frontier is empty (or at ``max_depth``).
-The visited set is checkpointed every few rounds to keep the plan short.
+Each round's new pairs are checkpointed (and the visited set every few rounds), which
+keeps the query plan short however many rounds the search takes.
 """
 
 from __future__ import annotations
@@ -18,21 +19,29 @@ def reach(edges: DataFrame, seeds: DataFrame, edge_types: list[str] | None, max_
 
     ``edges`` has (src, dst, type); ``seeds`` has (seed, node) start pairs."""
     e = edges if not edge_types else edges.where(F.col("type").isin(edge_types))
-    e = e.select("src", "dst").distinct()
-    frontier = seeds.select("seed", "node").distinct()
+    e = e.select("src", "dst").distinct().persist()
+    frontier = seeds.select("seed", "node").distinct().persist()
     visited = frontier.withColumn("depth", F.lit(0))
     depth = 0
+    kept = [e, frontier]
     while True:
         depth += 1
         if max_depth is not None and depth > max_depth:
             break
         nxt = frontier.join(e, frontier["node"] == e["src"]).select("seed", F.col("dst").alias("node")).distinct()
+        # A reliable checkpoint per round keeps every round's plan short: frontier and
+        # visited set both derive from earlier rounds, so the plan would otherwise grow
+        # with each round.
         nxt = nxt.join(visited.select("seed", "node"), ["seed", "node"], "left_anti").checkpoint()
         if nxt.isEmpty():
             break
         visited = visited.unionByName(nxt.withColumn("depth", F.lit(depth)))
         if depth % 4 == 0:
+            # Cut the growing lineage of the visited set with a reliable checkpoint.
             visited = visited.checkpoint()
         frontier = nxt
     out = visited if include_seeds else visited.where(F.col("depth") > 0)
+    out = out.checkpoint()
+    for df in kept:
+        df.unpersist()
     return out

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohort_spark.functions.html import main_text
+from cohort_spark.functions.validators import format_phone, is_valid_birth_date, is_valid_phone, normalise_sex
 from cohort_spark.operators.ann import ann_top_k
 from cohort_spark.operators.ranking import global_rank
 from cohort_spark.sources import read_table
@@ -346,6 +347,32 @@ def intake_slot_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REQUIRED_SLOTS = [("patient_name", "Patient Name"), ("home_address", "Home Address"), ("phone", "Phone Number"),
+                  ("date_of_birth", "Date of Birth"), ("sex", "Sex")]
+
+
+def intake_record_status(spark: SparkSession, data_dir: str, as_of: str = "2025-06-30") -> DataFrame:
+    """Per conversation's filled intake record: completeness flags, missing required
+    fields, and checked phone, birth date and sex values."""
+    s = intake_slot_values(spark, data_dir)
+
+    def filled(c):
+        return F.coalesce(F.col(c) != "", F.lit(False))
+
+    missing = F.filter(F.array(*[F.when(~filled(c), F.lit(label)) for c, label in REQUIRED_SLOTS]), lambda x: x.isNotNull())
+    return s.select(
+        "conv_id",
+        F.reduce(F.array(*[filled(c) for c, _ in REQUIRED_SLOTS]), F.lit(True), lambda a, b: a & b).alias("basic_info"),
+        (F.size("conditions") > 0).alias("has_medical_history"),
+        (F.size("medications") > 0).alias("has_medications"),
+        missing.alias("missing_fields"),
+        is_valid_phone(F.col("phone")).alias("phone_valid"),
+        format_phone(F.col("phone")).alias("phone_formatted"),
+        is_valid_birth_date(F.col("date_of_birth"), as_of).alias("birth_date_valid"),
+        normalise_sex(F.col("sex")).alias("sex_normalised"),
+    )
+
+
 def citation_counts(articles: DataFrame, top: int | None = None) -> DataFrame:
     """Per article of the set: distinct in-set articles citing it, ranked by count then
     numeric id (both descending). ``articles`` has id (string) and references
