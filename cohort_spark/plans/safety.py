@@ -33,8 +33,9 @@ def latest_reports(raw: DataFrame) -> DataFrame:
     return latest.select("_r.*")
 
 
-def shape_reports(latest: DataFrame) -> DataFrame:
-    """Typed report rows: parsed date, seriousness flag, reaction terms, product names."""
+def _compact(raw: DataFrame) -> DataFrame:
+    """Only the fields the report table needs; reactions and product names are reduced
+    to string arrays before the shuffle, so unused nested fields are never read."""
     reactions = F.filter(
         F.transform(F.col("patient.reaction"), lambda r: r["reactionmeddrapt"]),
         lambda x: x.isNotNull() & (x != ""),
@@ -53,19 +54,28 @@ def shape_reports(latest: DataFrame) -> DataFrame:
         F.filter(F.transform(names, lambda x: F.upper(F.trim(x))), lambda x: x.isNotNull())
     )
     empty = F.array().cast("array<string>")
-    return latest.select(
+    return raw.select(
+        "safetyreportid", "safetyreportversion", "receivedate", "serious",
+        F.coalesce(reactions, empty).alias("reactions"), F.coalesce(products, empty).alias("products"),
+    )
+
+
+def shape_reports(latest: DataFrame) -> DataFrame:
+    """Typed report rows: parsed date, seriousness flag, reaction terms, product names."""
+    c = latest if "reactions" in latest.columns else _compact(latest)
+    return c.select(
         "safetyreportid",
         "safetyreportversion",
         parse_ymd_compact("receivedate").alias("receive_date"),
         F.coalesce(F.col("serious") == "1", F.lit(False)).alias("is_serious"),
-        F.coalesce(reactions, empty).alias("reactions"),
-        F.coalesce(products, empty).alias("products"),
+        "reactions",
+        "products",
     )
 
 
 def safety_report_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version of every report with parsed date, flag, reactions and products."""
-    return shape_reports(latest_reports(read_table(spark, data_dir, "safety_reports")))
+    return shape_reports(latest_reports(_compact(read_table(spark, data_dir, "safety_reports"))))
 
 
 def safety_report_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,14 +176,22 @@ def ae_reaction_signals(
 
 
 def ae_signal_scan(spark: SparkSession, data_dir: str, threshold: float = 2.0) -> DataFrame:
-    """PRR of every (product, reaction term) pair over all reports."""
+    """PRR of every (product, reaction term) pair over all reports.
+
+    One grouping-sets aggregation counts both the reports per product and the mentions
+    per (product, term) in a single shuffle, with partial aggregation before it."""
     r = safety_report_load(spark, data_dir).select(
-        "safetyreportid", "is_serious", "reactions", F.explode("products").alias("product")
+        "is_serious", "reactions", F.explode("products").alias("product")
+    )
+    m = r.select("product", "is_serious", F.posexplode_outer("reactions").alias("_pos", "term"))
+    g = m.groupingSets([["product"], ["product", "term"]], "product", "term").agg(
+        F.count_if(F.col("_pos").isNull() | (F.col("_pos") == 0)).alias("_reports"),
+        F.count_if(F.col("term").isNotNull()).alias("count"),
+        F.count_if(F.col("term").isNotNull() & F.col("is_serious")).alias("serious_count"),
+        F.grouping_id().alias("_gid"),
     )
-    n = r.groupBy("product").agg(F.count(F.lit(1)).alias("reports"))
-    pairs = r.select("product", "is_serious", F.explode("reactions").alias("term")).groupBy(
-        "product", "term"
-    ).agg(F.count(F.lit(1)).alias("count"), F.count_if("is_serious").alias("serious_count"))
+    n = g.where(F.col("_gid") == 1).select("product", F.col("_reports").alias("reports"))
+    pairs = g.where((F.col("_gid") == 0) & F.col("term").isNotNull()).select("product", "term", "count", "serious_count")
     j = pairs.join(n, "product")
     prr = F.col("count") / F.col("reports") / F.lit(BACKGROUND_RATE)
     return j.where(prr >= threshold).select(
