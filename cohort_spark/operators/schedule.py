@@ -112,3 +112,14 @@ def usage_metrics(schedule: DataFrame, days: int = 30) -> DataFrame:
         F.max("study_count").alias("max_studies_per_day"),
     )
     return totals.join(m, "site")
+
+
+def schedule_matrix(schedule: DataFrame, days: int = 30) -> DataFrame:
+    """Study x day matrix of animals in use (columns d1..d<days>, 0 when idle)."""
+    run = schedule.select(
+        "site", "study_id", "animals_required",
+        F.explode(F.sequence(F.col("assigned_start_day"),
+                             F.least(F.lit(days), F.col("assigned_start_day") + F.col("duration_days") - 1))).alias("day"),
+    )
+    wide = run.groupBy("site", "study_id").pivot("day", list(range(1, days + 1))).agg(F.sum("animals_required"))
+    return wide.select("site", "study_id", *[F.coalesce(F.col(str(d)), F.lit(0)).alias(f"d{d}") for d in range(1, days + 1)])

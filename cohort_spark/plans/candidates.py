@@ -267,6 +267,19 @@ def candidate_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(_harmonised(spark, data_dir), vocabulary(spark, data_dir))
 
 
+def vocabulary_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First annotation per distinct (category, term) over enriched candidates (in
+    candidate order), with the number of distinct terms of each category."""
+    e = candidate_enrich(spark, data_dir)
+    first = e.groupBy("category", "term").agg(
+        F.min_by(F.struct("candidate_id", "preferred_label", "mesh_id", "snomed_id", "other_id"),
+                 F.struct("candidate_id", "file_order")).alias("_f"),
+        F.count(F.lit(1)).alias("annotations"),
+    )
+    first = first.select("category", "term", "annotations", "_f.*").withColumnRenamed("candidate_id", "first_candidate_id")
+    return first.withColumn("distinct_terms_in_category", F.count(F.lit(1)).over(Window.partitionBy("category")))
+
+
 def write_enriched_json(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     candidate_enrich(spark, data_dir).write.mode("overwrite").json(out_dir)
 

@@ -121,6 +121,21 @@ def trial_search(spark: SparkSession, data_dir: str, condition=None, interventio
                      "sponsor", "enrollment")
 
 
+def trial_detail(spark: SparkSession, data_dir: str, nct_number: str | None = None) -> DataFrame:
+    """One trial by number with its cleaned fields; an unknown number gives one row with
+    an error message (default: the lowest trial number)."""
+    r = registry(spark, data_dir)
+    if nct_number is None:
+        nct_number = r.agg(F.min("nct_number")).collect()[0][0]
+    hit = _features(r.where(F.col("nct_number") == nct_number), DEFAULT_AS_OF).select(
+        "nct_number", "study_title", "status", "conditions", "interventions", "phases", "sponsor", "enrollment",
+        F.col("start_dt").alias("start_date"), F.col("primary_dt").alias("primary_completion_date"),
+        "locations", F.lit(None).cast("string").alias("error"))
+    miss = spark.createDataFrame([(nct_number, f"trial {nct_number} not found")], "nct_number string, error string")
+    miss = miss.join(hit.select("nct_number"), "nct_number", "left_anti")
+    return hit.unionByName(miss, allowMissingColumns=True)
+
+
 def search_figures(matches: DataFrame) -> DataFrame:
     """Side figures of a search: matches, enrolment sum, mean over all matches."""
     return matches.agg(

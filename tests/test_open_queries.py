@@ -128,3 +128,27 @@ def test_intake_slots(spark, tmp_path):
     assert r["sex"] == "Female"
     assert r["conditions"] == ["I have diabetes"]
     assert r["medications"] == ["I take metformin 500 mg daily"]
+
+
+def test_schedule_matrix(spark):
+    from cohort_spark.operators.schedule import schedule_matrix
+
+    # Made-up schedule rows: one study runs past the period end.
+    sched = spark.createDataFrame([("s", "A", 10, 3, 5), ("s", "B", 7, 5, 28)],
+                                  "site string, study_id string, animals_required int, duration_days int, assigned_start_day int")
+    m = {r["study_id"]: r for r in schedule_matrix(sched).collect()}
+    assert [m["A"][f"d{d}"] for d in range(4, 9)] == [0, 10, 10, 10, 0]
+    assert [m["B"][f"d{d}"] for d in (27, 28, 29, 30)] == [0, 7, 7, 7]
+
+
+def test_trial_detail_and_vocabulary_index(spark, sf001):
+    from cohort_spark.plans import candidates, trials
+
+    d = trials.trial_detail(spark, sf001, "NCT00000003").collect()
+    assert len(d) == 1 and d[0]["error"] is None and d[0]["nct_number"] == "NCT00000003"
+    miss = trials.trial_detail(spark, sf001, "NCT99999999").collect()
+    assert len(miss) == 1 and miss[0]["error"] == "trial NCT99999999 not found"
+    vi = candidates.vocabulary_index(spark, sf001).collect()
+    e = candidates.candidate_enrich(spark, sf001).collect()
+    assert sum(r["annotations"] for r in vi) == len(e)
+    assert len(vi) == len({(r["category"], r["term"]) for r in e})
