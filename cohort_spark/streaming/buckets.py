@@ -1,0 +1,80 @@
+"""Bucketed, versioned state tables for streaming upserts.
+
+Rows are spread over ``buckets`` hash buckets of a key. Batch b writes only the buckets
+its keys touch, under ``version=<b+1>/bucket=<n>``, and a small manifest that names, for
+every bucket, the version folder holding its current rows. Untouched buckets are not
+copied, so the work per micro-batch follows the batch, not the size of the state. A
+replay of batch b rewrites the same folders and manifest from the same base version;
+readers use the newest version whose manifest is complete.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MANIFEST = "_manifest.json"
+
+
+def bucket_of(key: Column | str, buckets: int) -> Column:
+    k = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
+
+
+def _manifests(root: str) -> dict[int, dict]:
+    out = {}
+    if not os.path.isdir(root):
+        return out
+    for name in os.listdir(root):
+        path = os.path.join(root, name, MANIFEST)
+        if name.startswith("version=") and os.path.exists(path):
+            with open(path) as f:
+                out[int(name.split("=", 1)[1])] = json.load(f)
+    return out
+
+
+def base_manifest(root: str, version: int) -> dict[str, str]:
+    older = {v: m for v, m in _manifests(root).items() if v < version}
+    return older[max(older)]["buckets"] if older else {}
+
+
+def read_buckets(spark: SparkSession, manifest: dict[str, str], buckets: list[int] | None = None) -> DataFrame | None:
+    paths = [p for b, p in manifest.items() if buckets is None or int(b) in buckets]
+    paths = [p for p in paths if os.path.isdir(p)]
+    if not paths:
+        return None
+    return spark.read.parquet(*paths)
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    ms = _manifests(root)
+    if not ms:
+        return None
+    return read_buckets(spark, ms[max(ms)]["buckets"])
+
+
+def write_touched(df: DataFrame, root: str, version: int, touched: list[int], base: dict[str, str], key: str,
+                  buckets: int) -> None:
+    """Write the new rows of the touched buckets and the manifest of this version."""
+    vdir = os.path.join(root, f"version={version}")
+    data = df.withColumn("bucket", bucket_of(key, buckets))
+    data.write.mode("overwrite").partitionBy("bucket").parquet(vdir)
+    manifest = dict(base)
+    for b in touched:
+        path = os.path.join(vdir, f"bucket={b}")
+        if os.path.isdir(path):
+            manifest[str(b)] = path
+        else:
+            manifest.pop(str(b), None)
+    tmp = os.path.join(vdir, MANIFEST + ".tmp")
+    with open(tmp, "w") as f:
+        json.dump({"buckets": manifest}, f)
+    os.replace(tmp, os.path.join(vdir, MANIFEST))
+
+
+def touched_buckets(keys: DataFrame, key: str, buckets: int) -> list[int]:
+    """Bucket numbers of a batch's keys (at most ``buckets`` small integers)."""
+    return [r[0] for r in keys.select(bucket_of(key, buckets).alias("b")).distinct().collect()]

@@ -6,8 +6,9 @@ re-deliveries are identical rows and are dropped by streaming de-duplication on
 (event_id, received_at) under a watermark on ``received_at`` - state stays bounded and
 events late by ``event_time`` are kept however late.
 
-The tracking table and the change feed are versioned snapshots written by
-``foreachBatch``; each batch rebuilds only the samples it touches.
+The tracking table and the change feed are bucketed, versioned state written by
+``foreachBatch`` (see ``streaming.buckets``); each batch rewrites only the buckets of
+the samples it touches.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohort_spark.sources.tables import SCHEMAS
-from cohort_spark.streaming.versioned import latest_before, read_latest, write_version
+from cohort_spark.streaming.buckets import base_manifest, bucket_of, read_buckets, read_current, touched_buckets, write_touched
 
 TERMINAL = ["COMPLETED", "FAILED", "CANCELLED"]
 EVENT_COLUMNS = ["event_id", "sample_id", "job_kind", "job_id", "status", "event_time", "received_at"]
@@ -62,22 +63,26 @@ def latest_stage(events: DataFrame) -> DataFrame:
     )
 
 
+TRACKING_BUCKETS = 64
+
+
 def _merge_tracking(spark: SparkSession, table_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        fresh = latest_stage(batch)
-        current = latest_before(spark, table_dir, version)
+        fresh = latest_stage(batch).persist()
+        touched = touched_buckets(fresh, "sample_id", TRACKING_BUCKETS)
+        base = base_manifest(table_dir, version)
+        current = read_buckets(spark, base, touched)
         if current is not None:
-            cur = current.select("sample_id", "processing_stage", "job_id", "event_time", "last_event_id")
-            untouched = cur.join(fresh.select("sample_id"), "sample_id", "left_anti")
-            touched = cur.join(fresh.select("sample_id"), "sample_id", "left_semi")
-            both = touched.unionByName(fresh)
-            best = both.groupBy("sample_id").agg(
+            both = current.select("sample_id", "processing_stage", "job_id", "event_time", "last_event_id").unionByName(fresh)
+            merged = both.groupBy("sample_id").agg(
                 F.max_by(F.struct("processing_stage", "job_id", "event_time", "last_event_id"),
                          F.struct("event_time", "last_event_id")).alias("_b")
             ).select("sample_id", "_b.*")
-            fresh = untouched.unionByName(best)
-        write_version(fresh, table_dir, version, partition_by=["processing_stage"])
+        else:
+            merged = fresh
+        write_touched(merged, table_dir, version, touched, base, "sample_id", TRACKING_BUCKETS)
+        fresh.unpersist()
 
     return run
 
@@ -92,8 +97,8 @@ def run_sample_stage_upsert(spark: SparkSession, landing_dir: str, table_dir: st
 
 
 def read_tracking(spark: SparkSession, table_dir: str, stage: str | None = None) -> DataFrame:
-    """The tracking table; with ``stage`` only samples at that stage (partition pruned)."""
-    t = read_latest(spark, table_dir)
+    """The tracking table; with ``stage`` only samples at that stage."""
+    t = read_current(spark, table_dir)
     if t is None:
         raise FileNotFoundError(f"no tracking table under {table_dir}")
     t = t.select("sample_id", "processing_stage", "job_id", "event_time", "last_event_id")
@@ -108,26 +113,33 @@ def stage_changes(events: DataFrame) -> DataFrame:
     return d.select("sample_id", "event_id", "event_time", F.lag(st).over(w).alias("old_stage"), st.alias("new_stage"))
 
 
+CHANGE_BUCKETS = 64
+
+
 def _merge_changes(spark: SparkSession, root: str):
     events_root = os.path.join(root, "events")
     changes_root = os.path.join(root, "changes")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        new = batch.dropDuplicates(["event_id"])
+        new = batch.dropDuplicates(["event_id"]).withColumn("bucket", bucket_of("sample_id", CHANGE_BUCKETS)).persist()
+        touched = [r[0] for r in new.select("bucket").distinct().collect()]
         has_store = os.path.isdir(events_root) and any(n.startswith("batch_id=") for n in os.listdir(events_root))
         if has_store:
-            seen = spark.read.parquet(events_root).where(F.col("batch_id") != batch_id).select("event_id")
+            seen = spark.read.parquet(events_root).where(
+                (F.col("batch_id") != batch_id) & F.col("bucket").isin(touched)).select("event_id")
             new = new.join(seen, "event_id", "left_anti")
-        # Append-only event store: one folder per batch, rewritten only on replay.
-        new.write.mode("overwrite").parquet(os.path.join(events_root, f"batch_id={batch_id}"))
-        stored = spark.read.parquet(events_root).drop("batch_id")
-        touched = spark.read.parquet(os.path.join(events_root, f"batch_id={batch_id}")).select("sample_id").distinct()
-        recomputed = stage_changes(stored.join(touched, "sample_id", "left_semi"))
-        changes = latest_before(spark, changes_root, version)
-        if changes is not None:
-            recomputed = changes.join(touched, "sample_id", "left_anti").unionByName(recomputed)
-        write_version(recomputed, changes_root, version)
+        # Append-only event store: one folder per batch and bucket, rewritten on replay only.
+        new.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(events_root, f"batch_id={batch_id}"))
+        batch_rows = spark.read.parquet(os.path.join(events_root, f"batch_id={batch_id}"))
+        touched_samples = batch_rows.select("sample_id").distinct()
+        stored = spark.read.parquet(events_root).where(F.col("bucket").isin(touched)).drop("batch_id", "bucket")
+        recomputed = stage_changes(stored.join(touched_samples, "sample_id", "left_semi"))
+        base = base_manifest(changes_root, version)
+        current = read_buckets(spark, base, touched)
+        if current is not None:
+            recomputed = current.join(touched_samples, "sample_id", "left_anti").unionByName(recomputed)
+        write_touched(recomputed, changes_root, version, touched, base, "sample_id", CHANGE_BUCKETS)
 
     return run
 
@@ -143,7 +155,7 @@ def run_sample_stage_changes(spark: SparkSession, landing_dir: str, root: str, c
 
 
 def read_changes(spark: SparkSession, root: str) -> DataFrame:
-    t = read_latest(spark, os.path.join(root, "changes"))
+    t = read_current(spark, os.path.join(root, "changes"))
     if t is None:
         raise FileNotFoundError(f"no change feed under {root}")
     return t

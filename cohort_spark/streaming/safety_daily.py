@@ -1,7 +1,8 @@
 """Streaming daily counts of received and serious safety reports over all products.
 
-State is a versioned per-report table holding each report's latest version, day and
-seriousness. Every micro-batch keeps, per report, its highest version, compares it with
+State is a bucketed, versioned per-report table (``streaming.buckets``) holding each
+report's latest version, day and seriousness; a batch rewrites only the buckets of the
+reports it carries. Every micro-batch keeps, per report, its highest version, compares it with
 the stored state, and turns replaced versions into -1 for the old (day, serious) and +1
 for the new one; day rows are then upserted. A replayed batch rebuilds the same version
 folders from the same base, so nothing is counted twice; late reports count however late.
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cohort_spark.functions.columns import parse_ymd_compact
 from cohort_spark.sources.tables import SCHEMAS
+from cohort_spark.streaming.buckets import base_manifest, read_buckets, touched_buckets, write_touched
 from cohort_spark.streaming.versioned import latest_before, read_latest, write_version
 
 
@@ -30,20 +32,24 @@ def _report_state(batch: DataFrame) -> DataFrame:
     )
 
 
+STATE_BUCKETS = 64
+
+
 def _merge(spark: SparkSession, root: str):
     state_root = os.path.join(root, "reports")
     daily_root = os.path.join(root, "daily")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        fresh = _report_state(batch)
-        state = latest_before(spark, state_root, version)
+        fresh = _report_state(batch).persist()
+        touched = touched_buckets(fresh, "safetyreportid", STATE_BUCKETS)
+        base = base_manifest(state_root, version)
+        state = read_buckets(spark, base, touched)
         if state is not None:
             old = state.join(fresh.select("safetyreportid"), "safetyreportid", "left_semi")
             cand = old.withColumn("_old", F.lit(True)).unionByName(fresh.withColumn("_old", F.lit(False)))
             win = cand.groupBy("safetyreportid").agg(
-                F.max_by(F.struct("version", "day", "serious", "_old"), F.struct("version", "_old"))
-                .alias("_b")
+                F.max_by(F.struct("version", "day", "serious", "_old"), F.struct("version", "_old")).alias("_b")
             ).select("safetyreportid", "_b.*")
             changed = win.where(~F.col("_old")).drop("_old")
             replaced = old.join(changed.select("safetyreportid"), "safetyreportid", "left_semi")
@@ -55,13 +61,15 @@ def _merge(spark: SparkSession, root: str):
             deltas = deltas.unionByName(
                 replaced.where(F.col("day").isNotNull()).select("day", F.lit(-1).alias("t"), (-F.col("serious").cast("int")).alias("s"))
             )
+        # The day table has one row per calendar day, so it is rewritten whole.
         daily = latest_before(spark, daily_root, version)
         if daily is not None:
             deltas = deltas.unionByName(daily.select("day", F.col("total").cast("int").alias("t"), F.col("serious").cast("int").alias("s")))
         new_daily = deltas.groupBy("day").agg(F.sum("t").cast("long").alias("total"), F.sum("s").cast("long").alias("serious"))
         new_daily = new_daily.where(F.col("total") != 0)
-        write_version(new_state, state_root, version)
+        write_touched(new_state, state_root, version, touched, base, "safetyreportid", STATE_BUCKETS)
         write_version(new_daily, daily_root, version)
+        fresh.unpersist()
 
     return run
 
