@@ -136,6 +136,37 @@ def trial_detail(spark: SparkSession, data_dir: str, nct_number: str | None = No
     return hit.unionByName(miss, allowMissingColumns=True)
 
 
+def trial_registry_filters(spark: SparkSession, data_dir: str, statuses=("RECRUITING", "NOT_YET_RECRUITING"),
+                           phases=("PHASE2", "PHASE3"), funder_types=None, country: str | None = "United States",
+                           min_age_years: float | None = None, max_age_years: float | None = None,
+                           sex: str | None = None, nct_numbers=None) -> DataFrame:
+    """Registry rows passing every given list filter: cleaned status in ``statuses``, any
+    listed phase in ``phases``, funder type, a location in ``country``, minimum age
+    within [min_age_years, max_age_years] (text like '18 Years'), sex (ALL always
+    passes), or an explicit list of trial numbers."""
+    r = registry(spark, data_dir).withColumn("status", F.upper(F.trim("study_status")))
+    if nct_numbers:
+        r = r.where(F.col("nct_number").isin(list(nct_numbers)))
+    if statuses:
+        r = r.where(F.col("status").isin([x.upper() for x in statuses]))
+    if phases:
+        r = r.where(F.arrays_overlap(F.coalesce(_split("phases"), F.array().cast("array<string>")),
+                                     F.array(*[F.lit(p) for p in phases])))
+    if funder_types:
+        r = r.where(F.col("funder_type").isin(list(funder_types)))
+    if country:
+        r = r.where(F.array_contains(countries_of(F.col("locations")), country))
+    age = F.expr("try_cast(regexp_extract(min_age, '^([0-9.]+)', 1) as double)")
+    if min_age_years is not None:
+        r = r.where(age >= min_age_years)
+    if max_age_years is not None:
+        r = r.where(age <= max_age_years)
+    if sex:
+        r = r.where(F.upper("sex").isin(sex.upper(), "ALL"))
+    return r.select("nct_number", "study_title", "status", "phases", "funder_type", "sponsor", "min_age", "sex",
+                    "enrollment", "locations")
+
+
 def search_figures(matches: DataFrame) -> DataFrame:
     """Side figures of a search: matches, enrolment sum, mean over all matches."""
     return matches.agg(
@@ -619,3 +650,11 @@ SELECT nct_number, enrollment, planned_duration_months,
 FROM feat, es, ds
 WHERE enrollment IS NOT NULL AND planned_duration_months IS NOT NULL
 """
+
+TRIAL_REGISTRY_FILTERS_SQL = f"""
+SELECT nct_number, study_title, upper(trim(study_status)) AS status, phases, funder_type, sponsor, min_age, sex, enrollment, locations
+FROM trial_registry
+WHERE upper(trim(study_status)) IN ('RECRUITING', 'NOT_YET_RECRUITING')
+  AND len(list_intersect(coalesce(string_split(phases, '|'), []), ['PHASE2', 'PHASE3'])) > 0
+  AND list_contains({_COUNTRIES}, 'United States')
+"""

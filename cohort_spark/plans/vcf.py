@@ -250,19 +250,20 @@ def upsert_file_summary(spark: SparkSession, data_dir: str, results_dir: str) ->
     for other files plus the fresh summaries; readers take the highest version. A failed
     run leaves the previous snapshot intact, and a rerun gives the same content.
     """
-    import glob
-    import os
+    import posixpath
+
+    from cohort_spark import fs
 
     fresh = vcf_file_summary(spark, data_dir)
     versions = sorted(
-        int(p.rsplit("=", 1)[1]) for p in glob.glob(os.path.join(results_dir, "version=*"))
-        if os.path.exists(os.path.join(p, "_SUCCESS"))
+        int(n.rsplit("=", 1)[1]) for n in fs.list_names(spark, results_dir)
+        if n.startswith("version=") and fs.exists(spark, posixpath.join(results_dir, n, "_SUCCESS"))
     )
     merged = fresh
     if versions:
-        current = spark.read.parquet(os.path.join(results_dir, f"version={versions[-1]}"))
+        current = spark.read.parquet(posixpath.join(results_dir, f"version={versions[-1]}"))
         kept = current.join(fresh.select("sample_id", "file_name"), ["sample_id", "file_name"], "left_anti")
         merged = kept.unionByName(fresh)
-    target = os.path.join(results_dir, f"version={(versions[-1] + 1) if versions else 1}")
+    target = posixpath.join(results_dir, f"version={(versions[-1] + 1) if versions else 1}")
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

@@ -124,9 +124,11 @@ def manifest_size_by_state(manifest: DataFrame) -> DataFrame:
 def read_subject_csvs(spark: SparkSession, folder: str, subjects: list[str]) -> DataFrame:
     """One CSV per requested subject (<folder>/<subject>.csv) appended, with subject_id
     from the file name; subjects without a file are skipped."""
-    import os
+    import posixpath
 
-    paths = [os.path.join(folder, f"{s}.csv") for s in subjects if os.path.exists(os.path.join(folder, f"{s}.csv"))]
+    from cohort_spark import fs
+
+    paths = [posixpath.join(folder, f"{s}.csv") for s in subjects if fs.exists(spark, posixpath.join(folder, f"{s}.csv"))]
     if not paths:
         return spark.createDataFrame([], "subject_id string")
     df = spark.read.option("header", True).csv(paths)

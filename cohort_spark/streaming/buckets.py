@@ -11,11 +11,13 @@ readers use the newest version whose manifest is complete.
 from __future__ import annotations
 
 import json
-import os
+import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohort_spark import fs
+
 MANIFEST = "_manifest.json"
 
 
@@ -24,33 +26,30 @@ def bucket_of(key: Column | str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
 
 
-def _manifests(root: str) -> dict[int, dict]:
+def _manifests(spark: SparkSession, root: str) -> dict[int, dict]:
     out = {}
-    if not os.path.isdir(root):
-        return out
-    for name in os.listdir(root):
-        path = os.path.join(root, name, MANIFEST)
-        if name.startswith("version=") and os.path.exists(path):
-            with open(path) as f:
-                out[int(name.split("=", 1)[1])] = json.load(f)
+    for name in fs.list_names(spark, root):
+        path = posixpath.join(root, name, MANIFEST)
+        if name.startswith("version=") and fs.exists(spark, path):
+            out[int(name.split("=", 1)[1])] = json.loads(fs.read_text(spark, path))
     return out
 
 
-def base_manifest(root: str, version: int) -> dict[str, str]:
-    older = {v: m for v, m in _manifests(root).items() if v < version}
+def base_manifest(spark: SparkSession, root: str, version: int) -> dict[str, str]:
+    older = {v: m for v, m in _manifests(spark, root).items() if v < version}
     return older[max(older)]["buckets"] if older else {}
 
 
 def read_buckets(spark: SparkSession, manifest: dict[str, str], buckets: list[int] | None = None) -> DataFrame | None:
     paths = [p for b, p in manifest.items() if buckets is None or int(b) in buckets]
-    paths = [p for p in paths if os.path.isdir(p)]
+    paths = [p for p in paths if fs.is_dir(spark, p)]
     if not paths:
         return None
     return spark.read.parquet(*paths)
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    ms = _manifests(root)
+    ms = _manifests(spark, root)
     if not ms:
         return None
     return read_buckets(spark, ms[max(ms)]["buckets"])
@@ -59,20 +58,18 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
 def write_touched(df: DataFrame, root: str, version: int, touched: list[int], base: dict[str, str], key: str,
                   buckets: int) -> None:
     """Write the new rows of the touched buckets and the manifest of this version."""
-    vdir = os.path.join(root, f"version={version}")
+    spark = df.sparkSession
+    vdir = posixpath.join(root, f"version={version}")
     data = df.withColumn("bucket", bucket_of(key, buckets))
     data.write.mode("overwrite").partitionBy("bucket").parquet(vdir)
     manifest = dict(base)
     for b in touched:
-        path = os.path.join(vdir, f"bucket={b}")
-        if os.path.isdir(path):
+        path = posixpath.join(vdir, f"bucket={b}")
+        if fs.is_dir(spark, path):
             manifest[str(b)] = path
         else:
             manifest.pop(str(b), None)
-    tmp = os.path.join(vdir, MANIFEST + ".tmp")
-    with open(tmp, "w") as f:
-        json.dump({"buckets": manifest}, f)
-    os.replace(tmp, os.path.join(vdir, MANIFEST))
+    fs.write_text(spark, posixpath.join(vdir, MANIFEST), json.dumps({"buckets": manifest}))
 
 
 def touched_buckets(keys: DataFrame, key: str, buckets: int) -> list[int]:

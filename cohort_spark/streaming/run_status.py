@@ -13,11 +13,13 @@ the samples it touches.
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohort_spark import fs
+
 from cohort_spark.sources.tables import SCHEMAS
 from cohort_spark.streaming.buckets import base_manifest, bucket_of, read_buckets, read_current, touched_buckets, write_touched
 
@@ -71,7 +73,7 @@ def _merge_tracking(spark: SparkSession, table_dir: str):
         version = batch_id + 1
         fresh = latest_stage(batch).persist()
         touched = touched_buckets(fresh, "sample_id", TRACKING_BUCKETS)
-        base = base_manifest(table_dir, version)
+        base = base_manifest(spark, table_dir, version)
         current = read_buckets(spark, base, touched)
         if current is not None:
             both = current.select("sample_id", "processing_stage", "job_id", "event_time", "last_event_id").unionByName(fresh)
@@ -117,25 +119,25 @@ CHANGE_BUCKETS = 64
 
 
 def _merge_changes(spark: SparkSession, root: str):
-    events_root = os.path.join(root, "events")
-    changes_root = os.path.join(root, "changes")
+    events_root = posixpath.join(root, "events")
+    changes_root = posixpath.join(root, "changes")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         new = batch.dropDuplicates(["event_id"]).withColumn("bucket", bucket_of("sample_id", CHANGE_BUCKETS)).persist()
         touched = [r[0] for r in new.select("bucket").distinct().collect()]
-        has_store = os.path.isdir(events_root) and any(n.startswith("batch_id=") for n in os.listdir(events_root))
+        has_store = any(n.startswith("batch_id=") for n in fs.list_names(spark, events_root))
         if has_store:
             seen = spark.read.parquet(events_root).where(
                 (F.col("batch_id") != batch_id) & F.col("bucket").isin(touched)).select("event_id")
             new = new.join(seen, "event_id", "left_anti")
         # Append-only event store: one folder per batch and bucket, rewritten on replay only.
-        new.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(events_root, f"batch_id={batch_id}"))
-        batch_rows = spark.read.parquet(os.path.join(events_root, f"batch_id={batch_id}"))
+        new.write.mode("overwrite").partitionBy("bucket").parquet(posixpath.join(events_root, f"batch_id={batch_id}"))
+        batch_rows = spark.read.parquet(posixpath.join(events_root, f"batch_id={batch_id}"))
         touched_samples = batch_rows.select("sample_id").distinct()
         stored = spark.read.parquet(events_root).where(F.col("bucket").isin(touched)).drop("batch_id", "bucket")
         recomputed = stage_changes(stored.join(touched_samples, "sample_id", "left_semi"))
-        base = base_manifest(changes_root, version)
+        base = base_manifest(spark, changes_root, version)
         current = read_buckets(spark, base, touched)
         if current is not None:
             recomputed = current.join(touched_samples, "sample_id", "left_anti").unionByName(recomputed)
@@ -155,7 +157,7 @@ def run_sample_stage_changes(spark: SparkSession, landing_dir: str, root: str, c
 
 
 def read_changes(spark: SparkSession, root: str) -> DataFrame:
-    t = read_current(spark, os.path.join(root, "changes"))
+    t = read_current(spark, posixpath.join(root, "changes"))
     if t is None:
         raise FileNotFoundError(f"no change feed under {root}")
     return t

@@ -10,7 +10,7 @@ folders from the same base, so nothing is counted twice; late reports count howe
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,14 +36,14 @@ STATE_BUCKETS = 64
 
 
 def _merge(spark: SparkSession, root: str):
-    state_root = os.path.join(root, "reports")
-    daily_root = os.path.join(root, "daily")
+    state_root = posixpath.join(root, "reports")
+    daily_root = posixpath.join(root, "daily")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         fresh = _report_state(batch).persist()
         touched = touched_buckets(fresh, "safetyreportid", STATE_BUCKETS)
-        base = base_manifest(state_root, version)
+        base = base_manifest(spark, state_root, version)
         state = read_buckets(spark, base, touched)
         if state is not None:
             old = state.join(fresh.select("safetyreportid"), "safetyreportid", "left_semi")
@@ -86,7 +86,7 @@ def run_ae_daily_stream(spark: SparkSession, landing_dir: str, root: str, checkp
 
 
 def read_daily(spark: SparkSession, root: str) -> DataFrame:
-    t = read_latest(spark, os.path.join(root, "daily"))
+    t = read_latest(spark, posixpath.join(root, "daily"))
     if t is None:
         raise FileNotFoundError(f"no daily table under {root}")
     return t.select("day", "total", "serious")

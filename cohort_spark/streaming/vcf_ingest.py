@@ -10,11 +10,13 @@ already present under other batch ids are skipped, so every row lands once.
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohort_spark import fs
+
 from cohort_spark.plans.vcf import vcf_csq_parse_lines
 from cohort_spark.sources.vcf_text import number_lines, with_split_columns
 
@@ -25,10 +27,10 @@ def _write_batch(spark: SparkSession, target_dir: str):
         try:
             lines = number_lines(rows)
             parsed = vcf_csq_parse_lines(lines)
-            if os.path.isdir(target_dir) and any(n.startswith("batch_id=") for n in os.listdir(target_dir)):
+            if any(n.startswith("batch_id=") for n in fs.list_names(spark, target_dir)):
                 done = spark.read.parquet(target_dir).where(F.col("batch_id") != batch_id).select("file_name").distinct()
                 parsed = parsed.join(done, "file_name", "left_anti")
-            parsed.write.mode("overwrite").parquet(os.path.join(target_dir, f"batch_id={batch_id}"))
+            parsed.write.mode("overwrite").parquet(posixpath.join(target_dir, f"batch_id={batch_id}"))
         finally:
             rows.unpersist()
 

@@ -7,37 +7,37 @@ the same folder, so state never double counts. Readers take the newest complete
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohort_spark import fs
 
-def _versions(root: str) -> list[int]:
-    if not os.path.isdir(root):
-        return []
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
     out = []
-    for name in os.listdir(root):
-        if name.startswith("version=") and os.path.exists(os.path.join(root, name, "_SUCCESS")):
+    for name in fs.list_names(spark, root):
+        if name.startswith("version=") and fs.exists(spark, posixpath.join(root, name, "_SUCCESS")):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
 
 def latest_before(spark: SparkSession, root: str, version: int) -> DataFrame | None:
-    older = [v for v in _versions(root) if v < version]
+    older = [v for v in _versions(spark, root) if v < version]
     if not older:
         return None
-    return spark.read.parquet(os.path.join(root, f"version={older[-1]}"))
+    return spark.read.parquet(posixpath.join(root, f"version={older[-1]}"))
 
 
 def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> None:
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(os.path.join(root, f"version={version}"))
+    w.parquet(posixpath.join(root, f"version={version}"))
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    vs = _versions(root)
+    vs = _versions(spark, root)
     if not vs:
         return None
-    return spark.read.parquet(os.path.join(root, f"version={vs[-1]}"))
+    return spark.read.parquet(posixpath.join(root, f"version={vs[-1]}"))

@@ -88,6 +88,7 @@ CASES = [
     ("url_identifier_checks", X.url_identifier_checks, X.URL_IDENTIFIER_CHECKS_SQL),
     ("condition_category", X.condition_category, X.CONDITION_CATEGORY_SQL),
     ("semantic_top_k", X.semantic_top_k, X.SEMANTIC_TOP_K_SQL),
+    ("trial_registry_filters", T.trial_registry_filters, T.TRIAL_REGISTRY_FILTERS_SQL),
 ]
 
 

@@ -134,3 +134,20 @@ def test_validators(spark):
     assert got == [True] * len(good_dates) + [False] * len(bad_dates)
     sx = spark.createDataFrame([("m",), ("FEMALE",), ("other",), (None,)], "v string")
     assert [r[0] for r in sx.select(V.normalise_sex(F.col("v"))).collect()] == ["Male", "Female", "Other", ""]
+
+
+def test_read_vcf_text_numbers_lines(spark, tmp_path):
+    from cohort_spark.sources.vcf_text import read_vcf_text
+
+    # Made-up VCF text, once plain and once gzip-compressed.
+    lines = ["##fileformat=VCFv4.2", "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\tS1",
+             "chr1\t10\t.\tA\tG\t50\tPASS\tCSQ=x", "", "chr2\t20\t.\tC\tT\t.\tPASS\tDP=3"]
+    (tmp_path / "a.vcf").write_text("\n".join(lines) + "\n")
+    with gzip.open(tmp_path / "b.vcf.gz", "wt") as f:
+        f.write("\n".join(lines) + "\n")
+    got = read_vcf_text(spark, [str(tmp_path / "a.vcf"), str(tmp_path / "b.vcf.gz")]).collect()
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r["file_name"].rsplit("/", 1)[-1], {})[r["line_number"]] = r["line"]
+    for name in ("a.vcf", "b.vcf.gz"):
+        assert by_file[name] == {i + 1: line for i, line in enumerate(lines)}
