@@ -62,3 +62,32 @@ def assay_report(results: DataFrame) -> DataFrame:
         F.round(F.max(kd), 2).alias("max_kd_nm"), F.round(F.avg(y), 1).alias("mean_yield"),
         F.round(F.min(y), 1).alias("min_yield"), F.round(F.max(y), 1).alias("max_yield"),
     )
+
+
+def project_progress(projects: DataFrame, cycles: DataFrame, variants: DataFrame) -> DataFrame:
+    """Per project: completed cycles, generated variants and the current phase text.
+
+    ``projects`` has project_id; ``cycles`` (completed cycles) project_id, cycle_number;
+    ``variants`` project_id, cycle_number, variant_id. Phase: nothing yet -> planned;
+    variants only -> design of their latest cycle done; otherwise the latest completed
+    cycle, or the next cycle's design when it already has variants."""
+    keys = (projects.select("project_id").unionByName(cycles.select("project_id"))
+            .unionByName(variants.select("project_id")).distinct())
+    c = cycles.groupBy("project_id").agg(F.count(F.lit(1)).alias("cycles_completed"), F.max("cycle_number").alias("_latest"))
+    v = variants.groupBy("project_id").agg(F.count(F.lit(1)).alias("variants_generated"), F.max("cycle_number").alias("_vmax"))
+    per_cycle = variants.groupBy(F.col("project_id").alias("_pid"), F.col("cycle_number").alias("_next")).agg(
+        F.count(F.lit(1)).alias("_next_n"))
+    j = keys.join(c, "project_id", "left").join(v, "project_id", "left")
+    j = j.join(per_cycle, (F.col("project_id") == F.col("_pid")) & (F.col("_next") == F.col("_latest") + 1), "left")
+    nc, nv = F.coalesce("cycles_completed", F.lit(0)), F.coalesce("variants_generated", F.lit(0))
+    latest = F.col("_latest").cast("string")
+    nxt = (F.col("_latest") + 1).cast("string")
+    phase = (
+        F.when((nc == 0) & (nv == 0), F.lit("Project planned - ready to start Cycle 1 Design"))
+        .when(nc == 0, F.concat(F.lit("Cycle "), F.coalesce(F.col("_vmax"), F.lit(1)).cast("string"),
+                                F.lit(" Design completed - ready for Make-Test")))
+        .when(F.col("_next_n") > 0, F.concat(F.lit("Cycle "), nxt, F.lit(" Design completed - ready for Make-Test")))
+        .otherwise(F.concat(F.lit("Cycle "), latest, F.lit(" completed - ready for Cycle "), nxt, F.lit(" Design")))
+    )
+    return j.select("project_id", nc.cast("long").alias("cycles_completed"), nv.cast("long").alias("variants_generated"),
+                    phase.alias("current_phase"))

@@ -41,8 +41,8 @@ def base_manifest(spark: SparkSession, root: str, version: int) -> dict[str, str
 
 
 def read_buckets(spark: SparkSession, manifest: dict[str, str], buckets: list[int] | None = None) -> DataFrame | None:
+    # The manifest names only bucket folders that were written, so no existence checks.
     paths = [p for b, p in manifest.items() if buckets is None or int(b) in buckets]
-    paths = [p for p in paths if fs.is_dir(spark, p)]
     if not paths:
         return None
     return spark.read.parquet(*paths)

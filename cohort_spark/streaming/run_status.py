@@ -65,7 +65,7 @@ def latest_stage(events: DataFrame) -> DataFrame:
     )
 
 
-TRACKING_BUCKETS = 64
+TRACKING_BUCKETS = 16
 
 
 def _merge_tracking(spark: SparkSession, table_dir: str):
@@ -115,7 +115,7 @@ def stage_changes(events: DataFrame) -> DataFrame:
     return d.select("sample_id", "event_id", "event_time", F.lag(st).over(w).alias("old_stage"), st.alias("new_stage"))
 
 
-CHANGE_BUCKETS = 64
+CHANGE_BUCKETS = 16
 
 
 def _merge_changes(spark: SparkSession, root: str):

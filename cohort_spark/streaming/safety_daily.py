@@ -32,7 +32,7 @@ def _report_state(batch: DataFrame) -> DataFrame:
     )
 
 
-STATE_BUCKETS = 64
+STATE_BUCKETS = 16
 
 
 def _merge(spark: SparkSession, root: str):

@@ -30,3 +30,17 @@ def test_cycle_stats_and_outliers(spark):
     assert got == exp == [9.0]
     rep = {r["cycle"]: r for r in assays.assay_report(df).collect()}
     assert rep[1]["success_rate"] == pytest.approx(sum(1 for i in range(8) if 10 + 3 * i > 20) / 8)
+
+
+def test_project_progress_branches(spark):
+    # Made-up projects covering the three phase branches.
+    projects = spark.createDataFrame([("empty",), ("design",), ("done",), ("next",)], "project_id string")
+    cycles = spark.createDataFrame([("done", 1), ("done", 2), ("next", 1)], "project_id string, cycle_number int")
+    variants = spark.createDataFrame([("design", 1, "a"), ("design", 2, "b"), ("done", 1, "c"), ("next", 2, "d")],
+                                     "project_id string, cycle_number int, variant_id string")
+    got = {r["project_id"]: r for r in assays.project_progress(projects, cycles, variants).collect()}
+    assert got["empty"]["current_phase"] == "Project planned - ready to start Cycle 1 Design"
+    assert got["design"]["current_phase"] == "Cycle 2 Design completed - ready for Make-Test"
+    assert got["done"]["current_phase"] == "Cycle 2 completed - ready for Cycle 3 Design"
+    assert got["next"]["current_phase"] == "Cycle 2 Design completed - ready for Make-Test"
+    assert (got["done"]["cycles_completed"], got["done"]["variants_generated"]) == (2, 1)

@@ -48,8 +48,6 @@ def python_reach(edges, seeds, types):
                     seen.add(b)
                     out.add((s, b))
                     q.append(b)
-        if any(a == s and t in types and b == s for a, b, t in edges):
-            out.add((s, s))
     return out
 
 
@@ -59,7 +57,8 @@ def test_reach_handles_cycles(spark):
     e = spark.createDataFrame(edges, "src string, dst string, type string")
     seeds = spark.createDataFrame([("a", "a"), ("d", "d")], "seed string, node string")
     got = {(r["seed"], r["node"]) for r in reach(e, seeds, ["x"]).collect()}
-    assert got == python_reach(edges, ["a", "d"], {"x"}) - {("a", "a")} | {("a", "a")} & got
+    # Seeds themselves are not reported, even when a cycle leads back to them.
+    assert got == python_reach(edges, ["a", "d"], {"x"})
     assert ("a", "d") in got and ("a", "e") not in got and ("d", "e") not in got
 
 
