@@ -2,9 +2,10 @@
 
 A random-projection forest: in each of ``trees`` trees, every level projects vectors on
 a random direction and splits each node at its approximate median (``percentile_approx``
-per node), until nodes hold about ``leaf_size`` vectors. Candidates of a vector are the
-other members of its leaf in any tree; their cosine is computed exactly and the best k
-kept. Leaves are cut to at most twice ``leaf_size`` members, so candidate pairs grow as
+per node), until nodes hold about ``leaf_size`` vectors. All projections are computed
+up front by one vectorised pandas UDF. Candidates of a vector are the
+other members of its leaf in any tree; each leaf is scored as one small matrix product
+(``applyInPandas``), exact cosines of the best k per member are kept. Leaves are cut to at most twice ``leaf_size`` members, so candidate pairs grow as
 N x leaf_size x trees - never all pairs of a large group. Recall rises with trees and
 leaf size; the search is approximate by design.
 """
@@ -14,14 +15,34 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _dot(a, b):
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 
 
+def _leaf_top_k(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
+    ids = pdf["id"].to_numpy(dtype=np.int64)
+    m = np.stack([np.asarray(u, dtype=float) for u in pdf["unit"]]) if len(pdf) else np.zeros((0, 0))
+    sim = m @ m.T
+    np.fill_diagonal(sim, -np.inf)
+    q_out, v_out, s_out = [], [], []
+    for i in range(len(ids)):
+        order = np.lexsort((ids, -sim[i]))
+        order = order[order != i][:k]
+        q_out.append(np.full(len(order), ids[i]))
+        v_out.append(ids[order])
+        s_out.append(sim[i, order])
+    if not q_out:
+        return pd.DataFrame({"query_id": [], "vec_id": [], "similarity": []})
+    return pd.DataFrame({"query_id": np.concatenate(q_out), "vec_id": np.concatenate(v_out),
+                         "similarity": np.concatenate(s_out)})
+
+
 def ann_top_k(vectors: DataFrame, k: int = 5, trees: int = 8, leaf_size: int = 64, seed: int = 17,
               id_col: str = "id", vec_col: str = "vec") -> DataFrame:
     """(query_id, rank, vec_id, similarity) for up to k other vectors per query."""
@@ -35,31 +56,39 @@ def ann_top_k(vectors: DataFrame, k: int = 5, trees: int = 8, leaf_size: int = 6
     n, dim = int(stats["n"]), int(stats["dim"] or 0)
     levels = max(0, math.ceil(math.log2(max(n, 1) / leaf_size)))
     rng = np.random.default_rng(seed)
-    forest = v.select("id", "unit", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+    # All projections at once: one Arrow-batched matrix product per batch of vectors
+    # against the (trees x levels) random directions, instead of a dot product per level.
+    dirs = rng.standard_normal((dim, max(levels, 1) * trees))
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def project(units: pd.Series) -> pd.Series:
+        if len(units) == 0:
+            return pd.Series([], dtype=object)
+        m = np.stack([np.asarray(u, dtype=float) for u in units])
+        return pd.Series(list(m @ dirs))
+
+    forest = v.select("id", "unit", project(F.col("unit")).alias("_proj"))
+    forest = forest.select("id", "unit", "_proj", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
     forest = forest.withColumn("node", F.lit(1).cast("long"))
     for level in range(levels):
-        dirs = rng.standard_normal((trees, dim))
-        pool = F.array(*[F.array(*[F.lit(float(x)) for x in row]) for row in dirs])
-        proj = _dot(F.col("unit"), F.element_at(pool, F.col("tree") + 1))
-        forest = forest.withColumn("_p", proj)
+        forest = forest.withColumn("_p", F.element_at("_proj", F.lit(level * trees + 1) + F.col("tree")))
         med = forest.groupBy("tree", "node").agg(F.percentile_approx("_p", 0.5, 10000).alias("_m"))
         forest = forest.join(med, ["tree", "node"]).select(
-            "id", "unit", "tree", (F.col("node") * 2 + F.when(F.col("_p") > F.col("_m"), 1).otherwise(0)).alias("node")
+            "id", "unit", "_proj", "tree", (F.col("node") * 2 + F.when(F.col("_p") > F.col("_m"), 1).otherwise(0)).alias("node")
         )
-        if level % 4 == 3:
+        if level % 3 == 2:
             forest = forest.checkpoint()
+    forest = forest.drop("_proj")
     # Cut oversized leaves (many equal projections) into chunks of at most 2 x leaf_size.
     w = Window.partitionBy("tree", "node").orderBy(F.xxhash64("id", "tree"))
     forest = forest.withColumn("_chunk", F.floor((F.row_number().over(w) - 1) / (2 * leaf_size)))
-    a = forest.select("tree", "node", "_chunk", F.col("id").alias("query_id"))
-    b = forest.select("tree", "node", "_chunk", F.col("id").alias("vec_id"))
-    pairs = a.join(b, ["tree", "node", "_chunk"]).where(F.col("query_id") != F.col("vec_id"))
-    pairs = pairs.select("query_id", "vec_id").distinct()
-    uq = v.select(F.col("id").alias("query_id"), F.col("unit").alias("_uq"))
-    uv = v.select(F.col("id").alias("vec_id"), F.col("unit").alias("_uv"))
-    scored = pairs.join(uq, "query_id").join(uv, "vec_id").select(
-        "query_id", "vec_id", _dot(F.col("_uq"), F.col("_uv")).alias("similarity")
-    )
+    # Each leaf (at most 2 x leaf_size members) is scored as one small matrix product;
+    # only the k best neighbours per member and tree leave the leaf.
+    leaves = forest.select("tree", "node", "_chunk", "id", "unit")
+    n_parts = int(leaves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scored = leaves.repartition(n_parts, "tree", "node", "_chunk").groupBy("tree", "node", "_chunk").applyInPandas(
+        lambda pdf: _leaf_top_k(pdf, k), "query_id long, vec_id long, similarity double")
+    scored = scored.dropDuplicates(["query_id", "vec_id"])
     wq = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), "vec_id")
     return scored.withColumn("rank", F.row_number().over(wq).cast("int")).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "similarity"
