@@ -658,3 +658,13 @@ SELECT critical_completeness, errors, warnings,
        CAST(greatest(0.0, critical_completeness - least(50, 5 * errors) - least(20, 2 * warnings)) AS DOUBLE) AS score
 FROM x
 """
+
+VOCABULARY_INDEX_SQL = "WITH " + _ENRICH + """,
+g AS (
+  SELECT category, term, count(*) AS annotations,
+         arg_min(struct_pack(candidate_id, preferred_label, mesh_id, snomed_id, other_id), struct_pack(candidate_id, file_order)) AS f
+  FROM e GROUP BY category, term)
+SELECT category, term, annotations, f.candidate_id AS first_candidate_id, f.preferred_label, f.mesh_id, f.snomed_id, f.other_id,
+       count(*) OVER (PARTITION BY category) AS distinct_terms_in_category
+FROM g
+"""

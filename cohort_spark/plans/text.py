@@ -459,3 +459,10 @@ s AS (SELECT vec_id, label,
 SELECT CAST(row_number() OVER (ORDER BY similarity DESC, vec_id) AS INTEGER) AS rank, vec_id, label, similarity
 FROM s ORDER BY similarity DESC, vec_id LIMIT 5
 """
+
+PAGES_FOR_DOMAIN_SQL = """
+WITH h AS (SELECT page_id, url, lower(nullif(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#@]*@)?([^/?#:]*)', 2), '')) AS host
+           FROM pages)
+SELECT page_id, url, host FROM h WHERE host = 'example.org' OR ends_with(host, '.example.org')
+ORDER BY page_id LIMIT 3
+"""

@@ -89,6 +89,8 @@ CASES = [
     ("condition_category", X.condition_category, X.CONDITION_CATEGORY_SQL),
     ("semantic_top_k", X.semantic_top_k, X.SEMANTIC_TOP_K_SQL),
     ("trial_registry_filters", T.trial_registry_filters, T.TRIAL_REGISTRY_FILTERS_SQL),
+    ("vocabulary_index", C.vocabulary_index, C.VOCABULARY_INDEX_SQL),
+    ("pages_for_domain", X.pages_for_domain, X.PAGES_FOR_DOMAIN_SQL),
 ]
 
 
