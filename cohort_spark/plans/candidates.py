@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohort_spark.operators.ranking import global_rank
 from cohort_spark.sources import read_table
 
 # Raw phase key (lower-cased, spaces as '_') -> development phase; other keys keep their text.
@@ -212,7 +213,11 @@ def candidate_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit(c).alias("field"), F.col(c).alias("value"))
         for c in ("therapeutic_area", "compound_type", "mechanism_of_action")
     ]))).where(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
-    return v.withColumn("rank", F.row_number().over(Window.partitionBy("field").orderBy("value")).cast("int"))
+    # Rank inside each field = global rank over (field, value) minus the field's start;
+    # no single task sorts a whole field.
+    r = global_rank(v, [F.col("field").asc(), F.col("value").asc()], name="_g")
+    start = r.groupBy("field").agg(F.min("_g").alias("_s"))
+    return r.join(F.broadcast(start), "field").select("field", "value", (F.col("_g") - F.col("_s") + 1).cast("int").alias("rank"))
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
