@@ -45,3 +45,22 @@ def running_totals(
             d = d.withColumn(prefix + v, inclusive)
     drop = ["_bin"] + [f"_{k}_{v}" for v in value_cols for k in ("o", "t", "w")]
     return d.drop(*drop)
+
+
+def binned_lag(df: DataFrame, partition_cols: list[str], order_cols: list[str], value: str, bin_expr, out: str) -> DataFrame:
+    """Add ``out`` = ``value`` of the previous row in (order_cols) order within
+    ``partition_cols``, without a window over a whole partition.
+
+    ``bin_expr`` must be non-decreasing in the order (e.g. the day of a timestamp that
+    leads the order). Inside a bin the previous row comes from a window over the bin;
+    the first row of a bin takes the last value of the nearest earlier non-empty bin,
+    found with a window over the per-bin table (one row per partition key and bin)."""
+    d = df.withColumn("_bin", bin_expr)
+    w = Window.partitionBy(*partition_cols, "_bin").orderBy(*order_cols)
+    d = d.withColumn("_lag_in", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    last = d.groupBy(*partition_cols, "_bin").agg(F.max_by(F.col(value), F.struct(*order_cols)).alias("_last"))
+    wb = Window.partitionBy(*partition_cols).orderBy("_bin")
+    last = last.select(*partition_cols, "_bin", F.lag("_last").over(wb).alias("_prev_bin"))
+    d = d.join(last, [*partition_cols, "_bin"])
+    return d.withColumn(out, F.when(F.col("_first"), F.col("_prev_bin")).otherwise(F.col("_lag_in"))).drop(
+        "_bin", "_lag_in", "_first", "_prev_bin")

@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_spark import fs
 
+from cohort_spark.operators.cumulative import binned_lag
 from cohort_spark.sources.tables import SCHEMAS
 from cohort_spark.streaming.buckets import base_manifest, bucket_of, read_buckets, read_current, touched_buckets, write_touched
 
@@ -108,11 +109,14 @@ def read_tracking(spark: SparkSession, table_dir: str, stage: str | None = None)
 
 
 def stage_changes(events: DataFrame) -> DataFrame:
-    """Batch twin of the change feed: distinct events with the previous stage per sample."""
-    d = events.dropDuplicates(["event_id"])
-    w = Window.partitionBy("sample_id").orderBy("event_time", "event_id")
-    st = stage_of(F.col("job_kind"), F.col("status"))
-    return d.select("sample_id", "event_id", "event_time", F.lag(st).over(w).alias("old_stage"), st.alias("new_stage"))
+    """Batch twin of the change feed: distinct events with the previous stage per sample.
+
+    The previous event is found per (sample, day) plus a per-day hand-over, so a busy
+    sample's history is never sorted in one task."""
+    d = events.dropDuplicates(["event_id"]).withColumn("new_stage", stage_of(F.col("job_kind"), F.col("status")))
+    day = F.floor(F.unix_seconds("event_time") / 86400).cast("long")
+    d = binned_lag(d, ["sample_id"], ["event_time", "event_id"], "new_stage", day, "old_stage")
+    return d.select("sample_id", "event_id", "event_time", "old_stage", "new_stage")
 
 
 CHANGE_BUCKETS = 16

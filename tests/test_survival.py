@@ -74,3 +74,17 @@ def test_running_totals_match_pandas(spark):
     rev = pdf.sort_values(["g", "t"], ascending=[True, False])
     rev = rev.assign(exp=rev.groupby("g")["v"].cumsum()).sort_values(["g", "t"])
     assert suf["cum_v"].tolist() == rev["exp"].tolist()
+
+
+def test_binned_lag_matches_plain_lag(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from cohort_spark.operators.cumulative import binned_lag
+
+    rng = np.random.default_rng(3)
+    pdf = pd.DataFrame({"k": rng.integers(0, 4, 400), "t": rng.permutation(400), "v": [f"s{i}" for i in rng.integers(0, 9, 400)]})
+    df = spark.createDataFrame(pdf)
+    got = binned_lag(df, ["k"], ["t"], "v", F.floor(F.col("t") / 37), "prev").select("k", "t", "prev")
+    exp = df.select("k", "t", F.lag("v").over(Window.partitionBy("k").orderBy("t")).alias("prev"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, exp.collect()), key=str)
