@@ -137,10 +137,13 @@ def harmonised_records(raw: DataFrame) -> DataFrame:
     )
     unioned = by_phase.unionByName(sample_map).unionByName(flat)
     # Sequence numbers: dense rank of file order within the company (copies share one).
+    # Dense rank of file order within the company: a global rank over the distinct
+    # (company, file order) pairs minus the company's first rank, so no single task
+    # sorts a large company's records.
     orders = unioned.select("company_code", "file_order").distinct()
-    orders = orders.withColumn(
-        "_seq", F.dense_rank().over(Window.partitionBy("company_code").orderBy("file_order"))
-    )
+    orders = global_rank(orders, [F.col("company_code").asc(), F.col("file_order").asc_nulls_first()], name="_g")
+    first = orders.groupBy("company_code").agg(F.min("_g").alias("_s"))
+    orders = orders.join(first, "company_code").select("company_code", "file_order", (F.col("_g") - F.col("_s") + 1).alias("_seq"))
     out = unioned.join(orders, ["company_code", "file_order"])
     return out.withColumn(
         "candidate_id", F.concat("company_code", F.lit("_"), F.format_string("%03d", F.col("_seq")))

@@ -402,6 +402,9 @@ def trial_landscape(spark: SparkSession, data_dir: str, condition=None) -> DataF
         F.count_if(F.array_contains(countries_of(F.col("locations")), "United States")).alias("us_studies"),
     )
     sp = r.where(F.col("sponsor").isNotNull()).groupBy("sponsor").agg(F.count(F.lit(1)).alias("n"))
+    # Only the ten largest sponsors matter: a top-10 (per-partition partial top-k), then
+    # a rank over those ten rows.
+    sp = sp.orderBy(F.col("n").desc(), "sponsor").limit(10)
     sp = sp.withColumn("_rk", F.row_number().over(Window.orderBy(F.col("n").desc(), "sponsor")))
     top = sp.agg(
         F.coalesce(F.sum(F.when(F.col("_rk") <= 5, F.col("n"))), F.lit(0)).alias("_t5"),
