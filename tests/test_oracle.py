@@ -106,3 +106,31 @@ def tables(request, data_root):
 def test_query_matches_reference_sql(spark, tables, name, query, sql):
     path, con = tables
     assert_same(query(spark, path), con, sql)
+
+
+def test_side_outputs_and_errors(spark, data_root):
+    import os
+
+    from cohort_spark.plans import trials as T2
+
+    path = os.path.join(data_root, "sf0.01")
+    con = duck(path)
+    rows = V.chromosome_variant_query(spark, path)
+    top = [tuple(r) for r in V.chromosome_top_genes(rows).collect()]
+    exp = con.execute("SELECT gene_symbol, count(*) AS n FROM (" + V.CHROMOSOME_VARIANT_QUERY_SQL + ") "
+                      "WHERE gene_symbol IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10").fetchall()
+    assert top == [tuple(r) for r in exp]
+    impacts = {r[0]: r[1] for r in V.chromosome_impact_counts(rows).collect()}
+    exp = dict(con.execute("SELECT impact, count(*) FROM (" + V.CHROMOSOME_VARIANT_QUERY_SQL + ") GROUP BY 1").fetchall())
+    assert impacts == exp
+    ranged = V.chromosome_variant_query(spark, path, chromosome="CHR1", region="1000000-50000000")
+    assert all(1_000_000 <= r["start"] <= 50_000_000 for r in ranged.collect())
+    with pytest.raises(ValueError):
+        V.chromosome_variant_query(spark, path, region="10-x")
+    with pytest.raises(ValueError):
+        V.top_priority_variants(spark, path, genes=[" ", ""])
+    f = T2.search_figures(T2.trial_search(spark, path, status="RECRUITING")).first()
+    n, total = con.execute("SELECT count(*), coalesce(sum(enrollment), 0) FROM trial_registry "
+                           "WHERE regexp_matches(upper(trim(study_status)), 'RECRUITING', 'i')").fetchone()
+    assert (f["matches"], f["enrollment_sum"]) == (n, total)
+    assert f["enrollment_mean"] == pytest.approx(total / max(n, 1))
