@@ -611,3 +611,53 @@ WHERE coalesce(trim(sample_id), '') <> '' AND coalesce(trim(contig_name), '') <>
   AND coalesce(trim(reference_allele), '') <> '' AND start >= 0 AND "end" >= start
   AND len(list_filter(alternate_alleles, lambda x: x IS NOT NULL AND x <> '')) > 0
 """
+
+
+# ---------------------------------------------------------------------------
+# Join-ready (bucketed) tables: calls and records stored bucketed and sorted on the
+# same four site keys, so repeated site joins run as sort-merge joins without a shuffle.
+
+JOIN_KEYS = ["site_contig", "start", "reference_allele", "first_alt"]
+
+
+def _keyed_calls(calls: DataFrame) -> DataFrame:
+    return calls.withColumn("site_contig", drop_lower_chr("contig_name")).withColumn(
+        "first_alt", first_item("alternate_alleles"))
+
+
+def _keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = read_table(spark, data_dir, "variant_annotations")
+    return a.select(
+        drop_lower_chr("contig_name").alias("site_contig"), "start", "reference_allele",
+        first_item("alternate_alleles").alias("first_alt"),
+        map_value("attributes", "CLNSIG").alias("clnsig"), map_value("attributes", "CLNDN").alias("clndn"),
+        map_value("attributes", "GENEINFO").alias("geneinfo"), map_value("attributes", "ALLELEID").alias("alleleid"),
+    )
+
+
+def write_join_ready_tables(spark: SparkSession, data_dir: str, calls_table: str, records_table: str,
+                            buckets: int = 64, location: str | None = None) -> None:
+    """Save calls and clinical-significance records as catalogue tables bucketed and
+    sorted by the site keys (same bucket count on both sides)."""
+    import posixpath
+
+    for name, df in ((calls_table, _keyed_calls(_calls(spark, data_dir))), (records_table, _keyed_records(spark, data_dir))):
+        w = df.write.mode("overwrite").format("parquet").bucketBy(buckets, *JOIN_KEYS).sortBy(*JOIN_KEYS)
+        if location:
+            w = w.option("path", posixpath.join(location, name))
+        w.saveAsTable(name)
+
+
+def annotate_bucketed(spark: SparkSession, calls_table: str, records_table: str) -> DataFrame:
+    """variant_annotation_join over the bucketed tables: the plan has no exchange."""
+    c = spark.table(calls_table)
+    r = spark.table(records_table)
+    j = c.join(r, JOIN_KEYS, "left")
+    vep0 = first_item("annotations.vep")
+    return j.select(
+        "sample_id", "contig_name", "start", "reference_allele", F.col("first_alt").alias("alternate_allele"), "qual",
+        "depth", first_item("filters").alias("filter_status"), vep0.getField("symbol").alias("vep_gene"),
+        vep0.getField("impact").alias("vep_impact"), first_item(vep0.getField("consequence")).alias("vep_consequence"),
+        F.col("clnsig").alias("clinical_significance"), F.col("clndn").alias("associated_disease"),
+        text_before("geneinfo", ":").alias("clinvar_gene"),
+    )

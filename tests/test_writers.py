@@ -49,3 +49,31 @@ def test_file_summary_upsert(spark, data_root, tmp_path):
     first = vcf.upsert_file_summary(spark, d, res).count()
     second = vcf.upsert_file_summary(spark, d, res).count()
     assert first == second == vcf.vcf_file_summary(spark, d).count()
+
+
+def test_bucketed_site_join_has_no_shuffle(spark, data_root, tmp_path):
+    import contextlib
+    import io
+
+    from pyspark.sql import functions as F
+
+    d = os.path.join(data_root, "sf0.01")
+    variants.write_join_ready_tables(spark, d, "calls_bucketed_test", "records_bucketed_test", buckets=8,
+                                     location=str(tmp_path))
+    prev = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = variants.annotate_bucketed(spark, "calls_bucketed_test", "records_bucketed_test")
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain()
+        plan = buf.getvalue()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        cols = variants.variant_annotation_join(spark, d).columns
+        got = df.select(*cols).groupBy().agg(F.count(F.lit(1)), F.count("clinical_significance")).first()
+        exp = variants.variant_annotation_join(spark, d).groupBy().agg(F.count(F.lit(1)), F.count("clinical_significance")).first()
+        assert tuple(got) == tuple(exp)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", prev)
+        spark.sql("DROP TABLE IF EXISTS calls_bucketed_test")
+        spark.sql("DROP TABLE IF EXISTS records_bucketed_test")
