@@ -661,3 +661,9 @@ WHERE upper(trim(study_status)) IN ('RECRUITING', 'NOT_YET_RECRUITING')
   AND len(list_intersect(coalesce(string_split(phases, '|'), []), ['PHASE2', 'PHASE3'])) > 0
   AND list_contains({_COUNTRIES}, 'United States')
 """
+
+TRIAL_DETAIL_SQL = "WITH " + _FEAT + """
+SELECT nct_number, study_title, status, conditions, interventions, phases, sponsor, enrollment,
+       start_dt AS start_date, primary_dt AS primary_completion_date, locations, CAST(NULL AS VARCHAR) AS error
+FROM feat WHERE nct_number = (SELECT min(nct_number) FROM trial_registry)
+"""

@@ -91,6 +91,7 @@ CASES = [
     ("trial_registry_filters", T.trial_registry_filters, T.TRIAL_REGISTRY_FILTERS_SQL),
     ("vocabulary_index", C.vocabulary_index, C.VOCABULARY_INDEX_SQL),
     ("pages_for_domain", X.pages_for_domain, X.PAGES_FOR_DOMAIN_SQL),
+    ("trial_detail", T.trial_detail, T.TRIAL_DETAIL_SQL),
 ]
 
 
