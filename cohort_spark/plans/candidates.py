@@ -164,6 +164,54 @@ def write_harmonised_json(spark: SparkSession, data_dir: str, out_dir: str) -> N
     _harmonised(spark, data_dir).select(*HARMONISED_COLUMNS, "source_data").write.mode("overwrite").json(out_dir)
 
 
+METADATA_FIELDS = ["total_candidates", "companies", "company_codes", "phase_distribution"]
+
+
+def write_harmonised_document(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """The harmonised output as a document: ``candidates/`` (JSON lines, one record each)
+    and ``metadata/`` (one JSON record with totals and the phase distribution, computed
+    by aggregation)."""
+    import posixpath
+
+    h = _harmonised(spark, data_dir)
+    h.select(*HARMONISED_COLUMNS, "source_data").write.mode("overwrite").json(posixpath.join(out_dir, "candidates"))
+    phases = h.groupBy("development_phase").agg(F.count(F.lit(1)).alias("n"))
+    meta = h.agg(
+        F.count(F.lit(1)).alias("total_candidates"),
+        F.count_distinct("company_code").alias("companies"),
+        F.array_sort(F.collect_set("company_code")).alias("company_codes"),
+    ).crossJoin(phases.agg(F.map_from_entries(F.collect_list(F.struct(
+        F.coalesce("development_phase", F.lit("")), "n"))).alias("phase_distribution")))
+    meta.write.mode("overwrite").json(posixpath.join(out_dir, "metadata"))
+
+
+def structure_checks(spark: SparkSession, doc_dir: str) -> DataFrame:
+    """Checks of a written harmonised document: both parts present, metadata fields
+    present, company count and total equal to the candidate records."""
+    import posixpath
+
+    from cohort_spark import fs
+
+    parts = {n: fs.exists(spark, posixpath.join(doc_dir, n)) for n in ("candidates", "metadata")}
+    rows = [("root:" + n, ok, None if ok else "missing") for n, ok in parts.items()]
+    out = spark.createDataFrame(rows, "check string, passed boolean, detail string")
+    if not all(parts.values()):
+        return out
+    meta = spark.read.json(posixpath.join(doc_dir, "metadata"))
+    cand = spark.read.json(posixpath.join(doc_dir, "candidates"))
+    field_rows = spark.createDataFrame([("metadata:" + f, f in meta.columns, None if f in meta.columns else "missing")
+                                        for f in METADATA_FIELDS], "check string, passed boolean, detail string")
+    actual = cand.agg(F.count(F.lit(1)).alias("_n"), F.count_distinct("company_code").alias("_c"))
+    j = meta.select("total_candidates", "companies").crossJoin(actual)
+    counts = j.select(F.inline(F.array(
+        F.struct(F.lit("total_equals_records").alias("check"), (F.col("total_candidates") == F.col("_n")).alias("passed"),
+                 F.concat_ws(" vs ", F.col("total_candidates").cast("string"), F.col("_n").cast("string")).alias("detail")),
+        F.struct(F.lit("companies_equal_sources").alias("check"), (F.col("companies") == F.col("_c")).alias("passed"),
+                 F.concat_ws(" vs ", F.col("companies").cast("string"), F.col("_c").cast("string")).alias("detail")),
+    )))
+    return out.unionByName(field_rows).unionByName(counts)
+
+
 def therapy_area_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw therapy-area names with their common therapeutic area."""
     raw = read_table(spark, data_dir, "drug_candidates").select(F.col("therapy_area").alias("raw_area"))

@@ -77,3 +77,14 @@ def test_bucketed_site_join_has_no_shuffle(spark, data_root, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", prev)
         spark.sql("DROP TABLE IF EXISTS calls_bucketed_test")
         spark.sql("DROP TABLE IF EXISTS records_bucketed_test")
+
+
+def test_harmonised_document_structure(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "sf0.01")
+    doc = str(tmp_path / "doc")
+    candidates.write_harmonised_document(spark, d, doc)
+    checks = {r["check"]: r["passed"] for r in candidates.structure_checks(spark, doc).collect()}
+    assert checks and all(checks.values())
+    assert {"root:candidates", "root:metadata", "total_equals_records", "companies_equal_sources"} <= set(checks)
+    missing = {r["check"]: r["passed"] for r in candidates.structure_checks(spark, str(tmp_path / "none")).collect()}
+    assert missing == {"root:candidates": False, "root:metadata": False}
