@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session tuned like a small cluster; used by tests and local runs."""
+    """A local session tuned like a small cluster; used by tests and local runs (catalogue
+    tables go to a private warehouse folder, not the working directory)."""
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("cohort_spark")
@@ -20,6 +21,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="cohort-warehouse-"))
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
