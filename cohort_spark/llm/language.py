@@ -23,7 +23,7 @@ from cohort_spark.sources.tables import read_table
 
 UNKNOWN = "und"
 #: Labelled texts per language that training reads, at most (on average).
-SAMPLE_PER_LANGUAGE = 400
+SAMPLE_PER_LANGUAGE = 200
 ROWS_BITS = 16
 WIDTH = 16
 #: A prediction must be more likely right than wrong, and this much likelier than a blind guess.
@@ -93,7 +93,7 @@ def _passages(texts: list[str], rng: np.random.Generator) -> list[tuple[int, byt
     return out
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 4.0, batch: int = 256, seed: int = 1) -> LanguageModel:
+def train(texts: list[str], labels: list[str], epochs: int = 5, rate: float = 4.0, batch: int = 256, seed: int = 1) -> LanguageModel:
     """Fit the model; every fifth text only sets the temperature."""
     languages = sorted(set(labels))
     if not languages:
