@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,7 +114,7 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _signed(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Rows (bucket, signatures, digests of their sets), packed as bytes."""
     for batch in batches:
-        for _, data, offsets in text_slices(batch.column(0), 16 << 20):
+        for _, data, offsets in text_slices(batch.column(0)):
             shingles, sizes = shingle_sets(data, offsets)
             number, sign = signatures(shingles, sizes)
             digest = set_digests(shingles, sizes)[number]
@@ -136,7 +137,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Edges from the smallest digest under each signature to the others under it."""
     for group in whole_groups(batches, "bucket"):
         for bucket in group.column("bucket").unique().to_pylist():
-            rows = group.filter(pa.compute.equal(group.column("bucket"), bucket))
+            rows = group.filter(pc.equal(group.column("bucket"), bucket))
             sign = np.frombuffer(b"".join(rows.column("signatures").to_pylist()), dtype=np.uint32)
             digest = np.frombuffer(b"".join(rows.column("digests").to_pylist()), dtype=np.int64)
             order = np.lexsort((digest, sign))
