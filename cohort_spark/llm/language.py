@@ -93,8 +93,9 @@ def _passages(texts: list[str], rng: np.random.Generator) -> list[tuple[int, byt
     return out
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 5, rate: float = 4.0, batch: int = 256, seed: int = 1) -> LanguageModel:
-    """Fit the model; every fifth text only sets the temperature."""
+def train(texts: list[str], labels: list[str], steps: int = 600, rate: float = 4.0, batch: int = 256, seed: int = 1) -> LanguageModel:
+    """Fit the model in at least ``steps`` steps and five passes; every fifth text only sets
+    the temperature."""
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((1 << ROWS_BITS, 0), np.int64), np.zeros(0))
@@ -112,9 +113,11 @@ def train(texts: list[str], labels: list[str], epochs: int = 5, rate: float = 4.
     out = np.zeros((WIDTH, len(languages)))
     bias = np.zeros(len(languages))
     learnt = np.flatnonzero(~kept_out)
+    parts = max(1, len(learnt) // batch)
+    epochs = max(5, -(-steps // parts))
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
-        for some in np.array_split(rng.permutation(learnt), max(1, len(learnt) // batch)):
+        for some in np.array_split(rng.permutation(learnt), parts):
             at = ranges(first[some], sizes[some])
             owner = np.tile(np.repeat(np.arange(len(some)), sizes[some]), len(_GRAMS))
             rows = grams[:, at].ravel()

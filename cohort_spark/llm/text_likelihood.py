@@ -30,7 +30,7 @@ TRAINED_SHARE = 1 / 32
 TRAINED_LEAST = 3000
 LEARNER_DOCUMENTS = 1500
 ROUNDS = 2
-SCORED_BYTES = 16 << 20
+SCORED_BYTES = 8 << 20
 
 
 def word_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
