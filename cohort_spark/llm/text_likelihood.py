@@ -181,7 +181,8 @@ def train_model(texts: DataFrame, words: Vocabulary, documents: int, rate: float
     for turn in range(ROUNDS):
         mine = texts.where((draw >= share * turn / ROUNDS) & (draw < share * (turn + 1) / ROUNDS))
         # Sorted, so that a repeated task trains the same copy.
-        mine = mine.repartition(learners, "row").sortWithinPartitions("row").select("text")
+        mine = mine.withColumn("learner", F.pmod(F.xxhash64("row", F.lit(5)), F.lit(learners)))
+        mine = mine.repartition(learners, "learner").sortWithinPartitions("learner", "row").select("text")
         parts = mine.mapInArrow(lambda b: _trained(b, model, rate), "seen long, weights binary")
         parts = parts.repartition(math.isqrt(learners)).mapInArrow(_added, "seen long, weights binary").collect()
         if parts:
