@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 SKIP = {"script", "style", "nav", "header", "footer", "aside", "iframe"}
 TEXT_TAGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+ENDS_PARAGRAPH = TEXT_TAGS | {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "header", "hr",
+                              "main", "nav", "ol", "pre", "section", "table", "ul"}
 CONTAINERS = ("main", "article", "body")
 
 
@@ -31,6 +33,8 @@ class _MainText(HTMLParser):
         self.current: list[str] = []
 
     def handle_starttag(self, tag, attrs):
+        if tag in ENDS_PARAGRAPH and "p" in self.stack:
+            self.handle_endtag("p")  # the end tag of a paragraph may be left out
         if tag in VOID:
             return
         self.stack.append(tag)
@@ -65,8 +69,10 @@ class _MainText(HTMLParser):
             self.current.append(data)
 
     def result(self) -> str:
+        while self.stack:
+            self.handle_endtag(self.stack[-1])
         for c in CONTAINERS:
-            if c in self.seen:
+            if self.parts[c]:
                 return "\n".join(self.parts[c])
         return ""
 

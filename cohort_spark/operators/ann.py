@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohort_spark.session import ensure_checkpoint_dir
+
 
 def _dot(a, b):
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
@@ -49,6 +51,7 @@ def ann_top_k(vectors: DataFrame, k: int = 5, trees: int = 8, leaf_size: int = 6
     v = vectors.select(F.col(id_col).alias("id"), F.col(vec_col).cast("array<double>").alias("vec")).where(
         F.col("vec").isNotNull()
     )
+    ensure_checkpoint_dir(vectors.sparkSession)
     norm = F.sqrt(_dot(F.col("vec"), F.col("vec")))
     v = v.select("id", "vec", F.when(norm > 0, F.transform("vec", lambda x: x / norm))
                  .otherwise(F.transform("vec", lambda x: x * 0.0)).alias("unit"))

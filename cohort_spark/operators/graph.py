@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohort_spark.session import ensure_checkpoint_dir
+
 
 def reach(edges: DataFrame, seeds: DataFrame, edge_types: list[str] | None, max_depth: int | None = None,
           include_seeds: bool = False) -> DataFrame:
     """(seed, node, depth) for nodes reachable from each seed over 1+ edges of the types.
 
     ``edges`` has (src, dst, type); ``seeds`` has (seed, node) start pairs."""
+    ensure_checkpoint_dir(edges.sparkSession)
     e = edges if not edge_types else edges.where(F.col("type").isin(edge_types))
     e = e.select("src", "dst").distinct().persist()
     frontier = seeds.select("seed", "node").distinct().persist()

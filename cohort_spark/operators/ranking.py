@@ -12,11 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohort_spark.session import ensure_checkpoint_dir
+
 _MASK = (1 << 33) - 1
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    s = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    # Sorted once and kept: a second sort may cut the partitions at other keys.
+    s = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     s = s.withColumn("_pid", F.shiftright("_mid", 33)).withColumn("_ix", F.col("_mid").bitwiseAND(F.lit(_MASK)))
     counts = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offs = counts.select(

@@ -1,8 +1,7 @@
-"""Greedy scheduling of studies per site, many sites at once.
+"""Schedule animal studies per site so that daily use stays low and under a cap.
 
-Placing studies one after another is sequential within a site, so each (site, period)
-group is scheduled by ``applyInPandas`` with a small NumPy routine; sites run in
-parallel. Daily usage and its metrics are computed afterwards with Spark built-ins.
+Within a site each placement depends on the earlier ones, so one task schedules a site
+(``applyInPandas``) and sites run in parallel. Daily usage is computed with built-ins.
 """
 
 from __future__ import annotations
@@ -13,55 +12,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SCHEDULE_SCHEMA = ("site string, study_id string, animals_required int, duration_days int, "
-                   "preferred_start_day int, priority int, assigned_start_day int")
-
-
-def _best_day(daily: np.ndarray, animals: int, duration: int, cap: int, preferred: int | None) -> int:
-    """Start day (0-based) for one study, all candidate starts scored at once."""
-    days = len(daily)
-    if preferred is not None and 0 <= preferred <= days - duration:
-        if np.all(daily[preferred:preferred + duration] + animals <= cap):
-            return preferred
-    n_starts = days - duration + 1
-    if n_starts <= 0:
-        return 0
-    starts = np.arange(n_starts)
-    offsets = np.arange(days)[None, :] - starts[:, None]
-    covered = (offsets >= 0) & (offsets < duration)
-    trial = daily[None, :] + animals * covered
-    fits = ~np.any(covered & (trial > cap), axis=1)
-    if not fits.any():
-        return 0
-    score = trial.std(axis=1)
-    if preferred is not None:
-        score = score + np.abs(starts - preferred) * 0.1
-    score = np.where(fits, score, np.inf)
-    return int(np.argmin(score))
-
-
-def schedule_group(pdf: pd.DataFrame, cap: int = 1000, days: int = 30) -> pd.DataFrame:
-    """Greedy placement of one site's studies: priority desc, animals desc; the preferred
-    day when it fits, else the day with the smallest resulting population std plus 0.1
-    per day of distance from the preferred day; day 1 when nothing fits."""
-    prio = pdf["priority"].fillna(3).to_numpy(dtype=np.int64)
-    animals = pdf["animals_required"].fillna(0).to_numpy(dtype=np.int64)
-    dur = pdf["duration_days"].fillna(1).to_numpy(dtype=np.int64)
-    pref = pdf["preferred_start_day"].to_numpy(dtype=float)
-    ids = pdf["study_id"].to_numpy(dtype=object)
-    order = np.lexsort((ids.astype(str), -animals, -prio))
-    daily = np.zeros(days, dtype=np.int64)
-    start = np.zeros(len(pdf), dtype=np.int64)
-    for i in order:
-        p = None if np.isnan(pref[i]) else int(pref[i]) - 1
-        d = _best_day(daily, int(animals[i]), int(dur[i]), cap, p)
-        daily[d:min(days, d + int(dur[i]))] += animals[i]
-        start[i] = d + 1
-    out = pd.DataFrame({
-        "site": pdf["site"].to_numpy(), "study_id": ids, "animals_required": animals.astype(np.int32),
-        "duration_days": dur.astype(np.int32), "preferred_start_day": pdf["preferred_start_day"].astype("Int32"),
-        "priority": prio.astype(np.int32), "assigned_start_day": start.astype(np.int32),
-    })
-    return out.iloc[order]
+                   "preferred_start_day int, priority int, assigned_start_day int, unscheduled_reason string")
+
+
+def schedule_group(studies: pd.DataFrame, cap: int = 1000, days: int = 30) -> pd.DataFrame:
+    """Place one site's studies, the most urgent and then the largest (animals times days)
+    first. A study goes where the busiest of its days is least busy; ties go to the start
+    nearest its preferred day, then to the earlier one. What fits nowhere under ``cap`` has no start day but a reason."""
+    table = studies.assign(
+        animals_required=studies["animals_required"].fillna(0).astype("int64"), duration_days=studies["duration_days"].fillna(1).clip(lower=1).astype("int64"),
+        priority=studies["priority"].fillna(0).astype("int64"))
+    table["work"] = table["animals_required"] * table["duration_days"]
+    table = table.sort_values(["priority", "work", "study_id"], ascending=[False, False, True])
+    in_use = np.zeros(days, dtype=np.int64)
+    starts, reasons = [], []
+    for animals, length, wish in zip(table["animals_required"], table["duration_days"], table["preferred_start_day"]):
+        start, reason = None, None
+        if length > days:
+            reason = "longer than the period"
+        else:
+            peak = np.lib.stride_tricks.sliding_window_view(in_use, length).max(axis=1)
+            first = np.arange(1, len(peak) + 1)
+            distance = np.zeros(len(peak)) if pd.isna(wish) else np.abs(first - wish)
+            best = np.lexsort((first, distance, peak))[0]
+            if peak[best] + animals > cap:
+                reason = "no days with enough room"
+            else:
+                start = int(first[best])
+                in_use[best:best + length] += animals
+        starts.append(start)
+        reasons.append(reason)
+    table = table.assign(assigned_start_day=pd.array(starts, dtype="Int32"), unscheduled_reason=reasons)
+    return table[[c.split()[0] for c in SCHEDULE_SCHEMA.split(", ")]]
 
 
 def schedule_sites(studies: DataFrame, cap: int = 1000, days: int = 30) -> DataFrame:
@@ -100,9 +82,9 @@ def daily_usage(schedule: DataFrame, days: int = 30) -> DataFrame:
 
 
 def usage_metrics(schedule: DataFrame, days: int = 30) -> DataFrame:
-    """Per site: total animals, max/mean/population-std per day, median of active days."""
+    """Per site with a scheduled study: total animals, max/mean/population-std per day, median of active days."""
     u = daily_usage(schedule, days)
-    totals = schedule.groupBy("site").agg(F.sum("animals_required").cast("long").alias("total_animals"))
+    totals = schedule.where("assigned_start_day is not null").groupBy("site").agg(F.sum("animals_required").cast("long").alias("total_animals"))
     m = u.groupBy("site").agg(
         F.max("animal_count").alias("max_animals_per_day"),
         F.avg("animal_count").alias("avg_animals_per_day"),

@@ -55,8 +55,8 @@ def kaplan_meier(df: DataFrame, group: str, time: str, event: str, bin_width: fl
     zero = sizes.select(group, F.lit(0.0).alias("time"), "at_risk", F.lit(0).cast("long").alias("events"),
                         F.lit(0).cast("long").alias("censored"), F.lit(1.0).alias("survival"),
                         F.lit(1.0).alias("ci_lower"), F.lit(1.0).alias("ci_upper"))
-    zero = zero.join(curve.where(F.col("time") == 0.0).select(group), group, "left_anti")
-    return curve.unionByName(zero)
+    # Cases that end at time 0 count in the later rows; the first row states the whole group.
+    return curve.where(F.col("time") != 0.0).unionByName(zero)
 
 
 def _partition_totals(z: DataFrame, p: int, beta: np.ndarray) -> dict[int, np.ndarray]:

@@ -10,29 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Binding constant of the starting molecule (nM) that improvement is measured against.
-BASELINE_KD = 2.8
 SUCCESS_YIELD = 20.0
 
 
-def cycle_stats(results: DataFrame, target_kd: float = 1.0) -> DataFrame:
+def cycle_stats(results: DataFrame, starting_kd: float, goal_kd: float) -> DataFrame:
+    """How binding develops from cycle to cycle: per project and cycle the measured variants,
+    the best kd, the geometric mean with its 95% interval, how many times better than the
+    starting molecule and than all earlier cycles the best is, and the share of variants at
+    the goal. A kd is a ratio scale, so means are taken over its logarithm; values that are
+    null or not positive are no measurements."""
     kd = F.col("kd_nm")
-    g = results.where(kd.isNotNull()).groupBy("project", "cycle").agg(
-        F.count(F.lit(1)).alias("variants_tested"), F.min(kd).alias("_best"), F.median(kd).alias("_median"),
-        F.avg(kd).alias("_mean"), F.coalesce(F.stddev_samp(kd), F.lit(0.0)).alias("_std"), F.max(kd).alias("_max"),
-        F.count_if(kd <= target_kd).alias("variants_better_than_target"),
-    )
-    best = F.col("_best")
-    improve = F.when(best > 0, BASELINE_KD / best).otherwise(1.0)
-    margin = 1.96 * F.col("_std") / F.sqrt(F.col("variants_tested"))
-    return g.select(
-        "project", "cycle", "variants_tested", F.round(best, 2).alias("best_kd_nm"), F.round("_median", 2).alias("median_kd_nm"),
-        F.round("_mean", 2).alias("mean_kd_nm"), F.round("_std", 2).alias("std_kd_nm"), F.round("_max", 2).alias("max_kd_nm"),
-        F.round(improve, 2).alias("improvement_factor"),
-        F.round(F.when(best > 0, F.least(F.lit(100.0), F.lit(target_kd) / best * 100)).otherwise(0.0), 1).alias("target_progress_percent"),
-        "variants_better_than_target", (improve > 1.5).alias("significant_improvement"),
-        F.round(F.col("_mean") - margin, 2).alias("ci95_lower"), F.round(F.col("_mean") + margin, 2).alias("ci95_upper"),
-    )
+    per = results.where(kd > 0).groupBy("project", "cycle").agg(
+        F.count(F.lit(1)).alias("variants"), F.min(kd).alias("best_kd"), F.avg(F.log(kd)).alias("log_mean"),
+        F.coalesce(F.stddev_samp(F.log(kd)), F.lit(0.0)).alias("log_sd"), F.avg((kd <= goal_kd).cast("double")).alias("share_at_goal"))
+    earlier = F.min("best_kd").over(Window.partitionBy("project").orderBy("cycle").rowsBetween(Window.unboundedPreceding, -1))
+    error = 1.96 * F.col("log_sd") / F.sqrt("variants")
+    return per.select(
+        "project", "cycle", "variants", "best_kd", F.exp("log_mean").alias("typical_kd"), F.exp(F.col("log_mean") - error).alias("typical_kd_low"),
+        F.exp(F.col("log_mean") + error).alias("typical_kd_high"), (F.lit(starting_kd) / F.col("best_kd")).alias("gain_on_start"),
+        (earlier / F.col("best_kd")).alias("gain_on_earlier"), "share_at_goal")
 
 
 def iqr_outliers(results: DataFrame) -> DataFrame:
@@ -65,29 +61,18 @@ def assay_report(results: DataFrame) -> DataFrame:
 
 
 def project_progress(projects: DataFrame, cycles: DataFrame, variants: DataFrame) -> DataFrame:
-    """Per project: completed cycles, generated variants and the current phase text.
+    """Where each project stands: tested cycles, designed variants, the cycle now open and
+    its status: ``to_test`` if variants of it exist, else ``to_design``.
 
-    ``projects`` has project_id; ``cycles`` (completed cycles) project_id, cycle_number;
-    ``variants`` project_id, cycle_number, variant_id. Phase: nothing yet -> planned;
-    variants only -> design of their latest cycle done; otherwise the latest completed
-    cycle, or the next cycle's design when it already has variants."""
-    keys = (projects.select("project_id").unionByName(cycles.select("project_id"))
-            .unionByName(variants.select("project_id")).distinct())
-    c = cycles.groupBy("project_id").agg(F.count(F.lit(1)).alias("cycles_completed"), F.max("cycle_number").alias("_latest"))
-    v = variants.groupBy("project_id").agg(F.count(F.lit(1)).alias("variants_generated"), F.max("cycle_number").alias("_vmax"))
-    per_cycle = variants.groupBy(F.col("project_id").alias("_pid"), F.col("cycle_number").alias("_next")).agg(
-        F.count(F.lit(1)).alias("_next_n"))
-    j = keys.join(c, "project_id", "left").join(v, "project_id", "left")
-    j = j.join(per_cycle, (F.col("project_id") == F.col("_pid")) & (F.col("_next") == F.col("_latest") + 1), "left")
-    nc, nv = F.coalesce("cycles_completed", F.lit(0)), F.coalesce("variants_generated", F.lit(0))
-    latest = F.col("_latest").cast("string")
-    nxt = (F.col("_latest") + 1).cast("string")
-    phase = (
-        F.when((nc == 0) & (nv == 0), F.lit("Project planned - ready to start Cycle 1 Design"))
-        .when(nc == 0, F.concat(F.lit("Cycle "), F.coalesce(F.col("_vmax"), F.lit(1)).cast("string"),
-                                F.lit(" Design completed - ready for Make-Test")))
-        .when(F.col("_next_n") > 0, F.concat(F.lit("Cycle "), nxt, F.lit(" Design completed - ready for Make-Test")))
-        .otherwise(F.concat(F.lit("Cycle "), latest, F.lit(" completed - ready for Cycle "), nxt, F.lit(" Design")))
-    )
-    return j.select("project_id", nc.cast("long").alias("cycles_completed"), nv.cast("long").alias("variants_generated"),
-                    phase.alias("current_phase"))
+    ``cycles`` lists tested cycles and ``variants`` designed ones; both have project_id and
+    cycle_number. The open cycle is the first after the last tested one, or a later one for
+    which variants exist already."""
+    rows = projects.select("project_id", F.lit(None).cast("int").alias("tested"), F.lit(None).cast("int").alias("designed"))
+    rows = rows.unionByName(cycles.select("project_id", F.col("cycle_number").alias("tested"), F.lit(None).cast("int").alias("designed")))
+    rows = rows.unionByName(variants.select("project_id", F.lit(None).cast("int").alias("tested"), F.col("cycle_number").alias("designed")))
+    each = rows.groupBy("project_id").agg(
+        F.count("tested").alias("tested_cycles"), F.count("designed").alias("designed_variants"),
+        F.coalesce(F.max("tested"), F.lit(0)).alias("last_tested"), F.coalesce(F.max("designed"), F.lit(0)).alias("last_designed"))
+    return each.select("project_id", "tested_cycles", "designed_variants",
+                       F.greatest(F.col("last_tested") + 1, "last_designed").alias("open_cycle"),
+                       F.when(F.col("last_designed") > F.col("last_tested"), "to_test").otherwise("to_design").alias("status"))

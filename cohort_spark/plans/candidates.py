@@ -379,6 +379,10 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return _completeness(_harmonised(spark, data_dir))
 
 
+RECORD_RULES = [("empty:compound_name", "error"), ("empty:indication", "error"), ("empty:therapeutic_area", "error"), ("duplicate_id", "error"),
+                ("bad_id_format", "error"), ("invalid_phase", "error"), ("code_mismatch", "error"), ("unusual_status", "warning")]
+
+
 def _record_checks(h: DataFrame) -> DataFrame:
     w = Window.partitionBy("candidate_id").orderBy("company_code", "file_order")
     h = h.withColumn("_occ", F.row_number().over(w))
@@ -461,7 +465,7 @@ def harmonised_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     checks = _record_checks(h).agg(
         F.count_if(F.col("severity") == "error").alias("_e"), F.count_if(F.col("severity") == "warning").alias("_w")
     )
-    decl = _declared_checks(raw, h).where(F.col("development_phase") != "*ALL").agg(
+    decl = _declared_checks(raw, h).where(~F.col("development_phase").eqNullSafe("*ALL")).agg(
         F.count_if(~F.col("matches")).alias("_d")
     )
     gaps = _gaps(h, vocabulary(spark, data_dir)).agg(
@@ -483,8 +487,10 @@ def write_validation_report(spark: SparkSession, data_dir: str, out_dir: str) ->
     """Validation report as JSON: one row per check with pass/fail and failures."""
     raw = read_table(spark, data_dir, "drug_candidates")
     h = harmonised_records(raw)
-    rules = _record_checks(h).groupBy("rule", "severity").agg(F.count(F.lit(1)).alias("failures"))
-    decl = _declared_checks(raw, h).where(F.col("development_phase") != "*ALL").agg(
+    failed = _record_checks(h).groupBy("rule").agg(F.count(F.lit(1)).alias("failures"))
+    rules = spark.createDataFrame(RECORD_RULES, "rule string, severity string").join(failed, "rule", "left").select(
+        "rule", "severity", F.coalesce("failures", F.lit(0)).alias("failures"))
+    decl = _declared_checks(raw, h).where(~F.col("development_phase").eqNullSafe("*ALL")).agg(
         F.count_if(~F.col("matches")).alias("failures")
     ).select(F.lit("declared_counts").alias("rule"), F.lit("error").alias("severity"), "failures")
     report = rules.unionByName(decl).withColumn("passed", F.col("failures") == 0)

@@ -184,9 +184,8 @@ curve AS (
     CASE WHEN survival = 1.0 THEN 1.0 WHEN survival > 0 THEN pow(survival, exp(1.96 * sqrt(gw / pow(ln(survival), 2)))) END AS ci_lower,
     CASE WHEN survival = 1.0 THEN 1.0 WHEN survival > 0 THEN pow(survival, exp(-1.96 * sqrt(gw / pow(ln(survival), 2)))) END AS ci_upper
   FROM s)
-SELECT * FROM curve
+SELECT * FROM curve WHERE time <> 0.0
 UNION ALL
 SELECT expression_group, 0.0, count(*), 0, 0, 1.0, 1.0, 1.0 FROM grp
-WHERE expression_group NOT IN (SELECT expression_group FROM curve WHERE time = 0.0)
 GROUP BY expression_group
 """

@@ -20,7 +20,6 @@ METRO_SCHEMA = (
 )
 # Feasibility weights: density index, eligibility rate, biomarker-positive share.
 FEASIBILITY_WEIGHTS = (0.3, 0.4, 0.3)
-RECRUITMENT_RATES = [0.1, 0.2, 0.3]
 
 
 def read_metros_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -89,23 +88,25 @@ def recruitment_segments(metros: DataFrame) -> DataFrame:
         F.coalesce("total_eligible", F.lit(0)).cast("long").alias("total_eligible"), "markets")
 
 
-def recruitment_scenarios(metros: DataFrame, target_enrollment: int = 100, selectivity: float = 1.0) -> DataFrame:
-    """Enrolment potential at 10/20/30% recruitment of the selectivity-adjusted pool."""
-    spark = metros.sparkSession
-    tot = metros.agg(F.sum("est_trial_eligible_count").alias("_pool"), F.count(F.lit(1)).alias("_markets"))
-    rates = spark.createDataFrame([(r,) for r in RECRUITMENT_RATES], "rate double")
-    j = rates.crossJoin(F.broadcast(tot))
-    adjusted = F.floor(F.coalesce(F.col("_pool"), F.lit(0)) * F.lit(selectivity)).cast("long")
-    potential = F.floor(adjusted * F.col("rate")).cast("long")
-    cover = F.when(potential > 0, F.least(F.lit(target_enrollment) / potential, F.lit(1.0))).otherwise(1.0)
-    return j.select(
-        F.format_string("%d%%", (F.col("rate") * 100).cast("int")).alias("scenario"),
-        adjusted.alias("adjusted_eligible_pool"), potential.alias("potential_enrollment"),
-        F.when(potential >= target_enrollment, "High").when(potential >= target_enrollment * 0.7, "Medium")
-        .otherwise("Low").alias("feasibility"),
-        cover.alias("market_coverage_needed"),
-        F.floor(F.col("_markets") * cover).cast("long").alias("recommended_markets"),
-    )
+def recruitment_scenarios(metros: DataFrame, participants: int = 100, shares: tuple[float, ...] = (0.01, 0.05, 0.2)) -> DataFrame:
+    """How many metros a trial must open to find its participants, if a given share of the
+    eligible patients takes part: metros are opened from the largest eligible count down.
+    ``metros_needed`` is null where all metros together do not suffice."""
+    pools = metros.where(F.col("est_trial_eligible_count") > 0).groupBy(F.col("est_trial_eligible_count").alias("eligible")).agg(
+        F.count(F.lit(1)).alias("metros"))
+    # One row per distinct count, so the window stays small however many metros there are.
+    before = Window.orderBy(F.col("eligible").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    pools = pools.select("eligible", "metros", F.coalesce(F.sum("metros").over(before), F.lit(0)).alias("opened"),
+                         F.coalesce(F.sum(F.col("metros") * F.col("eligible")).over(before), F.lit(0)).alias("reached"))
+    out = []
+    for share in shares:
+        missing = F.lit(participants / share) - F.col("reached")
+        more = F.greatest(F.ceil(missing / F.col("eligible")), F.lit(0))
+        out += [F.min(F.when(more <= F.col("metros"), F.col("opened") + more)).alias(f"needed_{len(out)}")]
+    found = pools.agg(F.coalesce(F.sum(F.col("metros") * F.col("eligible")), F.lit(0)).alias("pool"), *out)
+    rows = [F.struct(F.lit(s).alias("share"), F.floor(F.col("pool") * s).cast("long").alias("possible_participants"),
+                     F.col(f"needed_{i}").cast("long").alias("metros_needed")) for i, s in enumerate(shares)]
+    return found.select(F.inline(F.array(*rows)))
 
 
 def metro_rankings(metros: DataFrame, n: int = 5) -> DataFrame:

@@ -245,106 +245,53 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.withColumn("n_chars", F.length("main_text"))
 
 
-# Section names looked for as header lines ('\nname\n' or '\nname:'), case-insensitive.
-SECTIONS = ["abstract", "introduction", "methods", "results", "discussion", "conclusion"]
-SECTION_CHARS = 500
-HEAD_CHARS = 2000
-
-
-def _cut_at_period(chunk: Column, min_keep: int) -> Column:
-    """Cut a chunk after its last '.', if that period lies past ``min_keep`` characters."""
-    r = F.instr(F.reverse(chunk), ".")
-    last0 = F.length(chunk) - r
-    return F.when((r > 0) & (last0 > min_keep), F.substring(chunk, 1, last0 + 1)).otherwise(chunk)
-
-
-def document_sections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Abstract, introduction, methods, results, discussion and conclusion sections found
-    by header lines (500 characters each, cut at a sentence end); documents with none
-    give one 'head' row with the first 2000 characters."""
-    d = read_table(spark, data_dir, "documents").where(F.col("text").isNotNull()).select("doc_id", "text")
-    low = F.lower("text")
-    found = []
-    for s in SECTIONS:
-        p1, p2 = F.instr(low, "\n" + s + "\n"), F.instr(low, "\n" + s + ":")
-        start = F.when(p1 > 0, p1 + len(s) + 2).when(p2 > 0, p2 + len(s) + 2)
-        chunk = F.substring(F.col("text"), start, SECTION_CHARS)
-        found.append(F.when(start.isNotNull(), F.struct(F.lit(s).alias("section"), F.regexp_replace(_cut_at_period(chunk, 100), r"^\s+|\s+$", "").alias("text"))))
-    d = d.withColumn("_found", F.filter(F.array(*found), lambda x: x.isNotNull()))
-    head = F.when(F.length("text") > HEAD_CHARS,
-                  F.concat(_cut_at_period(F.substring("text", 1, HEAD_CHARS), int(HEAD_CHARS * 0.8)),
-                           F.lit("... [content truncated]"))).otherwise(F.col("text"))
-    rows = F.when(F.size("_found") > 0, F.col("_found")).otherwise(
-        F.array(F.struct(F.lit("head").alias("section"), head.alias("text"))))
-    return d.select("doc_id", F.inline(rows))
-
-
-# Keyword cues of the intake conversation, tested as substrings of the lower-cased turn.
-NAME_CUES = ["name", "called", "am"]
-ADDRESS_CUES = ["live", "address", "street", "ave", "blvd"]
-SEX_CUES = ["male", "female", "man", "woman"]
-CONDITION_CUES = ["have", "diabetes", "pressure", "heart", "asthma", "arthritis"]
-MEDICATION_CUES = ["take", "medication", "pill", "mg", "daily"]
-
-
-def _any(text: Column, words: list[str]) -> Column:
-    out = F.lit(False)
-    for w in words:
-        out = out | text.contains(w)
-    return F.coalesce(out, F.lit(False))
-
-
-def _extract_name(msg: Column) -> Column:
-    words = F.filter(F.split(msg, WS), lambda w: w != "")
-    idx = F.try_element_at(F.filter(F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(1))),
-                                    lambda i: F.lower(F.try_element_at(words, i)).isin(NAME_CUES)
-                                    & (i < F.size(words))), F.lit(1))
-    after = F.array_join(F.slice(words, idx + 1, 2), " ")
-    caps = F.filter(words, lambda w: (F.length(w) > 1) & (F.upper(F.substring(w, 1, 1)) == F.substring(w, 1, 1))
-                    & (F.lower(F.substring(w, 1, 1)) != F.substring(w, 1, 1)))
-    fallback = F.nullif(F.array_join(F.slice(caps, 1, 2), " "), F.lit(""))
-    return F.when(idx.isNotNull(), after).otherwise(fallback)
+SECTION_HEADERS = "abstract|background|introduction|methods|results|discussion|conclusions?"
+
+
+def document_sections(spark: SparkSession, data_dir: str, max_chars: int = 1000) -> DataFrame:
+    """(doc_id, position, section, text): the named sections of every document.
+
+    A header is a line with a section's name alone, or the name and a colon before text. A
+    section ends at the next header. Texts are cut to ``max_chars`` at a word's end. What
+    comes before the first header, or a document without any, has a null section."""
+    d = read_table(spark, data_dir, "documents").where(F.col("text").isNotNull())
+    header = rf"(?im)^[ \t]*({SECTION_HEADERS})[ \t]*(?::|\r?$)"
+    # Two control signs mark where a header begins and ends.
+    marked = F.regexp_replace(F.translate("text", "\x01\x02", "  "), header, "\x01$1\x02")
+    parts = d.select("doc_id", F.posexplode(F.split(marked, "\x01")).alias("position", "part"))
+    named = F.col("position") > 0
+    body = F.when(named, F.regexp_replace("part", "(?s)^[^\x02]*\x02", "")).otherwise(F.col("part"))
+    body = F.regexp_replace(body, r"^\s+|\s+$", "")
+    short = F.when(F.length(body) > max_chars, F.regexp_extract(body, rf"(?s)^(.{{1,{max_chars}}})(?=\s)", 1)).otherwise(body)
+    return parts.select("doc_id", "position", F.when(named, F.lower(F.substring_index("part", "\x02", 1))).alias("section"),
+                        short.alias("text")).where("section is not null or text != ''")
+
+
+# What patients write, as patterns with the answer in group 1.
+ANSWERS = {
+    "patient_name": r"\b(?i:my name is|my name's|name:|this is|i am|i'm)\s+(\p{Lu}[\p{L}'’-]+(?:\s+\p{Lu}[\p{L}'’-]+){0,3})",
+    "home_address": r"(?i)\b(\d+[a-z]?\s+(?:[\p{L}'.-]+\s+){1,4}?(?:street|st|road|rd|avenue|ave|lane|ln|drive|dr|boulevard|blvd|way|court|place|square)\b[^;!?\n]*)",
+    "phone": r"(?<![\d/])(\+?\(?\d(?:[ ().-]*\d){9,12})(?![\d/])",
+    "date_of_birth": r"(?<!\d)(\d{1,2}/\d{1,2}/\d{4}|\d{4}-\d{2}-\d{2})(?!\d)",
+    "sex": r"(?i)\b(female|male|woman|man)\b",
+    "conditions": r"(?i)\b(?:i have|i've had|diagnosed with|suffer from|history of)\s+([^.;!?\n]+)",
+    "medications": r"(?i)\b(?:i take|i'm taking|i am taking|i was prescribed|i use)\s+([^.;!?\n]+)",
+}
 
 
 def intake_slot_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patient slots filled from each conversation's user turns, last answer per slot.
+    """One record per conversation with user turns, filled from what the user wrote.
 
-    Turns are classified in order as name, address, phone, birth date or sex until the
-    first sex answer; later turns are conditions or medications. Sex is read as Female
-    when the answer says female or woman (tested first), else Male."""
+    Each slot has its own pattern, so one turn may fill several. Of single values the last
+    answer holds; conditions and medications list all answers in order of turns."""
     c = read_table(spark, data_dir, "conversations").where((F.col("role") == "user") & F.col("text").isNotNull())
-    low = F.lower("text")
-    digits = F.length(F.regexp_replace("text", r"[^0-9]", ""))
-    name = _extract_name(F.col("text"))
-    basic = (
-        F.when(_any(low, NAME_CUES) & name.isNotNull() & (name != ""), "name")
-        .when(_any(low, ADDRESS_CUES), "address")
-        .when(digits >= 10, "phone")
-        .when(low.contains("/") & (digits > 0), "date_of_birth")
-        .when(_any(low, SEX_CUES), "sex")
-    )
-    medical = F.when(_any(low, CONDITION_CUES), "condition").when(_any(low, MEDICATION_CUES), "medication")
-    c = c.withColumn("_basic", basic)
-    first_sex = F.min(F.when(F.col("_basic") == "sex", F.col("turn"))).over(Window.partitionBy("conv_id"))
-    c = c.withColumn("_slot", F.when(first_sex.isNull() | (F.col("turn") <= first_sex), F.col("_basic")).otherwise(medical))
-    value = (F.when(F.col("_slot") == "name", name)
-             .when(F.col("_slot") == "sex", F.when(_any(low, ["female", "woman"]), "Female").otherwise("Male"))
-             .otherwise(F.col("text")))
-    c = c.withColumn("_value", value)
-
-    def last(slot):
-        return F.max_by(F.when(F.col("_slot") == slot, F.col("_value")),
-                        F.when(F.col("_slot") == slot, F.col("turn"))).alias(slot)
-
-    def listed(slot):
-        return F.transform(F.sort_array(F.collect_list(F.when(F.col("_slot") == slot, F.struct("turn", "_value")))),
-                           lambda x: x["_value"]).alias(slot + "s")
-
-    return c.groupBy("conv_id").agg(
-        last("name").alias("patient_name"), last("address").alias("home_address"), last("phone").alias("phone"),
-        last("date_of_birth").alias("date_of_birth"), last("sex").alias("sex"),
-        listed("condition").alias("conditions"), listed("medication").alias("medications"),
-    )
+    found = c.select("conv_id", "turn", *[F.nullif(F.trim(F.regexp_extract("text", p, 1)), F.lit("")).alias(slot) for slot, p in ANSWERS.items()])
+    sex = F.lower("sex")
+    found = found.withColumn("sex", F.when(sex.isin("female", "woman"), "Female").when(sex.isNotNull(), "Male"))
+    last = [F.max_by(slot, F.when(F.col(slot).isNotNull(), F.col("turn"))).alias(slot) for slot in list(ANSWERS)[:5]]
+    lists = [F.array_sort(F.collect_set(F.when(F.col(slot).isNotNull(), F.struct("turn", slot)))).getField(slot).alias(slot)
+             for slot in ("conditions", "medications")]
+    return found.groupBy("conv_id").agg(*last, *lists)
 
 
 REQUIRED_SLOTS = [("patient_name", "Patient Name"), ("home_address", "Home Address"), ("phone", "Phone Number"),

@@ -156,7 +156,9 @@ def trial_registry_filters(spark: SparkSession, data_dir: str, statuses=("RECRUI
         r = r.where(F.col("funder_type").isin(list(funder_types)))
     if country:
         r = r.where(F.array_contains(countries_of(F.col("locations")), country))
-    age = F.expr("try_cast(regexp_extract(min_age, '^([0-9.]+)', 1) as double)")
+    unit = F.lower(F.regexp_extract("min_age", r"^[0-9.]+\s*([A-Za-z]+?)s?\s*$", 1))
+    per_year = F.when(unit == "month", 12.0).when(unit == "week", 52.18).when(unit == "day", 365.25).when(unit == "hour", 8766.0).otherwise(1.0)
+    age = F.expr("try_cast(regexp_extract(min_age, '^([0-9.]+)', 1) as double)") / per_year
     if min_age_years is not None:
         r = r.where(age >= min_age_years)
     if max_age_years is not None:

@@ -232,7 +232,7 @@ def vcf_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     top = genes.groupBy("file_name").agg(
         F.min_by("symbol", F.struct((-F.col("_n")).alias("a"), F.col("symbol").alias("b"))).alias("top_gene")
     )
-    files = headers(lines).select("file_name", "sample_id")
+    files = lines.select("file_name").distinct().join(headers(lines).select("file_name", "sample_id"), "file_name", "left")
     out = files.join(base, "file_name", "left").join(terms, "file_name", "left").join(top, "file_name", "left")
     zero = F.lit(0).cast("long")
     return out.select(

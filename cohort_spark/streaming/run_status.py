@@ -35,15 +35,13 @@ def _events(spark: SparkSession, landing_dir: str, max_files_per_trigger: int |
     return r.parquet(landing_dir)
 
 
-def _deduplicated(events: DataFrame, delay: str) -> DataFrame:
-    return events.withWatermark("received_at", delay).dropDuplicates(["event_id", "received_at"])
-
-
 def run_terminal_events(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                        delay: str = "1 hour", max_files_per_trigger: int | None = None) -> None:
-    """Append finished outcomes (completed, failed, cancelled) to the monitoring sink."""
+                        max_files_per_trigger: int | None = None) -> None:
+    """Append finished outcomes (completed, failed, cancelled) to the monitoring sink, each
+    event once. There is no watermark: an event may land however late, so the stream's state
+    keeps the ids of all finished events."""
     ev = _events(spark, landing_dir, max_files_per_trigger).where(F.col("status").isin(TERMINAL))
-    q = (_deduplicated(ev, delay).select(*EVENT_COLUMNS).writeStream.format("parquet")
+    q = (ev.dropDuplicates(["event_id"]).select(*EVENT_COLUMNS).writeStream.format("parquet")
          .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
          .outputMode("append").trigger(availableNow=True).start())
     q.awaitTermination()

@@ -14,15 +14,10 @@ def test_cycle_stats_and_outliers(spark):
     kd = [2.5, 2.2, 1.9, 1.6, 1.3, 1.0, 0.7, 9.0]
     rows = [("p", 1, f"v{i}", k, 10.0 + 3 * i) for i, k in enumerate(kd)] + [("p", 2, "w", 1.4, 25.0)]
     df = spark.createDataFrame(rows, "project string, cycle int, variant_id string, kd_nm double, yield_mg_l double")
-    s = {r["cycle"]: r for r in assays.cycle_stats(df, target_kd=1.0).collect()}
-    c1 = s[1]
-    assert c1["best_kd_nm"] == 0.7 and c1["median_kd_nm"] == round(statistics.median(kd), 2)
-    assert c1["std_kd_nm"] == round(statistics.stdev(kd), 2)
-    assert c1["improvement_factor"] == round(2.8 / 0.7, 2) and c1["target_progress_percent"] == 100.0
-    assert c1["variants_better_than_target"] == 2 and c1["significant_improvement"]
-    m, e = statistics.mean(kd), 1.96 * statistics.stdev(kd) / len(kd) ** 0.5
-    assert (c1["ci95_lower"], c1["ci95_upper"]) == (round(m - e, 2), round(m + e, 2))
-    assert s[2]["std_kd_nm"] == 0.0 and s[2]["ci95_lower"] == 1.4
+    s = {r["cycle"]: r for r in assays.cycle_stats(df, starting_kd=3.5, goal_kd=1.0).collect()}
+    assert s[1]["best_kd"] == 0.7 and s[1]["typical_kd"] == pytest.approx(statistics.geometric_mean(kd))
+    assert s[1]["gain_on_start"] == pytest.approx(5) and s[1]["gain_on_earlier"] is None and s[1]["share_at_goal"] == 0.25
+    assert s[2]["gain_on_earlier"] == pytest.approx(0.5) and s[2]["typical_kd_low"] == pytest.approx(1.4)
     sv = sorted(kd)
     q1, q3 = sv[len(sv) // 4], sv[3 * len(sv) // 4]
     exp = sorted(v for v in kd if v < q1 - 1.5 * (q3 - q1) or v > q3 + 1.5 * (q3 - q1))
@@ -38,9 +33,5 @@ def test_project_progress_branches(spark):
     cycles = spark.createDataFrame([("done", 1), ("done", 2), ("next", 1)], "project_id string, cycle_number int")
     variants = spark.createDataFrame([("design", 1, "a"), ("design", 2, "b"), ("done", 1, "c"), ("next", 2, "d")],
                                      "project_id string, cycle_number int, variant_id string")
-    got = {r["project_id"]: r for r in assays.project_progress(projects, cycles, variants).collect()}
-    assert got["empty"]["current_phase"] == "Project planned - ready to start Cycle 1 Design"
-    assert got["design"]["current_phase"] == "Cycle 2 Design completed - ready for Make-Test"
-    assert got["done"]["current_phase"] == "Cycle 2 completed - ready for Cycle 3 Design"
-    assert got["next"]["current_phase"] == "Cycle 2 Design completed - ready for Make-Test"
-    assert (got["done"]["cycles_completed"], got["done"]["variants_generated"]) == (2, 1)
+    got = {r["project_id"]: tuple(r)[1:] for r in assays.project_progress(projects, cycles, variants).collect()}
+    assert got == {"empty": (0, 0, 1, "to_design"), "design": (0, 2, 2, "to_test"), "done": (2, 1, 3, "to_design"), "next": (1, 1, 2, "to_test")}

@@ -30,10 +30,9 @@ def test_scores_and_segments(metros):
 
 
 def test_scenarios_rankings_and_lookups(metros):
-    sc = {r["scenario"]: r for r in EP.recruitment_scenarios(metros, target_enrollment=20).collect()}
-    assert sc["10%"]["potential_enrollment"] == 12 and sc["10%"]["feasibility"] == "Low"
-    assert sc["20%"]["potential_enrollment"] == 24 and sc["20%"]["feasibility"] == "High"
-    assert sc["10%"]["recommended_markets"] == 3 and sc["30%"]["market_coverage_needed"] == pytest.approx(20 / 37)
+    # 100, 20 and 4 eligible patients.
+    sc = [tuple(r) for r in EP.recruitment_scenarios(metros, participants=12, shares=(0.05, 0.1, 0.12)).collect()]
+    assert sc == [(0.05, 6, None), (0.1, 12, 2), (0.12, 14, 1)]
     top = [r["metro"] for r in EP.metro_rankings(metros, n=2).where("measure = 'by_feasibility'").orderBy("rank").collect()]
     assert top == ["Alpha City, AA", "Beta Town, BB"]
     assert EP.market_detail(metros, "alpha").first()["cbsa_code"] == "1"

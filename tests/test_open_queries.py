@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohort_spark.functions.html import main_text_of
 from cohort_spark.operators.graph import reach
@@ -13,28 +14,19 @@ from cohort_spark.plans import text as X
 from cohort_spark.plans.pathways import pathway_reach_of
 
 
-def test_schedule_matches_golden(spark):
-    # The five-study example schedule and its published metrics.
-    studies = [
-        ("s", "Study_A", 150, 3, 5, 4), ("s", "Study_B", 200, 2, 10, 3), ("s", "Study_C", 100, 1, 8, 5),
-        ("s", "Study_D", 300, 4, 15, 2), ("s", "Study_E", 175, 2, 20, 3),
-        ("t", "Lone", 50, 40, None, None),
-    ]
-    df = spark.createDataFrame(studies, "site string, study_id string, animals_required int, duration_days int, "
-                                        "preferred_start_day int, priority int")
-    sched = schedule_sites(df)
-    got = {r["study_id"]: r["assigned_start_day"] for r in sched.collect()}
-    assert {k: got[k] for k in ("Study_A", "Study_B", "Study_C", "Study_D", "Study_E")} == {
-        "Study_C": 8, "Study_A": 5, "Study_B": 10, "Study_E": 20, "Study_D": 15}
-    assert got["Lone"] == 1
-    m = {r["site"]: r for r in usage_metrics(sched).collect()}["s"]
-    assert m["total_animals"] == 925
-    assert m["max_animals_per_day"] == 300
-    assert m["avg_animals_per_day"] == pytest.approx(83.333, abs=1e-3)
-    assert m["std_dev_animals"] == pytest.approx(111.118, abs=1e-3)
-    assert m["median_animals_per_active_day"] == pytest.approx(187.5)
-    u = {(r["site"], r["day"]): r for r in daily_usage(sched).collect()}
-    assert u[("t", 30)]["animal_count"] == 50 and u[("s", 30)]["running_animals"] == 2500
+def test_schedule_keeps_the_cap_and_gives_reasons(spark):
+    # Made-up studies: some share days, one is too long and one finds no room.
+    studies = [("s", "long", 10, 31, None, 9), ("s", "big", 900, 30, None, 8), ("s", "wish", 60, 2, 7, 7), ("s", "next", 60, 2, 7, 6),
+               ("s", "full", 101, 1, 1, 5), ("s", "small", 40, 1, 7, 4), ("t", "only", 5, 3, 12, None)]
+    df = spark.createDataFrame(studies, "site string, study_id string, animals_required int, duration_days int, preferred_start_day int, priority int")
+    schedule = schedule_sites(df).cache()
+    got = {r["study_id"]: (r["assigned_start_day"], r["unscheduled_reason"]) for r in schedule.collect()}
+    assert got == {"long": (None, "longer than the period"), "big": (1, None), "wish": (7, None), "next": (5, None),
+                   "full": (None, "no days with enough room"), "small": (9, None), "only": (12, None)}
+    usage = daily_usage(schedule)
+    assert usage.agg(F.max("animal_count")).first()[0] <= 1000 and usage.count() == 60
+    m = {r["site"]: r for r in usage_metrics(schedule).collect()}
+    assert m["s"]["total_animals"] == 1060 and m["s"]["max_animals_per_day"] == 960 and m["t"]["median_animals_per_active_day"] == 5
 
 
 def python_reach(edges, seeds, types):
@@ -94,39 +86,39 @@ def test_main_text():
     assert main_text_of(None) is None
 
 
-def test_sections_and_head(spark, tmp_path):
-    # Made-up documents for the test.
-    import os
+def test_main_text_with_open_paragraphs():
+    # Made-up pages for the test.
+    assert main_text_of("<body><p>one<p>two<p>three") == "one\ntwo\nthree"
+    assert main_text_of("<body><main></main><article><p>a<div>b</div><h2>c</h2></article></body>") == "a\nc"
+
 
-    body = "x" * 150 + ". more words after the period that will be cut"
-    docs = [(1, "Title\nAbstract\n" + body + "\nMETHODS:\nshort."), (2, "no headers here. " * 200), (3, "tiny")]
-    d = str(tmp_path)
-    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(os.path.join(d, "documents.parquet"))
-    got = {(r["doc_id"], r["section"]): r["text"] for r in X.document_sections(spark, d).collect()}
-    assert got[(1, "abstract")] == body + "\nMETHODS:\nshort."
-    assert got[(1, "methods")] == "short."
-    assert got[(2, "head")].endswith("... [content truncated]") and len(got[(2, "head")]) <= 2000 + 23
-    assert got[(3, "head")] == "tiny"
-    assert set(got) == {(1, "abstract"), (1, "methods"), (2, "head"), (3, "head")}
+def test_sections_end_at_the_next_header(spark, tmp_path):
+    # Made-up documents for the test.
+    docs = [(1, "Abstract\nWe looked.\n\nMETHODS: We counted.\nTwice.\n results \nNone"), (2, "These results: are no header " + "w " * 900), (3, None), (4, "")]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = [tuple(r) for r in X.document_sections(spark, str(tmp_path)).orderBy("doc_id", "position").collect()]
+    assert got[:3] == [(1, 1, "abstract", "We looked."), (1, 2, "methods", "We counted.\nTwice."), (1, 3, "results", "None")]
+    assert len(got) == 4 and got[3][2] is None and 990 < len(got[3][3]) <= 1000
 
 
 def test_intake_slots(spark, tmp_path):
-    # Made-up questionnaire conversation for the test.
-    import os
-
-    turns = [(7, 0, "user", "My name is Ana Lopez"), (7, 1, "assistant", "thanks"), (7, 2, "user", "I live at 5 Main Street"),
-             (7, 3, "user", "555-123-4567 extra 1"), (7, 4, "user", "born 01/15/1990"), (7, 5, "user", "Female"),
-             (7, 6, "user", "I have diabetes"), (7, 7, "user", "I take metformin 500 mg daily")]
-    d = str(tmp_path)
-    spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").write.parquet(os.path.join(d, "conversations.parquet"))
-    r = X.intake_slot_values(spark, d).collect()[0]
-    assert r["patient_name"] == "is Ana"
-    assert r["home_address"] == "I live at 5 Main Street"
-    assert r["phone"] == "555-123-4567 extra 1"
-    assert r["date_of_birth"] == "born 01/15/1990"
-    assert r["sex"] == "Female"
-    assert r["conditions"] == ["I have diabetes"]
-    assert r["medications"] == ["I take metformin 500 mg daily"]
+    # Made-up questionnaire conversations for the test.
+    turns = [(1, 0, "user", "Hello, my name is Ana Lopez and I was born 03/09/1971."), (1, 1, "assistant", "I am Bot"), (1, 2, "user", "I live at 12 Cambridge Street, Leeds"),
+             (1, 3, "user", "Call (020) 7946-0018 x2. Woman."), (1, 4, "user", "I have asthma and gout. I take salbutamol"), (1, 5, "user", "Sorry, I'm Anna Lopez; I have hay fever"),
+             (2, 0, "user", "I am tired, the manager takes ages"), (3, 0, "assistant", "no user here")]
+    spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").write.parquet(str(tmp_path / "conversations.parquet"))
+    got = {r[0]: tuple(r)[1:] for r in X.intake_slot_values(spark, str(tmp_path)).collect()}
+    assert got == {1: ("Anna Lopez", "12 Cambridge Street, Leeds", "(020) 7946-0018", "03/09/1971", "Female", ["asthma and gout", "hay fever"], ["salbutamol"]),
+                   2: (None, None, None, None, None, [], [])}
+
+
+def test_global_ranks_have_no_gaps(spark):
+    from cohort_spark.operators.ranking import global_rank
+
+    df = spark.range(200_000, numPartitions=7).select((F.col("id") * 7919 % 200_003).alias("k"), F.rand(1).alias("other"))
+    r = global_rank(df, [F.col("k").desc()])
+    w = r.agg(F.min("rank"), F.max("rank"), F.countDistinct("rank"), F.corr("rank", F.col("k"))).first()
+    assert tuple(w)[:3] == (1, 200_000, 200_000) and w[3] < -0.999
 
 
 def test_schedule_matrix(spark):

@@ -120,14 +120,15 @@ def test_manifest_subjects_graph_and_sinks(spark, tmp_path):
 
 
 def test_validators(spark):
-    good_phone = ["555-123-4567", "(555) 123-4567", "5551234567", "1-555-123-4567"]
-    bad_phone = ["123", "", None]
-    good_dates = ["01/15/1990", "12/31/2000"]
-    bad_dates = ["13/01/1990", "01/32/1990", "invalid", "", None, "01/01/1850", "01/01/2030"]
+    # Made-up numbers and dates for the test.
+    good_phone = ["(212) 555-0147", "212.555.0147", "2125550147", "+1 212 555 0147"]
+    bad_phone = ["555-014", "call me", None]
+    good_dates = ["02/29/1984", "7/4/1976"]
+    bad_dates = ["02/30/1984", "00/10/1990", "soon", None, "03/03/1790", "08/01/2026"]
     df = spark.createDataFrame([(x,) for x in good_phone + bad_phone], "v string")
     got = [r[0] for r in df.select(V.is_valid_phone(F.col("v"))).collect()]
     assert got == [True] * len(good_phone) + [False] * len(bad_phone)
-    assert df.select(V.format_phone(F.col("v"))).first()[0] == "(555) 123-4567"
+    assert df.select(V.format_phone(F.col("v"))).first()[0] == "(212) 555-0147"
     dd = spark.createDataFrame([(x,) for x in good_dates + bad_dates], "v string")
     got = [r[0] for r in dd.select(V.is_valid_birth_date(F.col("v"), "2025-06-30")).collect()]
     assert got == [True] * len(good_dates) + [False] * len(bad_dates)
