@@ -93,7 +93,7 @@ def _passages(texts: list[str], rng: np.random.Generator) -> list[tuple[int, byt
     return out
 
 
-def train(texts: list[str], labels: list[str], steps: int = 600, rate: float = 4.0, batch: int = 256, seed: int = 1) -> LanguageModel:
+def train(texts: list[str], labels: list[str], steps: int = 400, rate: float = 4.0, batch: int = 64, seed: int = 1) -> LanguageModel:
     """Fit the model in at least ``steps`` steps and five passes; every fifth text only sets
     the temperature."""
     languages = sorted(set(labels))
