@@ -8,9 +8,14 @@ pivot, so the schema does not grow with the gene list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from cohort_spark.operators.cumulative import running_totals
 from cohort_spark.operators.survival import cox_efron, kaplan_meier
 from cohort_spark.sources import read_table
 
@@ -128,6 +133,54 @@ def cox_regression(spark: SparkSession, data_dir: str, genes=None, penalizer: fl
     return spark.createDataFrame([tuple(r.values()) for r in fit], schema)
 
 
+def gene_survival_scan(spark: SparkSession, data_dir: str, threshold: float = 25.0) -> DataFrame:
+    """Log-rank test of low against high expression after chemotherapy, for every gene.
+
+    All genes share the same cases, so the number at risk and the deaths at each time are
+    counted once. Per gene only the cases of the high group are read: their expected deaths
+    are the sum of the cumulative hazard at each case's time, and the variance follows from
+    running totals over the group."""
+    cases = clinical_expression_merge(spark, data_dir).where(F.col("chemotherapy") == "Yes").select(
+        "expression", F.col("survival_duration").alias("time"), F.col("survival_status").alias("died"))
+    times = cases.groupBy("time").agg(F.count(F.lit(1)).alias("cases"), F.sum("died").alias("deaths")).withColumn("all_cases", F.lit(True))
+    times = running_totals(times, ["all_cases"], "time", ["cases"], 1.0, suffix=True, prefix="risk_")
+    n, d = F.col("risk_cases").cast("double"), F.col("deaths")
+    weight = F.when(n > 1, d * (n - d) / F.greatest(n - 1, F.lit(1.0))).otherwise(0.0)
+    times = times.select("all_cases", "time", "risk_cases", (d / n).alias("hazard"), (weight / n).alias("linear"), (weight / n / n).alias("square"))
+    hazards = running_totals(times, ["all_cases"], "time", ["hazard", "linear", "square"], 1.0).select("time", "cum_hazard", "cum_linear", "cum_square")
+    # The variance is 0 just if one group has nobody at risk at the first time that counts.
+    first = times.agg(F.max("risk_cases").alias("cases"), F.min(F.when(F.col("linear") > 0, F.col("time"))).alias("first_time"),
+                      F.max(F.when(F.col("linear") > 0, F.col("risk_cases"))).alias("first_risk"))
+    high = cases.select("time", "died", F.explode("expression").alias("gene_symbol", "value")).where(~(F.col("value") <= threshold))
+    high = high.groupBy("gene_symbol", "time").agg(F.count(F.lit(1)).alias("high"), F.sum("died").alias("died"))
+    high = running_totals(high, ["gene_symbol"], "time", ["high"], 1.0, suffix=True, prefix="risk_").join(hazards, "time").crossJoin(F.broadcast(first))
+    risk, here = F.col("risk_high").cast("double"), F.col("high")
+    sums = high.groupBy("gene_symbol").agg(
+        F.sum("high").alias("high_cases"), F.sum("died").alias("observed"), F.sum(here * F.col("cum_hazard")).alias("expected"),
+        F.sum(here * F.col("cum_linear") - F.col("cum_square") * here * (2 * risk - here)).alias("variance"),
+        F.sum(F.when(F.col("time") >= F.col("first_time"), here).otherwise(0)).alias("high_at_first"))
+    genes = read_table(spark, data_dir, "gene_expression").select("gene_symbol").distinct()
+    zero = F.lit(0).cast("long")
+    tests = genes.join(sums, "gene_symbol", "left").crossJoin(F.broadcast(first)).select(
+        "gene_symbol", (F.coalesce("cases", zero) - F.coalesce("high_cases", zero)).alias("low_cases"), F.coalesce("high_cases", zero).alias("high_cases"),
+        F.coalesce("observed", zero).alias("observed"), F.coalesce("expected", F.lit(0.0)).alias("expected"),
+        F.when((F.col("high_at_first") > 0) & (F.col("high_at_first") < F.col("first_risk")),
+               F.pow(F.col("observed") - F.col("expected"), F.lit(2.0)) / F.col("variance")).alias("chi_square"))
+    tests = tests.withColumn("p_value", _chi_square_tail("chi_square"))
+    # Benjamini-Hochberg over one row per gene, from the largest p-value down.
+    down = Window.orderBy(F.col("p_value").desc_nulls_last(), "gene_symbol")
+    tested = F.count("p_value").over(Window.partitionBy())
+    scaled = tests.withColumn("scaled", F.col("p_value") * tested / F.greatest(tested - F.row_number().over(down) + 1, F.lit(1)))
+    lowest = F.min("scaled").over(down.rowsBetween(Window.unboundedPreceding, 0))
+    return scaled.withColumn("q_value", F.when(F.col("p_value").isNotNull(), F.least(lowest, F.lit(1.0)))).drop("scaled")
+
+
+@F.pandas_udf(DoubleType())
+def _chi_square_tail(x: pd.Series) -> pd.Series:
+    """Upper tail of the chi-square distribution with one degree of freedom."""
+    return x.map(lambda v: math.erfc(math.sqrt(v / 2)), na_action="ignore").astype("float64")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect), used by tests.
 
@@ -189,3 +242,19 @@ UNION ALL
 SELECT expression_group, 0.0, count(*), 0, 0, 1.0, 1.0, 1.0 FROM grp
 GROUP BY expression_group
 """
+
+# The log-rank figures of every gene by the textbook formula; p-values are left to the caller.
+GENE_LOG_RANK_SQL = "WITH " + _MERGE + """,
+g AS (SELECT DISTINCT gene_symbol FROM gene_expression),
+x AS (SELECT g.gene_symbol, survival_duration AS t, survival_status AS died, coalesce(expression[g.gene_symbol], 0.0) > 25 AS high
+      FROM merged, g WHERE chemotherapy = 'Yes'),
+deaths AS (SELECT DISTINCT t FROM x WHERE died = 1),
+r AS (SELECT x.gene_symbol, deaths.t, count(*) AS n, count(*) FILTER (WHERE high) AS n1, count(*) FILTER (WHERE x.t = deaths.t AND died = 1) AS d
+      FROM deaths JOIN x ON x.t >= deaths.t GROUP BY ALL),
+v AS (SELECT gene_symbol, sum(d * n1 / n) AS expected, sum(CASE WHEN n > 1 THEN d * (n1 / n) * (1 - n1 / n) * (n - d) / (n - 1) ELSE 0 END) AS v
+      FROM r GROUP BY gene_symbol)
+SELECT x.gene_symbol, count(*) FILTER (WHERE NOT high) AS low_cases, count(*) FILTER (WHERE high) AS high_cases,
+       count(*) FILTER (WHERE high AND died = 1) AS observed, any_value(v.expected) AS expected,
+       CASE WHEN any_value(v.v) > 0 THEN pow(count(*) FILTER (WHERE high AND died = 1) - any_value(v.expected), 2) / any_value(v.v) END AS chi_square
+FROM x JOIN v USING (gene_symbol) GROUP BY x.gene_symbol
+"""

@@ -1,94 +1,82 @@
 """Recruitment epidemiology over metropolitan areas: eligible pools, penetration,
 biomarker risk classes, feasibility scores, segments, rankings and rate scenarios.
 
-Input is a metros DataFrame (``METRO_SCHEMA``, e.g. from ``read_metros_csv``). All
+Input is the table ``metros`` or a DataFrame like it (e.g. from ``read_metros_csv``). All
 figures are column arithmetic and small aggregations; rankings use one window per
 measure over an unpivoted table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-METRO_SCHEMA = (
-    "year int, geo_level string, cbsa_code string, metro string, state string, population_female_40plus long, "
-    "mtnbc_incidence_rate_per_100k_female double, mtnbc_prevalence_1y_per_100k_female double, "
-    "est_mtnbc_incidence_count long, est_mtnbc_prevalence_1y_count long, mtnbc_patient_density_index double, "
-    "pd_l1_positive_pct double, brca_mutation_pct double, trial_eligibility_rate_pct double, "
-    "est_biomarker_positive_pool long, est_trial_eligible_count long"
-)
+from cohort_spark.sources import read_table
+from cohort_spark.sources.tables import SCHEMAS
+
+MEASURES = [
+    "population_female_40plus", "incidence_rate_per_100k_female", "prevalence_1y_per_100k_female", "est_incidence_count",
+    "est_prevalence_1y_count", "patient_density_index", "pd_l1_positive_pct", "brca_mutation_pct", "trial_eligibility_rate_pct",
+    "est_biomarker_positive_pool", "est_trial_eligible_count",
+]
 # Feasibility weights: density index, eligibility rate, biomarker-positive share.
 FEASIBILITY_WEIGHTS = (0.3, 0.4, 0.3)
 
 
 def read_metros_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(METRO_SCHEMA).option("header", True).csv(path)
+    return spark.read.schema(SCHEMAS["metros"]).option("header", True).csv(path)
 
 
 def metro_scores(metros: DataFrame) -> DataFrame:
     """Eligible pool, penetration %, biomarker risk class and feasibility score."""
-    pool = F.col("population_female_40plus") * F.col("mtnbc_prevalence_1y_per_100k_female") / 100000
+    pool = F.col("population_female_40plus") * F.col("prevalence_1y_per_100k_female") / 100000
     pd_l1 = F.col("pd_l1_positive_pct")
     w1, w2, w3 = FEASIBILITY_WEIGHTS
-    score = (F.col("mtnbc_patient_density_index") * w1 + F.col("trial_eligibility_rate_pct") / 100 * w2 + pd_l1 / 100 * w3)
+    score = (F.col("patient_density_index") * w1 + F.col("trial_eligibility_rate_pct") / 100 * w2 + pd_l1 / 100 * w3)
     return metros.select(
         "*",
         pool.alias("total_eligible_pool"),
-        F.round(F.col("est_trial_eligible_count") / pool * 100, 2).alias("market_penetration_potential"),
+        F.round(F.try_divide(F.col("est_trial_eligible_count"), pool) * 100, 2).alias("market_penetration_potential"),
         F.when((pd_l1 > 0) & (pd_l1 <= 35), "Low").when((pd_l1 > 35) & (pd_l1 <= 40), "Medium")
-        .when((pd_l1 > 40) & (pd_l1 <= 100), "High").alias("biomarker_risk_category"),
-        F.round(score, 3).alias("recruitment_feasibility_score"),
+        .when((pd_l1 > 40) & (pd_l1 <= 100), "High").alias("biomarker_risk"),
+        F.round(score, 3).alias("feasibility_score"),
     )
 
 
-def metro_summary(metros: DataFrame) -> DataFrame:
-    return metros.agg(
-        F.count(F.lit(1)).alias("total_metro_areas"),
-        F.sum("population_female_40plus").alias("total_population_female_40plus"),
-        F.sum("est_mtnbc_incidence_count").alias("total_mtnbc_incidence"),
-        F.sum("est_mtnbc_prevalence_1y_count").alias("total_mtnbc_prevalence"),
-        F.sum("est_trial_eligible_count").alias("total_trial_eligible"),
-        F.round(F.avg("mtnbc_incidence_rate_per_100k_female"), 2).alias("avg_incidence_rate"),
-        F.round(F.avg("mtnbc_prevalence_1y_per_100k_female"), 2).alias("avg_prevalence_rate"),
-        F.round(F.avg("pd_l1_positive_pct"), 1).alias("avg_pd_l1_positive_pct"),
-        F.round(F.avg("brca_mutation_pct"), 1).alias("avg_brca_mutation_pct"),
-        F.round(F.avg("trial_eligibility_rate_pct"), 1).alias("avg_trial_eligibility_rate"),
-    )
+def measure_summary(metros: DataFrame) -> DataFrame:
+    """One row per measure: values, total, mean, median, sample deviation and range. Nulls
+    are left out; a measure without values has null figures."""
+    def figures(c: str) -> Column:
+        v = F.col(c).cast("double")
+        return F.struct(F.lit(c).alias("measure"), F.count(v).alias("metros"), F.sum(v).alias("total"), F.avg(v).alias("mean"),
+                        F.median(v).alias("median"), F.stddev_samp(v).alias("stddev"), F.min(v).alias("minimum"), F.max(v).alias("maximum"))
 
+    return metros.agg(F.array(*[figures(c) for c in MEASURES]).alias("rows")).select(F.inline("rows"))
 
-def biomarker_distribution(metros: DataFrame) -> DataFrame:
-    """Mean, median, sample std, min and max of the two biomarker %s; pool; risk counts."""
-    s = metro_scores(metros)
-    stats = []
-    for c, p in (("pd_l1_positive_pct", "pd_l1"), ("brca_mutation_pct", "brca")):
-        stats += [F.round(F.avg(c), 1).alias(f"{p}_mean"), F.round(F.median(c), 1).alias(f"{p}_median"),
-                  F.round(F.stddev_samp(c), 1).alias(f"{p}_std"), F.round(F.min(c), 1).alias(f"{p}_min"),
-                  F.round(F.max(c), 1).alias(f"{p}_max")]
-    r = F.col("biomarker_risk_category")
-    return s.agg(*stats, F.sum("est_biomarker_positive_pool").alias("biomarker_positive_pool"),
-                 F.count_if(r == "Low").alias("risk_low"), F.count_if(r == "Medium").alias("risk_medium"),
-                 F.count_if(r == "High").alias("risk_high"))
-
-
-def recruitment_segments(metros: DataFrame) -> DataFrame:
-    """High (>= 0.8), medium (0.6-0.8) and low (< 0.6) feasibility: count, eligible total
-    and members (the score is rounded to 3 decimals before the test)."""
+
+def biomarker_risk_counts(metros: DataFrame) -> DataFrame:
+    """Metros per biomarker risk class."""
+    return metro_scores(metros).groupBy("biomarker_risk").agg(F.count(F.lit(1)).alias("metros"))
+
+
+def segments_of(metros: DataFrame) -> DataFrame:
+    """High (>= 0.8), medium (0.6-0.8), low (< 0.6) and unrated feasibility: count, eligible
+    total and members (the score is rounded to 3 decimals before the test)."""
     s = metro_scores(metros)
-    f = F.col("recruitment_feasibility_score")
-    seg = F.when(f >= 0.8, "high").when(f >= 0.6, "medium").otherwise("low")
+    f = F.col("feasibility_score")
+    seg = F.when(f >= 0.8, "high").when(f >= 0.6, "medium").when(f < 0.6, "low").otherwise("unrated")
     g = s.groupBy(seg.alias("segment")).agg(
         F.count(F.lit(1)).alias("count"), F.sum("est_trial_eligible_count").alias("total_eligible"),
-        F.sort_array(F.collect_list(F.struct("metro", "state", "recruitment_feasibility_score", "est_trial_eligible_count")))
+        F.sort_array(F.collect_list(F.struct("metro", "state", "feasibility_score", "est_trial_eligible_count")))
         .alias("markets"),
     )
-    segs = metros.sparkSession.createDataFrame([("high",), ("medium",), ("low",)], "segment string")
+    segs = metros.sparkSession.createDataFrame([("high",), ("medium",), ("low",), ("unrated",)], "segment string")
     return segs.join(g, "segment", "left").select(
         "segment", F.coalesce("count", F.lit(0)).cast("long").alias("count"),
         F.coalesce("total_eligible", F.lit(0)).cast("long").alias("total_eligible"), "markets")
 
 
-def recruitment_scenarios(metros: DataFrame, participants: int = 100, shares: tuple[float, ...] = (0.01, 0.05, 0.2)) -> DataFrame:
+def scenarios_of(metros: DataFrame, participants: int = 100, shares: tuple[float, ...] = (0.01, 0.05, 0.2)) -> DataFrame:
     """How many metros a trial must open to find its participants, if a given share of the
     eligible patients takes part: metros are opened from the largest eligible count down.
     ``metros_needed`` is null where all metros together do not suffice."""
@@ -109,11 +97,11 @@ def recruitment_scenarios(metros: DataFrame, participants: int = 100, shares: tu
     return found.select(F.inline(F.array(*rows)))
 
 
-def metro_rankings(metros: DataFrame, n: int = 5) -> DataFrame:
+def rankings_of(metros: DataFrame, n: int = 5) -> DataFrame:
     """Top n metros by prevalence count, density, eligible count and feasibility."""
     s = metro_scores(metros)
-    measures = [("by_patient_count", "est_mtnbc_prevalence_1y_count"), ("by_density", "mtnbc_patient_density_index"),
-                ("by_eligibility", "est_trial_eligible_count"), ("by_feasibility", "recruitment_feasibility_score")]
+    measures = [("by_patient_count", "est_prevalence_1y_count"), ("by_density", "patient_density_index"),
+                ("by_eligibility", "est_trial_eligible_count"), ("by_feasibility", "feasibility_score")]
     long = s.select("metro", "state", F.inline(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(c).cast("double").alias("value")) for m, c in measures])))
     w = Window.partitionBy("measure").orderBy(F.col("value").desc(), "metro")
@@ -127,15 +115,82 @@ def market_detail(metros: DataFrame, name: str) -> DataFrame:
 
 
 def market_compare(metros: DataFrame, names: list[str]) -> DataFrame:
-    """First matching metro per name with its ranks by patients, eligible and feasibility."""
-    spark = metros.sparkSession
-    q = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "ask int, pattern string")
-    s = metro_scores(metros)
-    m = s.join(F.broadcast(q), F.expr("metro rlike concat('(?i)', pattern)"))
-    first = m.groupBy("ask").agg(F.min_by(F.struct(*[F.col(c) for c in s.columns]), F.struct("cbsa_code", "metro")).alias("_m")).select("ask", "_m.*")
-    out = first.select("ask", "metro", "state", "est_mtnbc_prevalence_1y_count", "est_trial_eligible_count",
-                       "recruitment_feasibility_score", "pd_l1_positive_pct", "trial_eligibility_rate_pct")
-    for name, c in (("rank_patients", "est_mtnbc_prevalence_1y_count"), ("rank_eligible", "est_trial_eligible_count"),
-                    ("rank_feasibility", "recruitment_feasibility_score")):
-        out = out.withColumn(name, F.row_number().over(Window.orderBy(F.col(c).desc(), "ask")).cast("int"))
-    return out
+    """Per name the first metro (by code) that contains it in any case, with its ranks among
+    the metros found: by patients, eligible patients and feasibility."""
+    asked = F.array(*[F.struct(F.lit(i).alias("ask"), F.lit(n).alias("name")) for i, n in enumerate(dict.fromkeys(names))])
+    metro = F.lower("metro")
+    hits = metro_scores(metros).withColumn("hit", F.explode(F.filter(asked, lambda a: F.contains(metro, F.lower(a["name"])))))
+    first = hits.groupBy("hit").agg(F.min_by(F.struct(
+        "cbsa_code", "metro", "state", F.col("est_prevalence_1y_count").alias("patients"), F.col("est_trial_eligible_count").alias("eligible"),
+        "feasibility_score"), "cbsa_code").alias("found")).select("hit.*", "found.*")
+    # One row per name asked for, so these windows stay small.
+    ranks = [F.row_number().over(Window.orderBy(F.col(c).desc_nulls_last(), "ask")).cast("int").alias(f"rank_{c.split('_')[0]}")
+             for c in ("patients", "eligible", "feasibility_score")]
+    return first.select("*", *ranks).drop("ask")
+
+
+def metro_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every metro with its eligible pool, penetration, biomarker risk and feasibility."""
+    return metro_scores(read_table(spark, data_dir, "metros"))
+
+
+def metro_measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, mean, median, spread and range of every measure over all metros."""
+    return measure_summary(read_table(spark, data_dir, "metros"))
+
+
+def metro_market_compare(spark: SparkSession, data_dir: str, names=("Harbor Point", "Millbrook", "Cedar Bay", "Lakemont")) -> DataFrame:
+    """Named markets side by side."""
+    return market_compare(read_table(spark, data_dir, "metros"), list(names))
+
+
+def recruitment_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metros by feasibility segment."""
+    return segments_of(read_table(spark, data_dir, "metros"))
+
+
+def recruitment_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metros that a trial must open at several shares of eligible patients."""
+    return scenarios_of(read_table(spark, data_dir, "metros"))
+
+
+def metro_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top metros by each of four measures."""
+    return rankings_of(read_table(spark, data_dir, "metros"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), used by tests.
+
+METRO_FEASIBILITY_SQL = """
+SELECT *, population_female_40plus * prevalence_1y_per_100k_female / 100000 AS total_eligible_pool,
+       round(est_trial_eligible_count / nullif(population_female_40plus * prevalence_1y_per_100k_female / 100000, 0) * 100, 2) AS market_penetration_potential,
+       CASE WHEN pd_l1_positive_pct > 0 AND pd_l1_positive_pct <= 35 THEN 'Low' WHEN pd_l1_positive_pct > 35 AND pd_l1_positive_pct <= 40 THEN 'Medium'
+            WHEN pd_l1_positive_pct > 40 AND pd_l1_positive_pct <= 100 THEN 'High' END AS biomarker_risk,
+       round(patient_density_index * 0.3 + trial_eligibility_rate_pct / 100 * 0.4 + pd_l1_positive_pct / 100 * 0.3, 3) AS feasibility_score
+FROM metros
+"""
+
+METRO_MEASURE_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS measure, count({c}) AS metros, CAST(sum({c}) AS DOUBLE) AS total, avg({c}) AS mean, CAST(median({c}) AS DOUBLE) AS median, "
+    f"stddev_samp({c}) AS stddev, CAST(min({c}) AS DOUBLE) AS minimum, CAST(max({c}) AS DOUBLE) AS maximum FROM metros" for c in MEASURES)
+
+METRO_MARKET_COMPARE_SQL = "WITH f AS (" + METRO_FEASIBILITY_SQL + """),
+n AS (SELECT * FROM (VALUES (0, 'Harbor Point'), (1, 'Millbrook'), (2, 'Cedar Bay'), (3, 'Lakemont')) v(ask, name)),
+h AS (SELECT n.ask, n.name, f.cbsa_code, metro, state, est_prevalence_1y_count AS patients, est_trial_eligible_count AS eligible, feasibility_score
+      FROM n JOIN f ON contains(lower(f.metro), lower(n.name)) QUALIFY row_number() OVER (PARTITION BY n.ask ORDER BY f.cbsa_code) = 1)
+SELECT name, cbsa_code, metro, state, patients, eligible, feasibility_score,
+       row_number() OVER (ORDER BY patients DESC NULLS LAST, ask) AS rank_patients,
+       row_number() OVER (ORDER BY eligible DESC NULLS LAST, ask) AS rank_eligible,
+       row_number() OVER (ORDER BY feasibility_score DESC NULLS LAST, ask) AS rank_feasibility FROM h
+"""
+
+METRO_RANKINGS_SQL = "WITH f AS (" + METRO_FEASIBILITY_SQL + """),
+l AS (
+  SELECT metro, state, 'by_patient_count' AS measure, CAST(est_prevalence_1y_count AS DOUBLE) AS value FROM f
+  UNION ALL SELECT metro, state, 'by_density', CAST(patient_density_index AS DOUBLE) FROM f
+  UNION ALL SELECT metro, state, 'by_eligibility', CAST(est_trial_eligible_count AS DOUBLE) FROM f
+  UNION ALL SELECT metro, state, 'by_feasibility', CAST(feasibility_score AS DOUBLE) FROM f),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY measure ORDER BY value DESC NULLS LAST, metro) AS INTEGER) AS rank FROM l)
+SELECT * FROM r WHERE rank <= 5
+"""

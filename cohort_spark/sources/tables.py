@@ -34,6 +34,22 @@ VEP_ENTRY = _struct(
     ("polyphen_prediction", S),
 )
 
+_DATED = _struct(("date", S))
+_PARTY = _struct(("name", S), ("class", S))
+REGISTRY_PROTOCOL = _struct(
+    ("identificationModule", _struct(("nctId", S), ("briefTitle", S), ("officialTitle", S))),
+    ("statusModule", _struct(("overallStatus", S), ("startDateStruct", _DATED), ("primaryCompletionDateStruct", _DATED),
+                             ("lastUpdatePostDateStruct", _DATED))),
+    ("sponsorCollaboratorsModule", _struct(("leadSponsor", _PARTY), ("collaborators", T.ArrayType(_PARTY)))),
+    ("conditionsModule", _struct(("conditions", T.ArrayType(S)), ("keywords", T.ArrayType(S)))),
+    ("designModule", _struct(("studyType", S), ("phases", T.ArrayType(S)), ("enrollmentInfo", _struct(("count", L), ("type", S))))),
+    ("armsInterventionsModule", _struct(("interventions", T.ArrayType(_struct(("type", S), ("name", S)))))),
+    ("outcomesModule", _struct(("primaryOutcomes", T.ArrayType(_struct(("measure", S), ("timeFrame", S)))))),
+    ("eligibilityModule", _struct(("sex", S), ("minimumAge", S), ("maximumAge", S), ("healthyVolunteers", B))),
+    ("contactsLocationsModule", _struct(("locations", T.ArrayType(_struct(
+        ("facility", S), ("status", S), ("city", S), ("state", S), ("zip", S), ("country", S)))))),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "variant_calls": _struct(
         ("sample_id", S),
@@ -142,6 +158,23 @@ SCHEMAS: dict[str, T.StructType] = {
         ("time_to_death_days", I), ("days_to_last_followup", I),
     ),
     "gene_expression": _struct(("gene_symbol", S), ("case_id", S), ("value", D)),
+    "trial_registry_nested": _struct(("nct_id", S), ("fetched_at", TS), ("protocol_section", REGISTRY_PROTOCOL)),
+    "operations_exports": _struct(
+        ("id", S), ("export", S), ("study", S), ("site", S), ("study_team_member", S), ("study_number", S),
+        ("indication", S), ("phase", S), ("milestone_type", S), ("first_name", S), ("last_name", S), ("role", S),
+        ("status", S), ("total_planned_subjects", I), ("planned_subjects", I), ("expected_screen_failure_rate", D),
+        ("expected_enrollment_rate", D), ("enrollment_start_date", S), ("enrollment_end_date", S), ("planned_date", S),
+        ("actual_date", S), ("start_date", S), ("assignment_date", S), ("end_date", S),
+    ),
+    "metros": _struct(
+        ("cbsa_code", L), ("year", I), ("geo_level", S), ("metro", S), ("state", S), ("population_female_40plus", L),
+        ("incidence_rate_per_100k_female", D), ("prevalence_1y_per_100k_female", D), ("est_incidence_count", L),
+        ("est_prevalence_1y_count", L), ("patient_density_index", D), ("pd_l1_positive_pct", D), ("brca_mutation_pct", D),
+        ("trial_eligibility_rate_pct", D), ("est_biomarker_positive_pool", L), ("est_trial_eligible_count", L),
+    ),
+    "assay_results": _struct(
+        ("project_id", S), ("cycle", I), ("variant_id", S), ("kd_nm", D), ("yield_mg_per_l", D), ("measured_on", T.DateType()),
+    ),
     "documents": _struct(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L)),
     "pages": _struct(("page_id", L), ("url", S), ("html", S)),
     "conversations": _struct(("conv_id", L), ("turn", L), ("role", S), ("text", S)),

@@ -49,7 +49,7 @@ def norm(v, digits: int = 6):
     if isinstance(v, np.ndarray):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
-        if v and isinstance(v[0], tuple) and len(v[0]) == 2 and all(isinstance(e, tuple) and len(e) == 2 for e in v):
+        if v and isinstance(v[0], tuple) and len(v[0]) == 2 and all(isinstance(e, tuple) and len(e) == 2 and not hasattr(e, "asDict") for e in v):
             # Spark maps read back as lists of pairs
             return tuple(sorted((norm(k), norm(x)) for k, x in v))
         return tuple(norm(x) for x in v)

@@ -13,7 +13,7 @@ def test_cycle_stats_and_outliers(spark):
     # Made-up kd and yield values; one extreme kd in cycle 1, a single variant in cycle 2.
     kd = [2.5, 2.2, 1.9, 1.6, 1.3, 1.0, 0.7, 9.0]
     rows = [("p", 1, f"v{i}", k, 10.0 + 3 * i) for i, k in enumerate(kd)] + [("p", 2, "w", 1.4, 25.0)]
-    df = spark.createDataFrame(rows, "project string, cycle int, variant_id string, kd_nm double, yield_mg_l double")
+    df = spark.createDataFrame(rows, "project_id string, cycle int, variant_id string, kd_nm double, yield_mg_per_l double")
     s = {r["cycle"]: r for r in assays.cycle_stats(df, starting_kd=3.5, goal_kd=1.0).collect()}
     assert s[1]["best_kd"] == 0.7 and s[1]["typical_kd"] == pytest.approx(statistics.geometric_mean(kd))
     assert s[1]["gain_on_start"] == pytest.approx(5) and s[1]["gain_on_earlier"] is None and s[1]["share_at_goal"] == 0.25

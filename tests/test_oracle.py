@@ -5,9 +5,13 @@ from __future__ import annotations
 
 import pytest
 
+from cohort_spark.plans import assays as A
 from cohort_spark.plans import candidates as C
 from cohort_spark.plans import clinical as K
 from cohort_spark.plans import enrollment as E
+from cohort_spark.plans import epidemiology as M
+from cohort_spark.plans import operations as O
+from cohort_spark.plans import registry as R
 from cohort_spark.plans import safety as S
 from cohort_spark.plans import text as X
 from cohort_spark.plans import trials as T
@@ -92,6 +96,19 @@ CASES = [
     ("vocabulary_index", C.vocabulary_index, C.VOCABULARY_INDEX_SQL),
     ("pages_for_domain", X.pages_for_domain, X.PAGES_FOR_DOMAIN_SQL),
     ("trial_detail", T.trial_detail, T.TRIAL_DETAIL_SQL),
+    ("metro_feasibility", M.metro_feasibility, M.METRO_FEASIBILITY_SQL),
+    ("metro_rankings", M.metro_rankings, M.METRO_RANKINGS_SQL),
+    ("metro_measure_summary", M.metro_measure_summary, M.METRO_MEASURE_SUMMARY_SQL),
+    ("metro_market_compare", M.metro_market_compare, M.METRO_MARKET_COMPARE_SQL),
+    ("assay_cycle_report", A.assay_cycle_report, A.ASSAY_REPORT_SQL),
+    ("assay_outliers", A.assay_outliers, A.ASSAY_OUTLIERS_SQL),
+    ("registry_nested_load", R.registry_nested_load, R.REGISTRY_NESTED_LOAD_SQL),
+    ("registry_study_details", R.registry_study_details, R.REGISTRY_STUDY_DETAILS_SQL),
+    ("registry_change_log", R.registry_change_log, R.REGISTRY_CHANGE_LOG_SQL),
+    ("recruiting_facilities", R.recruiting_facilities, R.RECRUITING_FACILITIES_SQL),
+    ("operations_exports_load", O.operations_exports_load, O.OPERATIONS_EXPORTS_LOAD_SQL),
+    ("milestone_delays", O.milestone_delays, O.MILESTONE_DELAYS_SQL),
+    ("site_plan_variance", O.site_plan_variance, O.SITE_PLAN_VARIANCE_SQL),
 ]
 
 

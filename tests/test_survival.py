@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ import pytest
 
 from cohort_spark.operators.cumulative import running_totals
 from cohort_spark.plans import clinical
+from tests.compare import assert_same, duck
 
 
 def efron_fit(t, e, X, penalizer=0.01, iters=100):
@@ -88,3 +90,18 @@ def test_binned_lag_matches_plain_lag(spark):
     got = binned_lag(df, ["k"], ["t"], "v", F.floor(F.col("t") / 37), "prev").select("k", "t", "prev")
     exp = df.select("k", "t", F.lag("v").over(Window.partitionBy("k").orderBy("t")).alias("prev"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, exp.collect()), key=str)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_survival_scan_matches_the_log_rank_formula(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    got = clinical.gene_survival_scan(spark, path)
+    assert_same(got.drop("p_value", "q_value"), duck(path), clinical.GENE_LOG_RANK_SQL)
+    rows = sorted((r for r in got.collect() if r["chi_square"] is not None), key=lambda r: r["p_value"])
+    assert rows
+    lowest = 1.0
+    for rank in range(len(rows), 0, -1):
+        r = rows[rank - 1]
+        assert r["p_value"] == pytest.approx(math.erfc(math.sqrt(r["chi_square"] / 2)))
+        lowest = min(lowest, r["p_value"] * len(rows) / rank)
+        assert r["q_value"] == pytest.approx(lowest)
