@@ -1,98 +1,144 @@
-"""Approximate k-nearest neighbours by cosine for every vector at once.
-
-A random-projection forest: in each of ``trees`` trees, every level projects vectors on
-a random direction and splits each node at its approximate median (``percentile_approx``
-per node), until nodes hold about ``leaf_size`` vectors. All projections are computed
-up front by one vectorised pandas UDF. Candidates of a vector are the
-other members of its leaf in any tree; each leaf is scored as one small matrix product
-(``applyInPandas``), exact cosines of the best k per member are kept. Leaves are cut to at most twice ``leaf_size`` members, so candidate pairs grow as
-N x leaf_size x trees - never all pairs of a large group. Recall rises with trees and
-leaf size; the search is approximate by design.
+"""Approximate k nearest neighbours by cosine for every vector at once.
+
+The space is divided into cells around centres learned from a bounded sample. Every vector
+belongs to the cell of its nearest centre and is compared with the vectors of the cells
+nearest to it. How many cells that takes depends on the data, so it is measured: for some
+sampled queries the exact neighbours among all rows show how far away their cells lie, and
+the search visits as many cells as hold the wanted share of them.
+
+Equal vectors are searched once and share their result, so copies cost no comparisons.
+Large cells are compared in blocks of bounded size. Vectors must have the same length.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cohort_spark.session import ensure_checkpoint_dir
 
+#: Centres are learned from about so many vectors, and the search is tuned on so many queries.
+SAMPLE, TUNING_QUERIES = 20_000, 256
+MAX_CELLS = 2048
+#: Most rows on either side of one comparison block.
+BLOCK = 8192
+
+
+def _unit(vec: str) -> Column:
+    norm = F.sqrt(F.aggregate(vec, F.lit(0.0), lambda total, x: total + x * x))
+    return F.transform(vec, lambda x: F.when(norm > 0, x / norm).otherwise(0.0))
+
+
+def _matrix(units: pd.Series) -> np.ndarray:
+    return np.stack(units.to_numpy())
+
+
+def learn_centres(sample: np.ndarray, cells: int, seed: int, steps: int = 6) -> np.ndarray:
+    """Unit centres of ``cells`` clusters of the sample; an empty cluster keeps its centre."""
+    centres = sample[np.random.default_rng(seed).permutation(len(sample))[:cells]].copy()
+    for _ in range(steps):
+        nearest = (sample @ centres.T).argmax(axis=1)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, nearest, sample)
+        norms = np.linalg.norm(sums, axis=1)
+        centres[norms > 0] = sums[norms > 0] / norms[norms > 0, None]
+    return centres
+
+
+def _best(scores: np.ndarray, k: int) -> np.ndarray:
+    """Columns of the k highest scores of each row, in no order."""
+    return np.argpartition(-scores, k - 1, axis=1)[:, :k] if k < scores.shape[1] else np.tile(np.arange(scores.shape[1]), (len(scores), 1))
+
+
+def _cells_to_visit(vectors: DataFrame, queries: np.ndarray, centres: np.ndarray, k: int, recall: float) -> int:
+    """How many of the nearest cells hold the share ``recall`` of the queries' neighbours."""
+    distance_rank = (-(queries @ centres.T)).argsort(axis=1).argsort(axis=1)
+
+    def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                x = _matrix(batch["unit"])
+                scores, cell = queries @ x.T, (x @ centres.T).argmax(axis=1)
+                top = _best(scores, k + 1)
+                q = np.repeat(np.arange(len(queries)), top.shape[1])
+                yield pd.DataFrame({"query": q, "score": scores[q, top.ravel()], "visits": distance_rank[q, cell[top.ravel()]] + 1})
+
+    found = vectors.select("unit").mapInPandas(candidates, "query long, score double, visits long")
+    order = Window.partitionBy("query").orderBy(F.col("score").desc(), "visits")
+    # The first is the query itself.
+    near = found.withColumn("place", F.row_number().over(order)).where(F.col("place").between(2, k + 1))
+    visits = sorted(r["visits"] for r in near.select("visits").collect())
+    return visits[math.ceil(recall * len(visits)) - 1] if visits else 1
+
+
+def _search(vectors: DataFrame, centres: np.ndarray, visits: int, k: int) -> DataFrame:
+    """(node, other, similarity): the k best others of each vector within its nearest cells."""
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                scores = _matrix(batch["unit"]) @ centres.T
+                yield batch.assign(cell=scores.argmax(axis=1), near=list(_best(scores, visits)))
+
+    def compared(block: pd.DataFrame) -> pd.DataFrame:
+        asks, members = block[block["asks"]], block[~block["asks"]]
+        if asks.empty or members.empty:
+            return pd.DataFrame({"node": [], "other": [], "similarity": []})
+        nodes, others, x = asks["node"].to_numpy(), members["node"].to_numpy(), _matrix(members["unit"])
+        parts = []
+        for start in range(0, len(nodes), 1024):
+            mine = nodes[start:start + 1024]
+            scores = _matrix(asks["unit"].iloc[start:start + 1024]) @ x.T
+            scores[mine[:, None] == others[None, :]] = -np.inf
+            top = _best(scores, k)
+            row = np.repeat(np.arange(len(mine)), top.shape[1])
+            parts.append(pd.DataFrame({"node": mine[row], "other": others[top.ravel()], "similarity": scores[row, top.ravel()]}))
+        found = pd.concat(parts)
+        return found[found["similarity"] > -np.inf]
+
+    rows = vectors.select("node", "unit").mapInPandas(placed, "node long, unit array<double>, cell long, near array<long>").checkpoint()
+    members = rows.select("node", "unit", "cell", F.lit(False).alias("asks"))
+    asking = rows.select("node", "unit", F.explode("near").alias("cell"), F.lit(True).alias("asks"))
+    # One row per cell. Each member block of a cell meets each query block of it.
+    sizes = members.drop("unit").unionByName(asking.drop("unit")).groupBy("cell").agg(
+        F.ceil(F.count_if(~F.col("asks")) / BLOCK).alias("member_blocks"), F.ceil(F.count_if("asks") / BLOCK).alias("query_blocks"))
+    own, across = (F.when(F.col("asks"), F.col(a)).otherwise(F.col(b)) for a, b in (("query_blocks", "member_blocks"), ("member_blocks", "query_blocks")))
+    both = members.unionByName(asking).join(F.broadcast(sizes), "cell").where("member_blocks > 0 AND query_blocks > 0")
+    both = both.select("cell", "node", "unit", "asks", F.pmod(F.xxhash64("node"), own).alias("mine"), F.explode(F.sequence(F.lit(0).cast("long"), across - 1)).alias("theirs"))
+    block = [F.when(F.col("asks"), F.col(a)).otherwise(F.col(b)).alias(name) for name, a, b in (("query_block", "mine", "theirs"), ("member_block", "theirs", "mine"))]
+    found = both.select("cell", "node", "unit", "asks", *block).groupBy("cell", "query_block", "member_block").applyInPandas(
+        compared, "node long, other long, similarity double")
+    order = Window.partitionBy("node").orderBy(F.col("similarity").desc(), "other")
+    return found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).drop("place")
+
 
-def _dot(a, b):
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
-
-
-def _leaf_top_k(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
-    ids = pdf["id"].to_numpy(dtype=np.int64)
-    m = np.stack([np.asarray(u, dtype=float) for u in pdf["unit"]]) if len(pdf) else np.zeros((0, 0))
-    sim = m @ m.T
-    np.fill_diagonal(sim, -np.inf)
-    q_out, v_out, s_out = [], [], []
-    for i in range(len(ids)):
-        order = np.lexsort((ids, -sim[i]))
-        order = order[order != i][:k]
-        q_out.append(np.full(len(order), ids[i]))
-        v_out.append(ids[order])
-        s_out.append(sim[i, order])
-    if not q_out:
-        return pd.DataFrame({"query_id": [], "vec_id": [], "similarity": []})
-    return pd.DataFrame({"query_id": np.concatenate(q_out), "vec_id": np.concatenate(v_out),
-                         "similarity": np.concatenate(s_out)})
-
-
-def ann_top_k(vectors: DataFrame, k: int = 5, trees: int = 8, leaf_size: int = 64, seed: int = 17,
-              id_col: str = "id", vec_col: str = "vec") -> DataFrame:
-    """(query_id, rank, vec_id, similarity) for up to k other vectors per query."""
-    v = vectors.select(F.col(id_col).alias("id"), F.col(vec_col).cast("array<double>").alias("vec")).where(
-        F.col("vec").isNotNull()
-    )
+def ann_top_k(vectors: DataFrame, k: int = 5, recall: float = 0.95, seed: int = 17, id_col: str = "id", vec_col: str = "vec") -> DataFrame:
+    """(query_id, rank, vec_id, similarity) for up to k other vectors per query. Similarities
+    are exact; about the share ``recall`` of the true neighbours is found. Null vectors take
+    no part, and a vector of zeros has similarity 0 to all."""
     ensure_checkpoint_dir(vectors.sparkSession)
-    norm = F.sqrt(_dot(F.col("vec"), F.col("vec")))
-    v = v.select("id", "vec", F.when(norm > 0, F.transform("vec", lambda x: x / norm))
-                 .otherwise(F.transform("vec", lambda x: x * 0.0)).alias("unit"))
-    stats = v.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("dim")).collect()[0]
-    n, dim = int(stats["n"]), int(stats["dim"] or 0)
-    levels = max(0, math.ceil(math.log2(max(n, 1) / leaf_size)))
-    rng = np.random.default_rng(seed)
-    # All projections at once: one Arrow-batched matrix product per batch of vectors
-    # against the (trees x levels) random directions, instead of a dot product per level.
-    dirs = rng.standard_normal((dim, max(levels, 1) * trees))
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def project(units: pd.Series) -> pd.Series:
-        if len(units) == 0:
-            return pd.Series([], dtype=object)
-        m = np.stack([np.asarray(u, dtype=float) for u in units])
-        return pd.Series(list(m @ dirs))
-
-    forest = v.select("id", "unit", project(F.col("unit")).alias("_proj"))
-    forest = forest.select("id", "unit", "_proj", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-    forest = forest.withColumn("node", F.lit(1).cast("long"))
-    for level in range(levels):
-        forest = forest.withColumn("_p", F.element_at("_proj", F.lit(level * trees + 1) + F.col("tree")))
-        med = forest.groupBy("tree", "node").agg(F.percentile_approx("_p", 0.5, 10000).alias("_m"))
-        forest = forest.join(med, ["tree", "node"]).select(
-            "id", "unit", "_proj", "tree", (F.col("node") * 2 + F.when(F.col("_p") > F.col("_m"), 1).otherwise(0)).alias("node")
-        )
-        if level % 3 == 2:
-            forest = forest.checkpoint()
-    forest = forest.drop("_proj")
-    # Cut oversized leaves (many equal projections) into chunks of at most 2 x leaf_size.
-    w = Window.partitionBy("tree", "node").orderBy(F.xxhash64("id", "tree"))
-    forest = forest.withColumn("_chunk", F.floor((F.row_number().over(w) - 1) / (2 * leaf_size)))
-    # Each leaf (at most 2 x leaf_size members) is scored as one small matrix product;
-    # only the k best neighbours per member and tree leave the leaf.
-    leaves = forest.select("tree", "node", "_chunk", "id", "unit")
-    n_parts = int(leaves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    scored = leaves.repartition(n_parts, "tree", "node", "_chunk").groupBy("tree", "node", "_chunk").applyInPandas(
-        lambda pdf: _leaf_top_k(pdf, k), "query_id long, vec_id long, similarity double")
-    scored = scored.dropDuplicates(["query_id", "vec_id"])
-    wq = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), "vec_id")
-    return scored.withColumn("rank", F.row_number().over(wq).cast("int")).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "similarity"
-    )
+    v = vectors.select(F.col(id_col).alias("id"), F.col(vec_col).cast("array<double>").alias("vec")).where("vec IS NOT NULL")
+    v = v.select("id", _unit("vec").alias("unit"))
+    # Each distinct vector goes by its smallest id and keeps the k + 1 smallest: no result needs more.
+    smallest = v.withColumn("place", F.row_number().over(Window.partitionBy("unit").orderBy("id"))).where(F.col("place") <= k + 1)
+    nodes = smallest.groupBy("unit").agg(F.min("id").alias("node"), F.collect_list("id").alias("ids")).checkpoint()
+    count = nodes.count()
+    if count == 0:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, similarity double")
+    drawn = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < F.lit(math.ceil(min(1.0, SAMPLE / count) * (1 << 20))))
+    sample = np.array([r["unit"] for r in drawn.select("unit").collect()])
+    centres = learn_centres(sample, min(MAX_CELLS, math.ceil(math.sqrt(count))), seed)
+    visits = _cells_to_visit(nodes, sample[:TUNING_QUERIES], centres, k, recall)
+    found = _search(nodes, centres, visits, k)
+    themselves = F.when(F.exists("unit", lambda x: x != 0), 1.0).otherwise(0.0)
+    near = found.join(nodes.select(F.col("node").alias("other"), "ids"), "other").select("node", "similarity", F.explode("ids").alias("vec_id"))
+    near = near.unionByName(nodes.select("node", themselves.alias("similarity"), F.explode("ids").alias("vec_id")))
+    # At most (k + 1) ids of each of k + 1 vectors; one more than k, as a query leaves itself out.
+    best = near.groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct((-F.col("similarity")).alias("distance"), "vec_id"))), 1, k + 1).alias("best"))
+    answers = nodes.select("node", "unit").join(best, "node").select("unit", "best")
+    out = v.join(answers, "unit").select(F.col("id").alias("query_id"), F.posexplode(F.slice(F.filter("best", lambda b: b["vec_id"] != F.col("id")), 1, k)).alias("place", "hit"))
+    return out.select("query_id", (F.col("place") + 1).cast("int").alias("rank"), "hit.vec_id", (-F.col("hit.distance")).alias("similarity"))

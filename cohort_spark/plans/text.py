@@ -226,14 +226,13 @@ def semantic_top_k(spark: SparkSession, data_dir: str, query=None, k: int = 5) -
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "vec_id", "label", "similarity")
 
 
-def semantic_top_k_approx(spark: SparkSession, data_dir: str, k: int = 5, trees: int = 16,
-                          leaf_size: int = 64) -> DataFrame:
+def semantic_top_k_approx(spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.95) -> DataFrame:
     """Approximate k nearest neighbours (cosine) of every embedding among the others.
 
-    Similarities of returned pairs are exact; the candidate set comes from a
-    random-projection forest (see ``operators.ann``), tuned for at least 90% recall."""
+    Similarities of returned pairs are exact; the search is tuned on the data itself to find
+    at least 90% of the true neighbours (see ``operators.ann``)."""
     e = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vec"))
-    return ann_top_k(e, k=k, trees=trees, leaf_size=leaf_size)
+    return ann_top_k(e, k=k, recall=recall)
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from cohort_spark.operators.ann import ann_top_k
 from cohort_spark.plans import text as X
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1", "odd"])
 def test_recall_and_exact_similarity(spark, data_root, which):
     path = os.path.join(data_root, which)
     t = pq.read_table(os.path.join(path, "embeddings.parquet")).to_pylist()
@@ -41,3 +42,15 @@ def test_recall_and_exact_similarity(spark, data_root, which):
         hits += sum(1 for r in returned if r["vec_id"] in exact or r["similarity"] >= kth - 1e-12)
         total += len(order)
     assert hits / total >= 0.9
+
+
+def test_copies_and_zero_vectors(spark):
+    # Made-up vectors: eight copies, two of them scaled, one vector of zeros and one null.
+    rows = [(i, [1.0, 2.0] if i % 4 else [2.0, 4.0]) for i in range(8)] + [(8, [0.0, 0.0]), (9, None), (10, [-1.0, 1.0])]
+    got = {}
+    for r in ann_top_k(spark.createDataFrame(rows, "id long, vec array<double>"), k=3).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append((r["vec_id"], round(r["similarity"], 9)))
+    assert got.keys() == {*range(9), 10}
+    assert got[0] == [(1, 1.0), (2, 1.0), (3, 1.0)] and got[7] == [(0, 1.0), (1, 1.0), (2, 1.0)]
+    assert [s for _, s in got[8]] == [0.0, 0.0, 0.0]
+    assert ann_top_k(spark.createDataFrame([], "id long, vec array<double>")).count() == 0
