@@ -148,7 +148,7 @@ def cox_efron(rows: DataFrame, covs: list[str], duration: str, event: str, penal
     """Fit a ridge-penalised Cox model on standardised covariates; returns one dict per
     covariate with coef, exp_coef, se, z and p on the original scale.
 
-    Rows are range-partitioned by duration and checkpointed once; each Newton step runs
+    A fit that does not converge is an error. Rows are range-partitioned by duration and checkpointed once; each Newton step runs
     two passes over them (partition totals, then per-partition Efron sums).
     """
     stats = rows.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(covs)],
@@ -176,6 +176,8 @@ def cox_efron(rows: DataFrame, covs: list[str], duration: str, event: str, penal
         beta = beta + step
         if np.max(np.abs(step)) < tol:
             break
+    else:
+        raise ArithmeticError(f"the Cox fit did not converge in {max_iter} steps; drop covariates or raise the penalizer")
     g, info, _ll = _cox_step(z, p, beta)
     info = info + penalizer * np.eye(p)
     se_std = np.sqrt(np.diag(np.linalg.inv(info)))

@@ -2,9 +2,8 @@
 enrich them with a controlled vocabulary, and validate the result.
 
 Each layout has its own mapper; the three outputs are combined with ``unionByName``.
-Vocabulary look-ups join against the small, fixed term table; it is broadcast only after
-its row count is checked against a bound (otherwise Spark plans an ordinary join).
-First-match rules (containment, keywords) pick the lowest ordinal with ``min_by``.
+Vocabulary look-ups are equi-joins at any size of the vocabulary, containment included:
+a text that contains a term also contains the term's first letters. First-match rules (containment, keywords) pick the lowest ordinal with ``min_by``.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohort_spark.operators.ranking import global_rank
+from cohort_spark.session import ensure_checkpoint_dir
 from cohort_spark.sources import read_table
 
 # Raw phase key (lower-cased, spaces as '_') -> development phase; other keys keep their text.
@@ -58,7 +58,6 @@ COMPLETENESS_FIELDS = [
     "compound_type", "mechanism_of_action",
 ]
 CRITICAL_FIELDS = ["compound_name", "indication", "therapeutic_area", "development_phase"]
-VOCAB_BROADCAST_LIMIT = 100_000
 
 HARMONISED_COLUMNS = [
     "candidate_id", "company_code", "file_order", "compound_name", "compound_code", "indication",
@@ -272,30 +271,42 @@ def candidate_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The controlled vocabulary, marked for broadcast once its size is checked."""
-    v = read_table(spark, data_dir, "term_vocabulary")
-    n = v.count()
-    return F.broadcast(v) if n <= VOCAB_BROADCAST_LIMIT else v
+    """The controlled vocabulary."""
+    return read_table(spark, data_dir, "term_vocabulary")
+
+
+def containing(longer: DataFrame, text: str, shorter: DataFrame, part: str) -> DataFrame:
+    """Rows of ``longer`` whose ``text`` contains the ``part`` of a row of ``shorter``, joined
+    on the part's first three letters (all, if it has fewer)."""
+    t = F.col(text)
+
+    def pieces_of(length: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(t)), lambda start: F.substr(t, start, F.lit(length)))
+
+    pieces = F.array_distinct(F.concat(F.array(F.lit("")), pieces_of(1), pieces_of(2), pieces_of(3)))
+    pieces = F.when(F.length(t) > 0, pieces).otherwise(F.array(F.lit("")))
+    keyed = shorter.withColumn("piece", F.substring(part, 1, 3))
+    return longer.withColumn("piece", F.explode(pieces)).join(keyed, "piece").where(t.contains(F.col(part))).drop("piece")
 
 
 def enrich(h: DataFrame, vocab: DataFrame) -> DataFrame:
     """One row per candidate row and matched category (see module docstring)."""
     ids = ["candidate_id", "file_order"]
+    # Five look-ups read the candidates: harmonise them once.
+    ensure_checkpoint_dir(h.sparkSession)
+    h = h.select(*ids, "therapeutic_area", "development_phase", "compound_type", "indication", "mechanism_of_action",
+                 "regulatory_designations").checkpoint()
     cols = ["category", "term", "preferred_label", "mesh_id", "snomed_id", "other_id"]
     out = []
     for category, field in (("therapeutic_area", "therapeutic_area"), ("development_phase", "development_phase"),
                             ("compound_type", "compound_type")):
         v = vocab.where(F.col("category") == category)
         out.append(h.select(*ids, F.col(field).alias("_value")).join(v, F.col("_value") == F.col("term")).select(*ids, *cols))
-    # Indication: exact term, else the first containment match by ordinal. The theta
-    # join runs over distinct indication texts only; rows get their match back by an
-    # equi-join on the text, so repeated texts are matched once.
-    ind = h.select(F.col("indication").alias("_value")).where(
-        F.col("_value").isNotNull() & (F.col("_value") != "")
-    ).distinct()
-    v = vocab.where(F.col("category") == "indication")
-    lv, lt = F.lower("_value"), F.lower("term")
-    m = ind.join(v, (F.col("_value") == F.col("term")) | lv.contains(lt) | lt.contains(lv))
+    # Indication: exact term, else the first by ordinal that contains the text or lies in it.
+    # Distinct texts are matched once; rows get their match back by an equi-join.
+    ind = h.select(F.col("indication").alias("_value"), F.lower("indication").alias("_low")).where("_value <> ''").distinct()
+    v = vocab.where(F.col("category") == "indication").withColumn("_term", F.lower("term"))
+    m = containing(ind, "_low", v, "_term").unionByName(containing(v, "_term", ind, "_low"))
     best = m.groupBy("_value").agg(
         F.min_by(F.struct(*cols), F.struct((F.col("_value") != F.col("term")).alias("a"), F.col("ordinal").alias("b"))).alias("_m")
     )
@@ -305,7 +316,7 @@ def enrich(h: DataFrame, vocab: DataFrame) -> DataFrame:
         F.col("_value").isNotNull() & (F.col("_value") != "")
     ).distinct()
     v = vocab.where(F.col("category") == "mechanism")
-    m = mech.join(v, F.col("_value").contains(F.col("term")))
+    m = containing(mech, "_value", v, "term")
     best = m.groupBy("_value").agg(F.min_by(F.struct(*cols), "ordinal").alias("_m"))
     out.append(h.join(best, F.lower(h["mechanism_of_action"]) == best["_value"]).select(*ids, "_m.*"))
     # Regulatory: one row per designation equal to a term.

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from cohort_spark.operators.cumulative import running_totals
+from cohort_spark.operators.survival import cox_efron
 from cohort_spark.plans import clinical
 from tests.compare import assert_same, duck
 
@@ -105,3 +106,10 @@ def test_survival_scan_matches_the_log_rank_formula(spark, data_root, folder):
         assert r["p_value"] == pytest.approx(math.erfc(math.sqrt(r["chi_square"] / 2)))
         lowest = min(lowest, r["p_value"] * len(rows) / rank)
         assert r["q_value"] == pytest.approx(lowest)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark):
+    # Made-up cases.
+    rows = [(float(t), t % 3 > 0, float(t * t % 7)) for t in range(1, 30)]
+    with pytest.raises(ArithmeticError):
+        cox_efron(spark.createDataFrame(rows, "t double, e boolean, x double"), ["x"], "t", "e", max_iter=1)
