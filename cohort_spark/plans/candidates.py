@@ -160,7 +160,7 @@ def candidate_harmonise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_harmonised_json(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Harmonised records, each with its source record, written as JSON lines."""
-    _harmonised(spark, data_dir).select(*HARMONISED_COLUMNS, "source_data").write.mode("overwrite").json(out_dir)
+    _harmonised(spark, data_dir).select(*HARMONISED_COLUMNS, "source_data").write.json(out_dir)
 
 
 METADATA_FIELDS = ["total_candidates", "companies", "company_codes", "phase_distribution"]
@@ -173,7 +173,7 @@ def write_harmonised_document(spark: SparkSession, data_dir: str, out_dir: str)
     import posixpath
 
     h = _harmonised(spark, data_dir)
-    h.select(*HARMONISED_COLUMNS, "source_data").write.mode("overwrite").json(posixpath.join(out_dir, "candidates"))
+    h.select(*HARMONISED_COLUMNS, "source_data").write.json(posixpath.join(out_dir, "candidates"))
     phases = h.groupBy("development_phase").agg(F.count(F.lit(1)).alias("n"))
     meta = h.agg(
         F.count(F.lit(1)).alias("total_candidates"),
@@ -181,7 +181,7 @@ def write_harmonised_document(spark: SparkSession, data_dir: str, out_dir: str)
         F.array_sort(F.collect_set("company_code")).alias("company_codes"),
     ).crossJoin(phases.agg(F.map_from_entries(F.collect_list(F.struct(
         F.coalesce("development_phase", F.lit("")), "n"))).alias("phase_distribution")))
-    meta.write.mode("overwrite").json(posixpath.join(out_dir, "metadata"))
+    meta.write.json(posixpath.join(out_dir, "metadata"))
 
 
 def structure_checks(spark: SparkSession, doc_dir: str) -> DataFrame:
@@ -348,7 +348,7 @@ def vocabulary_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_enriched_json(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    candidate_enrich(spark, data_dir).write.mode("overwrite").json(out_dir)
+    candidate_enrich(spark, data_dir).write.json(out_dir)
 
 
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -505,7 +505,7 @@ def write_validation_report(spark: SparkSession, data_dir: str, out_dir: str) ->
         F.count_if(~F.col("matches")).alias("failures")
     ).select(F.lit("declared_counts").alias("rule"), F.lit("error").alias("severity"), "failures")
     report = rules.unionByName(decl).withColumn("passed", F.col("failures") == 0)
-    report.write.mode("overwrite").json(out_dir)
+    report.write.json(out_dir)
 
 
 # ---------------------------------------------------------------------------

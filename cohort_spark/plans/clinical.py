@@ -84,8 +84,8 @@ def write_clinical_tables(spark: SparkSession, data_dir: str, out_dir: str, gene
     """Write the merged case table (with column comments) and the chemotherapy subset."""
     import os
 
-    with_comments(clinical_expression_merge(spark, data_dir)).write.mode("overwrite").parquet(os.path.join(out_dir, "merged"))
-    expression_survival_groups(spark, data_dir, gene, threshold).write.mode("overwrite").parquet(
+    with_comments(clinical_expression_merge(spark, data_dir)).write.parquet(os.path.join(out_dir, "merged"))
+    expression_survival_groups(spark, data_dir, gene, threshold).write.parquet(
         os.path.join(out_dir, "chemotherapy_groups"))
 
 

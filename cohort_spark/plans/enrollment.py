@@ -83,10 +83,10 @@ def write_ctms_tables(spark: SparkSession, data_dir: str, out_dir: str) -> None:
         *[c for c in st.columns if not c.endswith("_date") and c != "site_number_key"],
         *[parse_mdy(c).alias(c) for c in st.columns if c.endswith("_date")],
     )
-    typed_sites.write.mode("overwrite").parquet(os.path.join(out_dir, "sites"))
+    typed_sites.write.parquet(os.path.join(out_dir, "sites"))
     checked = ctms_load_validate(spark, data_dir)
-    checked.where("valid").write.mode("overwrite").parquet(os.path.join(out_dir, "subjects"))
-    checked.where("not valid").write.mode("overwrite").parquet(os.path.join(out_dir, "subject_quarantine"))
+    checked.where("valid").write.parquet(os.path.join(out_dir, "subjects"))
+    checked.where("not valid").write.parquet(os.path.join(out_dir, "subject_quarantine"))
 
 
 def _site_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def site_enrollment_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
 
 
 def write_site_summary(spark: SparkSession, data_dir: str, out_dir: str, as_of=DEFAULT_AS_OF) -> None:
-    site_enrollment_summary(spark, data_dir, as_of).write.mode("overwrite").parquet(out_dir)
+    site_enrollment_summary(spark, data_dir, as_of).write.parquet(out_dir)
 
 
 def overall_enrollment(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

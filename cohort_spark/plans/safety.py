@@ -88,8 +88,8 @@ def safety_report_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_report_table(spark: SparkSession, data_dir: str, out_dir: str, quarantine_dir: str) -> None:
     """Write the latest-version report table (replacing older versions) and quarantine."""
-    safety_report_load(spark, data_dir).write.mode("overwrite").parquet(out_dir)
-    safety_report_quarantine(spark, data_dir).write.mode("overwrite").parquet(quarantine_dir)
+    safety_report_load(spark, data_dir).write.parquet(out_dir)
+    safety_report_quarantine(spark, data_dir).write.parquet(quarantine_dir)
 
 
 def _window_bounds(end_date: str, months: int):

@@ -102,7 +102,7 @@ def trial_features(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> D
 
 
 def write_trial_features(spark: SparkSession, data_dir: str, out_dir: str, as_of=DEFAULT_AS_OF) -> None:
-    trial_features(spark, data_dir, as_of).write.mode("overwrite").parquet(out_dir)
+    trial_features(spark, data_dir, as_of).write.parquet(out_dir)
 
 
 def _rx(c, pattern: str):

@@ -418,13 +418,13 @@ def variant_store_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_variant_store(spark: SparkSession, data_dir: str, store_dir: str, quarantine_dir: str) -> None:
-    """Write the store partitioned by contig and the quarantine table; reruns overwrite."""
+    """Write the store partitioned by contig and the quarantine table into new folders."""
     # Spread each contig over several writers by position so one large chromosome
     # is not written by a single task.
     store = variant_store_load(spark, data_dir)
     (store.repartition("contig", F.floor(F.col("start") / 10_000_000))
-     .write.mode("overwrite").partitionBy("contig").parquet(store_dir))
-    variant_store_quarantine(spark, data_dir).write.mode("overwrite").parquet(quarantine_dir)
+     .write.partitionBy("contig").parquet(store_dir))
+    variant_store_quarantine(spark, data_dir).write.parquet(quarantine_dir)
 
 
 # ---------------------------------------------------------------------------
@@ -642,7 +642,7 @@ def write_join_ready_tables(spark: SparkSession, data_dir: str, calls_table: str
     import posixpath
 
     for name, df in ((calls_table, _keyed_calls(_calls(spark, data_dir))), (records_table, _keyed_records(spark, data_dir))):
-        w = df.write.mode("overwrite").format("parquet").bucketBy(buckets, *JOIN_KEYS).sortBy(*JOIN_KEYS)
+        w = df.write.format("parquet").bucketBy(buckets, *JOIN_KEYS).sortBy(*JOIN_KEYS)
         if location:
             w = w.option("path", posixpath.join(location, name))
         w.saveAsTable(name)

@@ -133,8 +133,8 @@ def vcf_csq_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_vcf_parsed(spark: SparkSession, data_dir: str, out_dir: str, quarantine_dir: str) -> None:
     """Write the parsed table and the quarantine of skipped lines and entries."""
     lines = _lines(spark, data_dir)
-    vcf_csq_parse_lines(lines).write.mode("overwrite").parquet(out_dir)
-    vcf_quarantine_lines(lines).write.mode("overwrite").parquet(quarantine_dir)
+    vcf_csq_parse_lines(lines).write.parquet(out_dir)
+    vcf_quarantine_lines(lines).write.parquet(quarantine_dir)
 
 
 def _terms(df: DataFrame) -> DataFrame:
@@ -255,15 +255,13 @@ def upsert_file_summary(spark: SparkSession, data_dir: str, results_dir: str) ->
     from cohort_spark import fs
 
     fresh = vcf_file_summary(spark, data_dir)
-    versions = sorted(
-        int(n.rsplit("=", 1)[1]) for n in fs.list_names(spark, results_dir)
-        if n.startswith("version=") and fs.exists(spark, posixpath.join(results_dir, n, "_SUCCESS"))
-    )
+    started = sorted(int(n.rsplit("=", 1)[1]) for n in fs.list_names(spark, results_dir) if n.startswith("version="))
+    versions = [n for n in started if fs.exists(spark, posixpath.join(results_dir, f"version={n}", "_SUCCESS"))]
     merged = fresh
     if versions:
         current = spark.read.parquet(posixpath.join(results_dir, f"version={versions[-1]}"))
         kept = current.join(fresh.select("sample_id", "file_name"), ["sample_id", "file_name"], "left_anti")
         merged = kept.unionByName(fresh)
-    target = posixpath.join(results_dir, f"version={(versions[-1] + 1) if versions else 1}")
-    merged.write.mode("overwrite").parquet(target)
+    target = posixpath.join(results_dir, f"version={(started[-1] + 1) if started else 1}")
+    merged.write.parquet(target)
     return spark.read.parquet(target)

@@ -143,15 +143,15 @@ def read_graph_csv(spark: SparkSession, nodes_path: str, edges_path: str) -> tup
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header line; reruns overwrite."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """CSV with a header line, into a new folder."""
+    df.write.option("header", True).csv(path)
 
 
 def save_table_with_comments(df: DataFrame, name: str, comments: dict[str, str], path: str | None = None) -> None:
-    """Create or replace a catalogue table whose columns carry the given comments (one
+    """Create a catalogue table whose columns carry the given comments (one
     parallel write instead of row-by-row inserts); ``path`` makes it an external table."""
     cols = [F.col(c).alias(c, metadata={"comment": comments[c]}) if c in comments else F.col(c) for c in df.columns]
-    w = df.select(*cols).write.mode("overwrite").format("parquet")
+    w = df.select(*cols).write.format("parquet")
     if path:
         w = w.option("path", path)
     w.saveAsTable(name)

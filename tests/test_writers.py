@@ -1,9 +1,12 @@
-"""Jobs that write tables: outputs are complete, and a rerun replaces instead of adds."""
+"""Jobs that write tables: outputs are complete, and folders that exist are left alone."""
 
 from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from cohort_spark.plans import candidates, clinical, enrollment, safety, text, trials, variants, vcf
 
 
@@ -11,19 +14,20 @@ def _count(spark, path, fmt="parquet"):
     return spark.read.format(fmt).load(path).count()
 
 
-def test_writers_overwrite(spark, data_root, tmp_path):
+def test_writers_fill_new_folders(spark, data_root, tmp_path):
     d = os.path.join(data_root, "sf0.001")
     out = str(tmp_path)
-    for _ in range(2):
-        variants.write_variant_store(spark, d, os.path.join(out, "store"), os.path.join(out, "store_q"))
-        vcf.write_vcf_parsed(spark, d, os.path.join(out, "csq"), os.path.join(out, "csq_q"))
-        safety.write_report_table(spark, d, os.path.join(out, "reports"), os.path.join(out, "reports_q"))
-        enrollment.write_ctms_tables(spark, d, os.path.join(out, "ctms"))
+    variants.write_variant_store(spark, d, os.path.join(out, "store"), os.path.join(out, "store_q"))
+    vcf.write_vcf_parsed(spark, d, os.path.join(out, "csq"), os.path.join(out, "csq_q"))
+    safety.write_report_table(spark, d, os.path.join(out, "reports"), os.path.join(out, "reports_q"))
+    enrollment.write_ctms_tables(spark, d, os.path.join(out, "ctms"))
+    trials.write_trial_features(spark, d, os.path.join(out, "trials"))
+    candidates.write_harmonised_json(spark, d, os.path.join(out, "harm"))
+    candidates.write_enriched_json(spark, d, os.path.join(out, "enriched"))
+    candidates.write_validation_report(spark, d, os.path.join(out, "report"))
+    clinical.write_clinical_tables(spark, d, os.path.join(out, "clinical"))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         trials.write_trial_features(spark, d, os.path.join(out, "trials"))
-        candidates.write_harmonised_json(spark, d, os.path.join(out, "harm"))
-        candidates.write_enriched_json(spark, d, os.path.join(out, "enriched"))
-        candidates.write_validation_report(spark, d, os.path.join(out, "report"))
-        clinical.write_clinical_tables(spark, d, os.path.join(out, "clinical"))
     assert _count(spark, os.path.join(out, "store")) == variants.variant_store_load(spark, d).count()
     parts = {n for n in os.listdir(os.path.join(out, "store")) if n.startswith("contig=")}
     assert "contig=1" in parts
