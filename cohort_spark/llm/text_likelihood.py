@@ -2,8 +2,8 @@
 
 Word counts cover all training documents. Words are hashed and sent, packed, to buckets that
 count them and return to each document the sum of its words' log counts, so no vocabulary is
-ever gathered in one place; only the most frequent words are. A growing share of the
-training documents trains the model: several tasks train copies, which are averaged.
+ever gathered in one place; only the most frequent words are. Every training document
+trains the model once: several tasks train copies, which are averaged.
 """
 
 from __future__ import annotations
@@ -24,10 +24,7 @@ from cohort_spark.sources.tables import read_table
 SMOOTHING = 0.1
 HEAD_WORDS = 2000
 LEAST_BUCKETS = 64
-#: The share of training documents that trains the model is TRAINED_SHARE plus
-#: TRAINED_LEAST documents; each copy of the model reads about LEARNER_DOCUMENTS.
-TRAINED_SHARE = 1 / 32
-TRAINED_LEAST = 3000
+#: Documents that each copy of the model reads, about, in each round.
 LEARNER_DOCUMENTS = 1500
 ROUNDS = 2
 SCORED_BYTES = 8 << 20
@@ -171,15 +168,13 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_model(texts: DataFrame, words: Vocabulary, documents: int, rate: float = 0.05) -> GatedModel:
-    """Train on a share of ``texts`` (row, text) that grows with their number. In each round
-    every learner starts from the same model and reads its own texts; then all are averaged,
-    in two steps, so the Spark driver adds up only a few."""
+    """Train on all ``texts`` (row, text), each in one of the rounds. In each round every
+    learner starts from the same model and reads its own texts; then all are averaged, in two
+    steps, so the Spark driver adds up only a few."""
     model = GatedModel(words)
-    share = min(1.0, TRAINED_SHARE + TRAINED_LEAST / max(documents, 1))
-    learners = max(1, round(share * documents / ROUNDS / LEARNER_DOCUMENTS))
-    draw = F.pmod(F.xxhash64("row", F.lit(11)), F.lit(1 << 30)) / float(1 << 30)
+    learners = max(1, round(documents / ROUNDS / LEARNER_DOCUMENTS))
     for turn in range(ROUNDS):
-        mine = texts.where((draw >= share * turn / ROUNDS) & (draw < share * (turn + 1) / ROUNDS))
+        mine = texts.where(F.pmod(F.xxhash64("row", F.lit(11)), F.lit(ROUNDS)) == turn)
         # Sorted, so that a repeated task trains the same copy.
         mine = mine.withColumn("learner", F.pmod(F.xxhash64("row", F.lit(5)), F.lit(learners)))
         mine = mine.repartition(learners, "learner").sortWithinPartitions("learner", "row").select("text")

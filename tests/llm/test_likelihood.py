@@ -2,6 +2,7 @@
 
 import math
 import re
+import uuid
 from collections import Counter
 
 import numpy as np
@@ -84,6 +85,23 @@ def test_scores_of_odd_rows(spark):
     assert all(r["n_known"] == 0 and math.isfinite(r["score"]) for r in untaught)
 
 
+def test_every_document_trains_once(spark, monkeypatch, tmp_path):
+    folder = str(tmp_path)
+
+    def noted(batches, model, rate):
+        texts = [t for b in batches for t in b.column(0).to_pylist()]
+        with open(f"{folder}/{uuid.uuid4().hex}", "w") as out:
+            out.write(" ".join(texts))
+        return iter(())
+
+    monkeypatch.setattr(text_likelihood, "_trained", noted)
+    texts = spark.range(8000).select(F.xxhash64("id").alias("row"), F.col("id").cast("string").alias("text"))
+    none = np.zeros(recurrent_model.TAIL_CLASSES, np.int64)
+    words = recurrent_model.vocabulary(np.zeros(0, np.uint64), np.zeros(0, np.int64), 8000, none, none)
+    text_likelihood.train_model(texts, words, 8000)
+    assert sorted(int(t) for f in tmp_path.iterdir() for t in f.read_text().split()) == list(range(8000))
+
+
 def test_model_beats_word_frequencies_on_held_out_documents(spark, sf001):
     scores = text_likelihood.document_likelihoods(spark, sf001).where("held_out")
     base, score = scores.agg(F.sum("base_score") / F.sum("n_tokens"), F.sum("score") / F.sum("n_tokens")).collect()[0]
