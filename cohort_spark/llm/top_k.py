@@ -4,7 +4,7 @@ Query and candidate vectors are cut into blocks; each pair of blocks is one unit
 Both blocks get a cover tree: every node has a centre and a radius that covers its points.
 The trees are walked together. A pair of nodes is skipped when even the best inner product
 that the two radii allow is below the worst k-th score of the query group, so no result is
-lost. Scores are integers.
+lost. Scores are 64-bit integers; a product beyond them counts as the largest or smallest.
 """
 
 from __future__ import annotations
@@ -55,21 +55,31 @@ def cover_tree(x: np.ndarray, points: np.ndarray | None = None) -> Node:
     return root
 
 
+def _products(q: np.ndarray, c: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """Inner products of integer vectors, held at the ends of the 64-bit range. ``near`` has
+    them as floats, which tell whether the integers ran over."""
+    most = np.iinfo(np.int64).max
+    found = q @ c.T
+    over = (np.abs(near) > 2.0 ** 62) & ((np.abs(near) >= 1.5 * 2.0 ** 63) | ((found < 0) != (near < 0)))
+    return np.maximum(np.where(over, np.where(near < 0, -most, most), found), -most)
+
+
 def dual_search(queries: np.ndarray, candidates: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """(places, scores) of the k best candidates of each query, place -1 where there are
     fewer. Candidates are ordered by id, so that of equal scores the smaller ids win; a
     candidate with the query's own id is left out."""
     lowest = np.iinfo(np.int64).min
     place, score = np.full((len(queries), k), -1, np.int64), np.full((len(queries), k), lowest, np.int64)
-    exact = float(np.abs(queries).max(initial=0)) * float(np.abs(candidates).max(initial=0)) * queries.shape[1] < 2 ** 52
     q, c = queries.astype(np.float64), candidates.astype(np.float64)
+    exact = np.abs(q).max(initial=0) * np.abs(c).max(initial=0) * q.shape[1] < 2 ** 52
 
     def offer(some: np.ndarray, points: np.ndarray) -> None:
-        found = (q[some] @ c[points].T).astype(np.int64) if exact else queries[some] @ candidates[points].T
+        found = q[some] @ c[points].T
+        found = found.astype(np.int64) if exact else _products(queries[some], candidates[points], found)
         found[query_ids[some][:, None] == ids[points]] = lowest
         all_scores = np.concatenate((score[some], found), axis=1)
         all_places = np.concatenate((place[some], np.broadcast_to(points, found.shape)), axis=1)
-        best = np.lexsort((all_places, -all_scores.astype(np.float64) if exact else -all_scores), axis=1)[:, :k]
+        best = np.lexsort((all_places, -all_scores.astype(np.float64) if exact else ~all_scores), axis=1)[:, :k]
         score[some] = np.take_along_axis(all_scores, best, axis=1)
         place[some] = np.where(score[some] > lowest, np.take_along_axis(all_places, best, axis=1), -1)
 
@@ -84,7 +94,9 @@ def dual_search(queries: np.ndarray, candidates: np.ndarray, query_ids: np.ndarr
             centres = np.stack([n.centre for n in nodes])
             radius = np.array([n.radius for n in nodes])
             # The largest product of a point in the group's ball and one in the node's ball.
-            bound = centres @ group.centre + size * radius + np.sqrt((centres ** 2).sum(axis=1)) * group.radius + radius * group.radius
+            length = np.sqrt((centres ** 2).sum(axis=1))
+            bound = centres @ group.centre + size * radius + length * group.radius + radius * group.radius
+            bound += 1e-12 * (size + group.radius) * (length + radius)  # rounding of large values that cancel out
             keep = bound * (1 + 1e-12 * np.sign(bound)) + 1e-6 >= score[group.points, -1].min()
             inner = [n for n, good in zip(nodes, keep) if good and n.children]
             leaf = [i for i, n in enumerate(nodes) if keep[i] and not n.children]

@@ -28,6 +28,18 @@ def test_dual_tree_search_equals_brute_force(seed):
         assert places.tolist() == want and scores.tolist() == all_scores[want].tolist()
 
 
+@pytest.mark.parametrize("places", [[7], [7, 18, 31]])
+def test_very_large_components_lose_no_match(places):
+    x = np.floor(clustered(6) * 20).astype(np.int64)
+    x[places] = 10 ** 14  # among the candidates only, then among the queries too
+    ids, most = np.arange(len(x)), 2 ** 63 - 1
+    place, score = top_k.dual_search(x[::9], x, ids[::9], ids, 5)
+    for q, found, scores in zip(range(0, len(x), 9), place, score):
+        all_scores = [max(-most, min(most, sum(a * b for a, b in zip(v, x[q].tolist())))) for v in x.tolist()]
+        want = sorted((i for i in range(len(x)) if i != q), key=lambda i: (-all_scores[i], i))[:5]
+        assert found.tolist() == want and scores.tolist() == [all_scores[i] for i in want]
+
+
 def test_top_k_over_blocks_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(top_k, "BLOCK", 100)
     x = np.floor(clustered(4, 350) * 20).astype(np.int64)
