@@ -251,8 +251,9 @@ def document_sections(spark: SparkSession, data_dir: str, max_chars: int = 1000)
     """(doc_id, position, section, text): the named sections of every document.
 
     A header is a line with a section's name alone, or the name and a colon before text. A
-    section ends at the next header. Texts are cut to ``max_chars`` at a word's end. What
-    comes before the first header, or a document without any, has a null section."""
+    section ends at the next header. Texts are cut to ``max_chars`` at a word's end, or
+    right there if they have no white space so far. What comes before the first header, or a
+    document without any, has a null section."""
     d = read_table(spark, data_dir, "documents").where(F.col("text").isNotNull())
     header = rf"(?im)^[ \t]*({SECTION_HEADERS})[ \t]*(?::|\r?$)"
     # Two control signs mark where a header begins and ends.
@@ -261,7 +262,7 @@ def document_sections(spark: SparkSession, data_dir: str, max_chars: int = 1000)
     named = F.col("position") > 0
     body = F.when(named, F.regexp_replace("part", "(?s)^[^\x02]*\x02", "")).otherwise(F.col("part"))
     body = F.regexp_replace(body, r"^\s+|\s+$", "")
-    short = F.when(F.length(body) > max_chars, F.regexp_extract(body, rf"(?s)^(.{{1,{max_chars}}})(?=\s)", 1)).otherwise(body)
+    short = F.when(F.length(body) > max_chars, F.regexp_extract(body, rf"(?s)^(?:.{{1,{max_chars}}}(?=\s)|.{{{max_chars}}})", 0)).otherwise(body)
     return parts.select("doc_id", "position", F.when(named, F.lower(F.substring_index("part", "\x02", 1))).alias("section"),
                         short.alias("text")).where("section is not null or text != ''")
 

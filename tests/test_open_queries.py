@@ -101,6 +101,14 @@ def test_sections_end_at_the_next_header(spark, tmp_path):
     assert len(got) == 4 and got[3][2] is None and 990 < len(got[3][3]) <= 1000
 
 
+def test_long_sections_without_white_space_are_cut_not_lost(spark, tmp_path):
+    # Made-up documents for the test.
+    docs = [(1, "文" * 1500), (2, "Results: " + "字" * 1001), (3, "x" * 1001 + " y"), (4, "word " + "z" * 1500)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: r["text"] for r in X.document_sections(spark, str(tmp_path)).where("text != ''").collect()}
+    assert got == {1: "文" * 1000, 2: "字" * 1000, 3: "x" * 1000, 4: "word"}
+
+
 def test_intake_slots(spark, tmp_path):
     # Made-up questionnaire conversations for the test.
     turns = [(1, 0, "user", "Hello, my name is Ana Lopez and I was born 03/09/1971."), (1, 1, "assistant", "I am Bot"), (1, 2, "user", "I live at 12 Cambridge Street, Leeds"),
