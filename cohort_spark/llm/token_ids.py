@@ -2,12 +2,14 @@
 
 A byte-level BPE tokenizer first splits text at fixed places, so most words are encoded on
 their own. Texts are cut at those places that are certain, each distinct piece is encoded
-once by the ``tokenizers`` library, and every worker keeps the pieces it has seen.
+once by the ``tokenizers`` library, and every worker keeps the pieces it has seen. Tokens
+added to the tokenizer, such as an end-of-text mark, are found before any other cut.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import zlib
 
 import numpy as np
@@ -62,7 +64,8 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = added, re.compile(b"|".join(map(re.escape, added)))
         self._forget()
 
     def _forget(self) -> None:
@@ -104,9 +107,22 @@ class PieceEncoder:
             lost[won] = False
             keys, number = keys[lost], number[lost]
 
+    def _starts(self, data: np.ndarray, offsets: np.ndarray, raw: bytes) -> np.ndarray:
+        """Where pieces begin; an added token is a piece of its own."""
+        starts = piece_starts(data, offsets)
+        added, pattern = self.added
+        if not any(token in raw for token in added):
+            return starts
+        edges = offsets.tolist()
+        spans = np.array([m.span() for a, b in zip(edges, edges[1:]) for m in pattern.finditer(raw, a, b)], np.int64).reshape(-1, 2)
+        first, end = spans.T
+        starts = np.union1d(np.setdiff1d(starts, ranges(first, end - first)), spans)
+        return starts[starts < len(data)]
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after another, each with the end id; ids per text)."""
-        starts = piece_starts(data, offsets)
+        raw = data.tobytes()
+        starts = self._starts(data, offsets, raw)
         ends = np.append(starts[1:], len(data))[:len(starts)]
         keys = span_hashes(data, starts, ends, fold=False) | np.uint64(1)
         piece, _ = self._find(keys)
@@ -117,7 +133,6 @@ class PieceEncoder:
                 new = np.arange(len(keys))
             _, example = np.unique(keys[new], return_index=True)
             example = new[example]
-            raw = data.tobytes()
             self._learn(keys[example], [raw[starts[i]:ends[i]].decode("utf-8", "replace") for i in example])
             piece[new], _ = self._find(keys[new])
         count = self.count[piece]

@@ -15,19 +15,19 @@ from cohort_spark.llm import packing, token_ids, wavelet
 ODD_TEXTS = [
     None, "", " ", "\n\n", "a", "It's they'll  we'D  x \ny", "é è\n\n  tab\t\tend ", "<|endoftext|> end", "1,234.5 a1b2 c3!", "«ça»  va ?\n",
     "x" * 3000, "naïve café à \n la\u0085 carte 　日本語 テスト", "a\nb\n c\n\nd \n e", "'s 's!'s ''t", "\x1c a\x1c b\x00c \x7f d", "word " * 2500, "  a\n", "à à\n   ",
+    "one <|endoftext|>\ntwo<|endoftext|><|endoftext|>'s  <|endoftext|>  ", "cut <|endof", "text|> here", "<|endoftext|>",
 ]
 
 
 @pytest.fixture(scope="module")
 def plain():
     t = Tokenizer.from_file(token_ids.default_tokenizer())
-    t.encode_special_tokens = True
     return lambda text: [*t.encode(text or "", add_special_tokens=False).ids, 0]
 
 
 def random_texts(n):
     rng = random.Random(3)
-    parts = [" ", "  ", "\n", "\t", "the", "The", "'s", "'", "é", "à", " ", " ", "12", "!", ",", "«", "ß", "\r\n", "x", "\x85", "Ã"]
+    parts = [" ", "  ", "\n", "\t", "the", "The", "'s", "'", "é", "à", " ", " ", "12", "!", ",", "«", "ß", "\r\n", "x", "\x85", "Ã", "<|endoftext|>"]
     return ["".join(rng.choice(parts) for _ in range(rng.randrange(40))) for _ in range(n)]
 
 
