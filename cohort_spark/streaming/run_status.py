@@ -1,28 +1,19 @@
 """Run and import status notifications: terminal-outcome monitoring, the per-sample
-tracking table (upserts) and its change feed.
+tracking table and its change feed.
 
-The landed status stream is in arrival order, so ``received_at`` only grows; exact
-re-deliveries are identical rows and are dropped by streaming de-duplication on
-(event_id, received_at) under a watermark on ``received_at`` - state stays bounded and
-events late by ``event_time`` are kept however late.
-
-The tracking table and the change feed are bucketed, versioned state written by
-``foreachBatch`` (see ``streaming.buckets``); each batch rewrites only the buckets of
-the samples it touches.
+The tracking table is Spark's keyed streaming state: one row per sample, its latest event.
+Every micro-batch appends the rows that it changed, and readers take the latest row of each
+sample, so a repeated batch or a late event changes nothing. The change feed appends every
+event; readers put them in order, so a late event gets its place by its own time.
 """
 
 from __future__ import annotations
 
-import posixpath
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_spark import fs
-
 from cohort_spark.operators.cumulative import binned_lag
 from cohort_spark.sources.tables import SCHEMAS
-from cohort_spark.streaming.buckets import base_manifest, bucket_of, read_buckets, read_current, touched_buckets, write_touched
 
 TERMINAL = ["COMPLETED", "FAILED", "CANCELLED"]
 EVENT_COLUMNS = ["event_id", "sample_id", "job_kind", "job_id", "status", "event_time", "received_at"]
@@ -47,67 +38,35 @@ def run_terminal_events(spark: SparkSession, landing_dir: str, sink_dir: str, ch
     q.awaitTermination()
 
 
-def stage_of(job_kind, status):
+def stage_of(job_kind: Column, status: Column) -> Column:
     return F.concat(job_kind, F.lit(":"), status)
 
 
 def latest_stage(events: DataFrame) -> DataFrame:
     """Current row per sample: the event with the greatest (event_time, event_id)."""
-    best = events.groupBy("sample_id").agg(
-        F.max_by(F.struct("job_kind", "status", "job_id", "event_time", "event_id"),
-                 F.struct("event_time", "event_id")).alias("_b")
-    )
-    return best.select(
-        "sample_id", stage_of(F.col("_b.job_kind"), F.col("_b.status")).alias("processing_stage"),
-        F.col("_b.job_id").alias("job_id"), F.col("_b.event_time").alias("event_time"),
-        F.col("_b.event_id").alias("last_event_id"),
-    )
-
-
-TRACKING_BUCKETS = 16
-
-
-def _merge_tracking(spark: SparkSession, table_dir: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        fresh = latest_stage(batch).persist()
-        touched = touched_buckets(fresh, "sample_id", TRACKING_BUCKETS)
-        base = base_manifest(spark, table_dir, version)
-        current = read_buckets(spark, base, touched)
-        if current is not None:
-            both = current.select("sample_id", "processing_stage", "job_id", "event_time", "last_event_id").unionByName(fresh)
-            merged = both.groupBy("sample_id").agg(
-                F.max_by(F.struct("processing_stage", "job_id", "event_time", "last_event_id"),
-                         F.struct("event_time", "last_event_id")).alias("_b")
-            ).select("sample_id", "_b.*")
-        else:
-            merged = fresh
-        write_touched(merged, table_dir, version, touched, base, "sample_id", TRACKING_BUCKETS)
-        fresh.unpersist()
-
-    return run
+    row = F.struct(stage_of(F.col("job_kind"), F.col("status")).alias("processing_stage"), "job_id", "event_time", F.col("event_id").alias("last_event_id"))
+    return events.groupBy("sample_id").agg(F.max_by(row, F.struct("event_time", "event_id")).alias("row")).select("sample_id", "row.*")
 
 
 def run_sample_stage_upsert(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                             max_files_per_trigger: int | None = None) -> None:
-    """Merge each micro-batch into the tracking table keyed by sample_id."""
-    ev = _events(spark, landing_dir, max_files_per_trigger).select(*EVENT_COLUMNS)
-    q = (ev.writeStream.foreachBatch(_merge_tracking(spark, table_dir))
+    """Merge each micro-batch into the latest row per sample and append the rows that changed."""
+    latest = latest_stage(_events(spark, landing_dir, max_files_per_trigger).select(*EVENT_COLUMNS))
+    q = (latest.writeStream.outputMode("update").foreachBatch(lambda batch, _: batch.write.mode("append").parquet(table_dir))
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def read_tracking(spark: SparkSession, table_dir: str, stage: str | None = None) -> DataFrame:
     """The tracking table; with ``stage`` only samples at that stage."""
-    t = read_current(spark, table_dir)
-    if t is None:
-        raise FileNotFoundError(f"no tracking table under {table_dir}")
-    t = t.select("sample_id", "processing_stage", "job_id", "event_time", "last_event_id")
-    return t.where(F.col("processing_stage") == stage) if stage else t
+    rows = spark.read.parquet(table_dir)
+    columns = ["processing_stage", "job_id", "event_time", "last_event_id"]
+    latest = rows.groupBy("sample_id").agg(F.max_by(F.struct(*columns), F.struct("event_time", "last_event_id")).alias("row")).select("sample_id", "row.*")
+    return latest.where(F.col("processing_stage") == stage) if stage else latest
 
 
 def stage_changes(events: DataFrame) -> DataFrame:
-    """Batch twin of the change feed: distinct events with the previous stage per sample.
+    """Distinct events with the previous stage of their sample.
 
     The previous event is found per (sample, day) plus a per-day hand-over, so a busy
     sample's history is never sorted in one task."""
@@ -117,49 +76,15 @@ def stage_changes(events: DataFrame) -> DataFrame:
     return d.select("sample_id", "event_id", "event_time", "old_stage", "new_stage")
 
 
-CHANGE_BUCKETS = 16
-
-
-def _merge_changes(spark: SparkSession, root: str):
-    events_root = posixpath.join(root, "events")
-    changes_root = posixpath.join(root, "changes")
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        new = batch.dropDuplicates(["event_id"]).withColumn("bucket", bucket_of("sample_id", CHANGE_BUCKETS)).persist()
-        touched = [r[0] for r in new.select("bucket").distinct().collect()]
-        has_store = any(n.startswith("batch_id=") for n in fs.list_names(spark, events_root))
-        if has_store:
-            seen = spark.read.parquet(events_root).where(
-                (F.col("batch_id") != batch_id) & F.col("bucket").isin(touched)).select("event_id")
-            new = new.join(seen, "event_id", "left_anti")
-        # Append-only event store: one folder per batch and bucket, rewritten on replay only.
-        new.write.mode("overwrite").partitionBy("bucket").parquet(posixpath.join(events_root, f"batch_id={batch_id}"))
-        batch_rows = spark.read.parquet(posixpath.join(events_root, f"batch_id={batch_id}"))
-        touched_samples = batch_rows.select("sample_id").distinct()
-        stored = spark.read.parquet(events_root).where(F.col("bucket").isin(touched)).drop("batch_id", "bucket")
-        recomputed = stage_changes(stored.join(touched_samples, "sample_id", "left_semi"))
-        base = base_manifest(spark, changes_root, version)
-        current = read_buckets(spark, base, touched)
-        if current is not None:
-            recomputed = current.join(touched_samples, "sample_id", "left_anti").unionByName(recomputed)
-        write_touched(recomputed, changes_root, version, touched, base, "sample_id", CHANGE_BUCKETS)
-
-    return run
-
-
-def run_sample_stage_changes(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
+def run_sample_stage_changes(spark: SparkSession, landing_dir: str, feed_dir: str, checkpoint_dir: str,
                              max_files_per_trigger: int | None = None) -> None:
-    """Keep the change feed current: rows of samples touched by a batch are recomputed
-    from the de-duplicated event store, so a late event fixes its successor's old stage."""
-    ev = _events(spark, landing_dir, max_files_per_trigger).select(*EVENT_COLUMNS)
-    q = (ev.writeStream.foreachBatch(_merge_changes(spark, root))
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    """Append each micro-batch's events to the change feed, each file exactly once."""
+    q = (_events(spark, landing_dir, max_files_per_trigger).select(*EVENT_COLUMNS).writeStream.format("parquet").option("path", feed_dir)
+         .option("checkpointLocation", checkpoint_dir).outputMode("append").trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def read_changes(spark: SparkSession, root: str) -> DataFrame:
-    t = read_current(spark, posixpath.join(root, "changes"))
-    if t is None:
-        raise FileNotFoundError(f"no change feed under {root}")
-    return t
+def read_changes(spark: SparkSession, feed_dir: str, sample: str | None = None) -> DataFrame:
+    """Every stage change so far; with ``sample`` only those of one sample."""
+    events = spark.read.parquet(feed_dir)
+    return stage_changes(events.where(F.col("sample_id") == sample) if sample else events)

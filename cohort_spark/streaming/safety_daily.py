@@ -1,98 +1,45 @@
 """Streaming daily counts of received and serious safety reports over all products.
 
-State is a bucketed, versioned per-report table (``streaming.buckets``) holding each
-report's latest version, day and seriousness; a batch rewrites only the buckets of the
-reports it carries. Every micro-batch keeps, per report, its highest version, compares it with
-the stored state, and turns replaced versions into -1 for the old (day, serious) and +1
-for the new one; day rows are then upserted. A replayed batch rebuilds the same version
-folders from the same base, so nothing is counted twice; late reports count however late.
+The latest version of every report is Spark's keyed streaming state. A micro-batch appends the
+reports that it changed, and readers count the latest version of each: a follow-up moves its
+report from the old day to the new one, however late, and a repeated batch counts nothing twice.
 """
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_spark.functions.columns import parse_ymd_compact
 from cohort_spark.sources.tables import SCHEMAS
-from cohort_spark.streaming.buckets import base_manifest, read_buckets, touched_buckets, write_touched
-from cohort_spark.streaming.versioned import latest_before, read_latest, write_version
-
-
-def _report_state(batch: DataFrame) -> DataFrame:
-    best = batch.groupBy("safetyreportid").agg(
-        F.max_by(F.struct("safetyreportversion", "receivedate", "serious"), "safetyreportversion").alias("_b")
-    )
-    return best.select(
-        "safetyreportid", F.col("_b.safetyreportversion").alias("version"),
-        parse_ymd_compact(F.col("_b.receivedate")).alias("day"),
-        F.coalesce(F.col("_b.serious") == "1", F.lit(False)).alias("serious"),
-    )
-
-
-STATE_BUCKETS = 16
-
-
-def _merge(spark: SparkSession, root: str):
-    state_root = posixpath.join(root, "reports")
-    daily_root = posixpath.join(root, "daily")
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        fresh = _report_state(batch).persist()
-        touched = touched_buckets(fresh, "safetyreportid", STATE_BUCKETS)
-        base = base_manifest(spark, state_root, version)
-        state = read_buckets(spark, base, touched)
-        if state is not None:
-            old = state.join(fresh.select("safetyreportid"), "safetyreportid", "left_semi")
-            cand = old.withColumn("_old", F.lit(True)).unionByName(fresh.withColumn("_old", F.lit(False)))
-            win = cand.groupBy("safetyreportid").agg(
-                F.max_by(F.struct("version", "day", "serious", "_old"), F.struct("version", "_old")).alias("_b")
-            ).select("safetyreportid", "_b.*")
-            changed = win.where(~F.col("_old")).drop("_old")
-            replaced = old.join(changed.select("safetyreportid"), "safetyreportid", "left_semi")
-            new_state = state.join(changed.select("safetyreportid"), "safetyreportid", "left_anti").unionByName(changed)
-        else:
-            changed, replaced, new_state = fresh, None, fresh
-        deltas = changed.where(F.col("day").isNotNull()).select("day", F.lit(1).alias("t"), F.col("serious").cast("int").alias("s"))
-        if replaced is not None:
-            deltas = deltas.unionByName(
-                replaced.where(F.col("day").isNotNull()).select("day", F.lit(-1).alias("t"), (-F.col("serious").cast("int")).alias("s"))
-            )
-        # The day table has one row per calendar day, so it is rewritten whole.
-        daily = latest_before(spark, daily_root, version)
-        if daily is not None:
-            deltas = deltas.unionByName(daily.select("day", F.col("total").cast("int").alias("t"), F.col("serious").cast("int").alias("s")))
-        new_daily = deltas.groupBy("day").agg(F.sum("t").cast("long").alias("total"), F.sum("s").cast("long").alias("serious"))
-        new_daily = new_daily.where(F.col("total") != 0)
-        write_touched(new_state, state_root, version, touched, base, "safetyreportid", STATE_BUCKETS)
-        write_version(new_daily, daily_root, version)
-        fresh.unpersist()
 
-    return run
+def latest_reports(reports: DataFrame) -> DataFrame:
+    """(safetyreportid, version, day, serious) of every report's highest version."""
+    row = F.struct(F.col("safetyreportversion").alias("version"), parse_ymd_compact(F.col("receivedate")).alias("day"),
+                   F.coalesce(F.col("serious") == "1", F.lit(False)).alias("serious"))
+    return reports.groupBy("safetyreportid").agg(F.max_by(row, "safetyreportversion").alias("row")).select("safetyreportid", "row.*")
 
 
-def run_ae_daily_stream(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
+def run_ae_daily_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                         max_files_per_trigger: int | None = None) -> None:
+    """Keep each report's latest version and append the reports that a micro-batch changed."""
     r = spark.readStream.schema(SCHEMAS["safety_reports"])
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    ev = r.parquet(landing_dir).select("safetyreportid", "safetyreportversion", "receivedate", "serious")
-    q = (ev.writeStream.foreachBatch(_merge(spark, root)).option("checkpointLocation", checkpoint_dir)
-         .trigger(availableNow=True).start())
+    latest = latest_reports(r.parquet(landing_dir).select("safetyreportid", "safetyreportversion", "receivedate", "serious"))
+    q = (latest.writeStream.outputMode("update").foreachBatch(lambda batch, _: batch.write.mode("append").parquet(table_dir))
+         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def read_daily(spark: SparkSession, root: str) -> DataFrame:
-    t = read_latest(spark, posixpath.join(root, "daily"))
-    if t is None:
-        raise FileNotFoundError(f"no daily table under {root}")
-    return t.select("day", "total", "serious")
+def daily_counts(latest: DataFrame) -> DataFrame:
+    """Reports and serious reports per day; reports without a readable date count nowhere."""
+    return latest.where("day is not null").groupBy("day").agg(F.count(F.lit(1)).alias("total"), F.count_if("serious").alias("serious"))
 
 
-def daily_batch_twin(reports: DataFrame) -> DataFrame:
-    """Batch form: the same counts from the latest version of every report."""
-    s = _report_state(reports).where(F.col("day").isNotNull())
-    return s.groupBy("day").agg(F.count(F.lit(1)).alias("total"), F.count_if("serious").alias("serious"))
+def read_daily(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The day table as of the last finished micro-batch."""
+    rows = spark.read.parquet(table_dir)
+    latest = rows.groupBy("safetyreportid").agg(F.max_by(F.struct("day", "serious"), "version").alias("row")).select("row.*")
+    return daily_counts(latest)
