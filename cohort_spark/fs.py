@@ -1,5 +1,5 @@
-"""Small file-system helpers over Hadoop's FileSystem API, so state folders and
-manifests work the same on local disks, HDFS or object stores."""
+"""Small file-system helpers over Hadoop's FileSystem API, so that folders work the same on
+local disks, HDFS or object stores."""
 
 from __future__ import annotations
 
@@ -23,34 +23,3 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
-def is_dir(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically (write a sibling, then rename over)."""
-    fs, p = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
-    finally:
-        stream.close()
-    return bytes(data).decode("utf-8")

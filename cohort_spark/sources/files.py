@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohort_spark.sources.articles import ARTICLE, article_columns
 from cohort_spark.sources.tables import SCHEMAS
 
 S = T.StringType()
@@ -83,30 +84,8 @@ def read_expression_tsv(spark: SparkSession, path: str) -> DataFrame:
 def read_pubmed_xml(spark: SparkSession, path: str) -> DataFrame:
     """Article XML (one PubmedArticle element per article) as id, title, abstract (parts
     joined), authors, journal, year, doi, pmc and reference ids; empty articles dropped."""
-    x = spark.read.format("xml").option("rowTag", "PubmedArticle").option("valueTag", "_text").load(path)
-    x = x.withColumn("_js", F.to_json(F.struct("*")))
-
-    def jpath(p):
-        return F.get_json_object("_js", p)
-
-    ids = F.from_json(jpath("$.PubmedData.ArticleIdList.ArticleId"), "array<struct<_IdType:string,_text:string>>")
-    refs = F.from_json(jpath("$.PubmedData.ReferenceList.Reference"), "array<string>")
-    abstract = F.from_json(jpath("$.MedlineCitation.Article.Abstract.AbstractText"), "array<string>")
-    authors = F.from_json(jpath("$.MedlineCitation.Article.AuthorList.Author"), "array<struct<LastName:string,ForeName:string>>")
-    out = x.select(
-        jpath("$.MedlineCitation.PMID._text").alias("pmid_a"), jpath("$.MedlineCitation.PMID").alias("pmid_b"),
-        jpath("$.MedlineCitation.Article.ArticleTitle").alias("title"),
-        F.coalesce(F.array_join(abstract, " "), jpath("$.MedlineCitation.Article.Abstract.AbstractText")).alias("abstract"),
-        F.transform(authors, lambda a: F.concat_ws(" ", a["ForeName"], a["LastName"])).alias("authors"),
-        jpath("$.MedlineCitation.Article.Journal.Title").alias("journal"),
-        jpath("$.MedlineCitation.Article.Journal.JournalIssue.PubDate.Year").alias("year"),
-        F.try_element_at(F.filter(ids, lambda i: i["_IdType"] == "doi"), F.lit(1))["_text"].alias("doi"),
-        F.try_element_at(F.filter(ids, lambda i: i["_IdType"] == "pmc"), F.lit(1))["_text"].alias("pmc"),
-        F.coalesce(F.transform(refs, lambda r: F.get_json_object(r, "$.ArticleIdList.ArticleId._text")),
-                   F.array().cast("array<string>")).alias("references"),
-    )
-    out = out.select(F.coalesce("pmid_a", "pmid_b").alias("pmid"), "*").drop("pmid_a", "pmid_b")
-    return out.where(F.col("title").isNotNull() | F.col("abstract").isNotNull())
+    rows = spark.read.format("xml").schema(ARTICLE).option("rowTag", "PubmedArticle").load(path)
+    return rows.select(*article_columns()).where("title is not null or abstract is not null")
 
 
 MANIFEST_SCHEMA = "id string, filename string, md5 string, size long, state string"
