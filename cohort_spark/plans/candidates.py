@@ -46,7 +46,8 @@ COMPOUND_TYPE_RULES = [
     (["sirna"], "RNA Therapy"),
 ]
 # Compound-code patterns tried in order on the compound name.
-CODE_PATTERNS = [r"[A-Z]{2}-[0-9]+", r"[A-Z]{3}[0-9]+"]
+# A code doesn't begin within another word or number.
+CODE_PATTERNS = [r"(?:^|[^A-Z0-9])([A-Z]{2}-[0-9]+)", r"(?:^|[^A-Z0-9])([A-Z]{3}[0-9]+)"]
 CODE_IN_PARENS = r"\(([A-Z0-9-]+)\)"
 # Upper-case designation markers -> designation label, in output order.
 DESIGNATIONS = [("FAST TRACK", "Fast Track"), ("BREAKTHROUGH", "Breakthrough Designation"), ("ORPHAN", "Orphan Drug")]
@@ -90,7 +91,7 @@ def compound_type_from_text(text: Column) -> Column:
 
 
 def compound_code(code: Column, name: Column) -> Column:
-    found = [F.nullif(F.regexp_extract(name, p, 0), F.lit("")) for p in CODE_PATTERNS]
+    found = [F.nullif(F.regexp_extract(name, p, 1), F.lit("")) for p in CODE_PATTERNS]
     found.append(F.nullif(F.regexp_extract(name, CODE_IN_PARENS, 1), F.lit("")))
     return F.coalesce(F.when(F.trim(code) != "", F.trim(code)), *found)
 
@@ -525,8 +526,8 @@ src AS (SELECT *, CASE WHEN layout = 'flat_list' THEN phase ELSE list_key END AS
 m AS (
   SELECT company_code, file_order, name AS compound_name,
     coalesce(CASE WHEN trim(code) <> '' THEN trim(code) END,
-             nullif(regexp_extract(name, '[A-Z]{{2}}-[0-9]+', 0), ''),
-             nullif(regexp_extract(name, '[A-Z]{{3}}[0-9]+', 0), ''),
+             nullif(regexp_extract(name, '(?:^|[^A-Z0-9])([A-Z]{{2}}-[0-9]+)', 1), ''),
+             nullif(regexp_extract(name, '(?:^|[^A-Z0-9])([A-Z]{{3}}[0-9]+)', 1), ''),
              nullif(regexp_extract(name, '\\(([A-Z0-9-]+)\\)', 1), '')) AS compound_code,
     coalesce(indication, '') AS indication,
     coalesce({_AREA_CASE}, therapy_area) AS therapeutic_area,

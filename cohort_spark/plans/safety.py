@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohort_spark.functions.columns import parse_ymd_compact
 from cohort_spark.sources import read_table
+from cohort_spark.sources.snapshots import write_snapshot
 
 # Example product used when a caller names none.
 DEFAULT_PRODUCT = "BREFIKAPRIL"
@@ -87,9 +88,9 @@ def safety_report_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_report_table(spark: SparkSession, data_dir: str, out_dir: str, quarantine_dir: str) -> None:
-    """Write the latest-version report table (replacing older versions) and quarantine."""
-    safety_report_load(spark, data_dir).write.parquet(out_dir)
-    safety_report_quarantine(spark, data_dir).write.parquet(quarantine_dir)
+    """Write the report table and its quarantine as new snapshots, which replace older ones."""
+    write_snapshot(safety_report_load(spark, data_dir), out_dir)
+    write_snapshot(safety_report_quarantine(spark, data_dir), quarantine_dir)
 
 
 def _window_bounds(end_date: str, months: int):

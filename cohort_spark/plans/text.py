@@ -141,7 +141,7 @@ def pages_for_domain(spark: SparkSession, data_dir: str, domain: str = DEFAULT_D
     return p.orderBy("page_id").limit(n)
 
 
-HREF = r"""(?i)href\s*=\s*("[^"]*"|'[^']*')"""
+HREF = r"""(?i)(?<![\w-])href\s*=\s*("[^"]*"|'[^']*')"""
 
 
 def page_pdf_links(spark: SparkSession, data_dir: str) -> DataFrame:

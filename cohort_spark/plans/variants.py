@@ -24,6 +24,7 @@ from cohort_spark.functions.columns import (
 )
 from cohort_spark.operators.intervals import k_nearest, overlap_join
 from cohort_spark.sources import read_table
+from cohort_spark.sources.snapshots import write_snapshot
 
 # Example gene panel used when a caller gives none.
 DEFAULT_GENE_PANEL = ("MGE8", "RWHW1", "BFR4", "ZWLZ4", "PXMV7")
@@ -418,13 +419,13 @@ def variant_store_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_variant_store(spark: SparkSession, data_dir: str, store_dir: str, quarantine_dir: str) -> None:
-    """Write the store partitioned by contig and the quarantine table into new folders."""
+    """Write the store, partitioned by contig, and the quarantine table as new snapshots: a rerun
+    replaces what readers see and never adds to it."""
     # Spread each contig over several writers by position so one large chromosome
     # is not written by a single task.
     store = variant_store_load(spark, data_dir)
-    (store.repartition("contig", F.floor(F.col("start") / 10_000_000))
-     .write.partitionBy("contig").parquet(store_dir))
-    variant_store_quarantine(spark, data_dir).write.parquet(quarantine_dir)
+    write_snapshot(store.repartition("contig", F.floor(F.col("start") / 10_000_000)), store_dir, ["contig"])
+    write_snapshot(variant_store_quarantine(spark, data_dir), quarantine_dir)
 
 
 # ---------------------------------------------------------------------------

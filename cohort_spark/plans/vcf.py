@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohort_spark.sources import read_table
+from cohort_spark.sources.snapshots import read_snapshot, write_snapshot
 
 # Names of the 23 '|'-separated fields of one CSQ entry, in header order.
 CSQ_FIELDS = [
@@ -246,22 +247,11 @@ def vcf_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_file_summary(spark: SparkSession, data_dir: str, results_dir: str) -> DataFrame:
     """Upsert one summary per (sample_id, file_name) into a versioned results table.
 
-    Each run writes a new snapshot ``version=N+1`` holding the previous snapshot's rows
-    for other files plus the fresh summaries; readers take the highest version. A failed
-    run leaves the previous snapshot intact, and a rerun gives the same content.
+    Each run writes a new snapshot holding the previous one's rows for other files plus the
+    fresh summaries. A rerun gives the same content.
     """
-    import posixpath
-
-    from cohort_spark import fs
-
     fresh = vcf_file_summary(spark, data_dir)
-    started = sorted(int(n.rsplit("=", 1)[1]) for n in fs.list_names(spark, results_dir) if n.startswith("version="))
-    versions = [n for n in started if fs.exists(spark, posixpath.join(results_dir, f"version={n}", "_SUCCESS"))]
-    merged = fresh
-    if versions:
-        current = spark.read.parquet(posixpath.join(results_dir, f"version={versions[-1]}"))
-        kept = current.join(fresh.select("sample_id", "file_name"), ["sample_id", "file_name"], "left_anti")
-        merged = kept.unionByName(fresh)
-    target = posixpath.join(results_dir, f"version={(started[-1] + 1) if started else 1}")
-    merged.write.parquet(target)
-    return spark.read.parquet(target)
+    current = read_snapshot(spark, results_dir)
+    if current is not None:
+        fresh = current.join(fresh.select("sample_id", "file_name"), ["sample_id", "file_name"], "left_anti").unionByName(fresh)
+    return write_snapshot(fresh, results_dir)

@@ -9,7 +9,10 @@ import random
 import re
 
 
+from pyspark.sql import functions as F
+
 from cohort_spark.plans import case_files, filings, literature, products, proteins
+from cohort_spark.plans.candidates import compound_code
 
 
 def article(pmid, title="A title", abstract=("Part one.", "Part two."), version=1, references=()):
@@ -136,3 +139,12 @@ def test_cases_name_what_they_lack(spark):
         ("AA-B1-0001", "2", "1", "13", "None", "0", "[]"), ("AA-B1-0002", "1", "0", "5", "report", "1", "['AA-B1-0001']"), ("AA-B1-0003", "0", "1", "2", "slide", "0", "[]")}
     copies = case_files.duplicate_files(case_files.manifest_files(*files)).select("id", "first_id").collect()
     assert {tuple(r) for r in copies} == {("3", "1"), ("4", "1")}
+
+
+def test_candidate_codes_begin_on_their_own(spark):
+    # Made-up names: a code inside a longer one is not taken from the middle.
+    cases = [(None, "Pelromab (LCC-26I)", "LCC-26I"), (None, "AB-12 tablets", "AB-12"), ("", "oral XABC123 (Z-9)", "Z-9"), (None, "new ABC123", "ABC123"),
+             (" K-1 ", "AB-12", "K-1"), (None, "9AB-12", None), (None, None, None)]
+    frame = spark.createDataFrame(cases, "code string, name string, expected string")
+    for row in frame.select("expected", compound_code(F.col("code"), F.col("name")).alias("got")).collect():
+        assert row["got"] == row["expected"]

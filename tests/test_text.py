@@ -82,3 +82,10 @@ def test_condition_words_are_whole():
     # Made-up phrases for the test.
     assert pat.search("my left ear hurts")
     assert not pat.search("my heart and this year")
+
+
+def test_only_href_attributes_are_links(spark):
+    # Made-up pages: a data attribute is no link, an attribute at the start of a line is one.
+    pages = [(1, "https://a.org/x/", '<a data-href="no.pdf" href="yes.pdf">'), (2, "https://a.org/", '<a\nHREF = \'/top.PDF\'>'), (3, "https://a.org/", '<a data-href="no.pdf">')]
+    got = X.first_pdf_links(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {tuple(r) for r in got} == {(1, "https://a.org/x/yes.pdf"), (2, "https://a.org/top.PDF")}

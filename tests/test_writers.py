@@ -1,4 +1,4 @@
-"""Jobs that write tables: outputs are complete, and folders that exist are left alone."""
+"""Jobs that write tables: outputs are complete, and nothing that exists is removed."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from cohort_spark.plans import candidates, clinical, enrollment, safety, text, trials, variants, vcf
+from cohort_spark.sources.snapshots import read_snapshot
 
 
 def _count(spark, path, fmt="parquet"):
@@ -28,11 +29,15 @@ def test_writers_fill_new_folders(spark, data_root, tmp_path):
     clinical.write_clinical_tables(spark, d, os.path.join(out, "clinical"))
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         trials.write_trial_features(spark, d, os.path.join(out, "trials"))
-    assert _count(spark, os.path.join(out, "store")) == variants.variant_store_load(spark, d).count()
-    parts = {n for n in os.listdir(os.path.join(out, "store")) if n.startswith("contig=")}
-    assert "contig=1" in parts
+    for _ in range(2):
+        # A rerun replaces the tables and adds nothing to them.
+        assert read_snapshot(spark, os.path.join(out, "store")).count() == variants.variant_store_load(spark, d).count()
+        assert read_snapshot(spark, os.path.join(out, "store_q")).count() == variants.variant_store_quarantine(spark, d).count()
+        assert read_snapshot(spark, os.path.join(out, "reports")).count() == safety.safety_report_load(spark, d).count()
+        variants.write_variant_store(spark, d, os.path.join(out, "store"), os.path.join(out, "store_q"))
+        safety.write_report_table(spark, d, os.path.join(out, "reports"), os.path.join(out, "reports_q"))
+    assert "contig=1" in os.listdir(os.path.join(out, "store", "version=2"))
     assert _count(spark, os.path.join(out, "csq")) == vcf.vcf_csq_parse(spark, d).count()
-    assert _count(spark, os.path.join(out, "reports")) == safety.safety_report_load(spark, d).count()
     subj = _count(spark, os.path.join(out, "ctms", "subjects")) + _count(spark, os.path.join(out, "ctms", "subject_quarantine"))
     assert subj == enrollment.ctms_load_validate(spark, d).count()
     assert _count(spark, os.path.join(out, "trials")) == trials.trial_features(spark, d).count()
