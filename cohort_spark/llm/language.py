@@ -164,7 +164,8 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", label_col: str =
 
 def _identified(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     names = np.array([*model.languages, UNKNOWN], dtype=object)
-    least = max(LEAST_CONFIDENCE, LEAST_OVER_CHANCE / max(len(model.languages), 1))
+    # With a single language there is no chance level to exceed.
+    least = max(LEAST_CONFIDENCE, LEAST_OVER_CHANCE / len(model.languages)) if len(model.languages) > 1 else LEAST_CONFIDENCE
     for batch in batches:
         letters = batch.column(1).to_numpy(zero_copy_only=False)
         for first, data, offsets in text_slices(batch.column(0)):

@@ -107,8 +107,8 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, data, offsets in text_slices(batch.column(1)):
             shingles, sizes = shingle_sets(data, offsets)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, len(sizes)), pa.array(sizes.astype(np.int64)), pa.array(set_digests(shingles, sizes))],
-                names=["id", "n_shingles", "digest"])
+                [*(batch.column(c).slice(first, len(sizes)) for c in (0, 2)), pa.array(sizes.astype(np.int64)), pa.array(set_digests(shingles, sizes))],
+                names=["id", "row", "n_shingles", "digest"])
 
 
 def _signed(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -216,8 +216,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     empty result. Rows with a null id take part and get the smallest id they reach."""
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sizes = stored(docs.mapInArrow(_sizes, "id long, n_shingles long, digest long"), "shingle-sizes")
-    named = sizes.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("first_id"))
+    # Texts are found again by their row's id, or by a hash where that is null.
+    docs = docs.withColumn("row", F.coalesce("id", F.xxhash64("text")))
+    sizes = stored(docs.mapInArrow(_sizes, "id long, row long, n_shingles long, digest long"), "shingle-sizes")
+    named = sizes.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("first_id"), F.min("row").alias("row"))
 
     buckets = 4 * partitions(spark)
     packed = docs.select("text").mapInArrow(lambda b: _signed(b, buckets), "bucket long, signatures binary, digests binary")
@@ -230,9 +232,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = groups.select(F.col("node").alias("digest"), "component", blocks.alias("blocks"),
                            F.pmod(F.xxhash64("node"), blocks).cast("int").alias("own"))
     groups = groups.join(named, "digest").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    groups = groups.select(F.col("first_id").alias("id"), F.xxhash64(
+    groups = groups.select("row", F.xxhash64(
         "component", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
-    texts = docs.join(groups, "id").select("block", "text")
+    texts = docs.join(groups, "row").select("block", "text")
     links = texts.repartition(partitions(spark), "block").sortWithinPartitions("block").mapInArrow(_verified, "a long, b long")
     classes = connected_components(links)
 

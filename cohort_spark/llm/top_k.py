@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohort_spark.llm.shared import partitions, stored
 from cohort_spark.llm.vectors import matrix, usable
 from cohort_spark.sources.tables import read_table
 
@@ -152,22 +153,29 @@ def _searched(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBa
                                              names=["query_id", "vec_id", "score"])
 
 
+def block_pairs(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Every block of queries beside every block of candidates of equal length: (width, query_ids,
+    queries, ids, vectors). Pairs are formed and spread over tasks by number before they get their
+    contents, so the work is divided however large either side is."""
+    spark, sides = queries.sparkSession, []
+    for side in (queries, candidates):
+        side = side.toDF("id", "vector").where("id is not null")
+        packed = side.repartition(-(-side.count() // BLOCK) or 1, "id").mapInArrow(_packed, "width long, ids binary, vectors binary")
+        sides.append(stored(packed.withColumn("block", F.monotonically_increasing_id()), "vector-blocks"))
+    left, right = sides[0].toDF("width", "query_ids", "queries", "query_block"), sides[1]
+    pairs = left.select("width", "query_block").join(right.select("width", "block"), "width")
+    pairs = pairs.repartition(partitions(spark), "query_block", "block")
+    pairs = pairs.join(left.drop("width"), "query_block").join(right.drop("width"), "block")
+    return pairs.select("width", "query_ids", "queries", "ids", "vectors")
+
+
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score) from two tables of (id, array<long>) rows.
 
     Only vectors of equal length meet. A query never finds rows with its own id; ties go to
     the smaller id. Ids of queries must be distinct; a repeated candidate comes repeatedly.
     Rows with a null id take no part. An empty table on either side gives an empty result."""
-    blocks = []
-    for side in (queries, candidates):
-        side = side.toDF("id", "vector").where("id is not null")
-        count = side.count()
-        blocks.append(side.repartition(-(-count // BLOCK) or 1, "id").mapInArrow(_packed, "width long, ids binary, vectors binary"))
-    left = blocks[0].toDF("width", "query_ids", "queries")
-    right = blocks[1].toDF("other_width", "ids", "vectors")
-    # A given query set against all rows, block by block.
-    pairs = left.crossJoin(right).where("width = other_width").drop("other_width")
-    found = pairs.mapInArrow(lambda b: _searched(b, k), "query_id long, vec_id long, score long")
+    found = block_pairs(queries, candidates).mapInArrow(lambda b: _searched(b, k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -31,3 +31,18 @@ def test_odd_rows_pass_all_stages(spark, data_root):
         for _, stage in corpus_pipeline.STAGES:
             frame = stage(spark, frame, data_root)
         frame.collect()
+
+
+def test_extra_columns_and_null_ids(spark, data_root):
+    # Made-up rows with columns named like those that stages compute; near copies under null and repeated ids.
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, f"{text} other{i} " * 2, "en", "a", 1, 0.5, "x", True) for i in (None, None, 7, 7)]
+    rows += [(i, " ".join(f"own{i}x{k} the" for k in range(30)), "en", "a", 1, 0.5, "x", True) for i in range(20, 40)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", score double, lang_pred string, rejected boolean")
+    near = [(None, f"{text} tail", "en", "a", 1, 0.5, "x", True), (3, text, "en", "a", 1, 0.5, "x", True), (3, f"{text} end", "en", "a", 1, 0.5, "x", True)]
+    kept = corpus_pipeline.one_of_each_group(spark, docs.unionByName(spark.createDataFrame(near, docs.schema)), data_root)
+    assert kept.where("text like 'word0 %' and text not like '%other%'").count() == 1 and kept.where("text like 'own%'").count() == 20
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, data_root)
+        assert docs.columns == [c.split()[0] for c in SCHEMA.split(", ")] + ["score", "lang_pred", "rejected"]
+    assert corpus_pipeline.packed_sequences(spark, docs, data_root).count() > 0

@@ -85,3 +85,10 @@ def test_connected_components_of_chains_and_hubs(spark, seed):
     got = {r[0]: r[1] for r in connected_components(spark.createDataFrame([*edges, edges[0], (5, 5), (None, 4)], "a long, b long")).collect()}
     want = {int(i): int(min(ids[:150])) for i in ids[:150]} | {int(i): int(min(ids[200:300])) for i in ids[200:300]}
     assert got == want
+
+
+def test_near_copies_under_a_null_id_are_linked(spark):
+    text = " ".join(f"word{i}" for i in range(50))
+    rows = [(None, text + " more"), (5, text), (None, "else " * 3), (8, None)]
+    got = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["n_shingles"]) for r in got) == [(0, 0, 1), (0, 5, 47), (5, 5, 46), (8, 8, 0)]

@@ -129,3 +129,27 @@ def test_scores_equal_repeated_multiplication(spark):
         share = m / np.maximum(m.sum(axis=1, keepdims=True), 1)
         want = 0.15 * np.array(seed) @ np.linalg.inv(np.eye(4) - 0.85 * share)
         assert [got.get((kind, h), 0) for h in names] == pytest.approx(want.tolist(), abs=0.01)
+
+
+def test_top_matches_of_a_table_with_odd_vectors(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    vectors = [rng.normal(size=6).tolist() for _ in range(400)]
+    vectors[7], vectors[50], vectors[9], vectors[150], vectors[11] = None, [1.0, None, 0.0, 0.0, 0.0, 0.0], [math.nan] * 6, [math.inf] * 6, vectors[10]
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    frame.write.parquet(str(tmp_path / "embeddings.parquet"))
+    scaled = {i: np.floor(np.array(v, dtype=np.float32).astype(float) * 256).astype(np.int64) for i, v in enumerate(vectors)
+              if v is not None and None not in v and np.isfinite(v).all()}
+    expected = set()
+    for q in (i for i in scaled if i % 50 == 0):
+        best = sorted((-int(scaled[q] @ x), i) for i, x in scaled.items() if i != q)[:5]
+        expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
+    # Without broadcasts, as with large tables, the work must not gather by vector length.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        got = [tuple(r)[:4] for r in top_k.embedding_top_k(spark, str(tmp_path)).collect()]
+        rows = frame.where("vec_id > 200 and embedding is not null").selectExpr("vec_id", "transform(embedding, x -> cast(x * 9 as long)) as v")
+        plan = top_k.block_pairs(rows, rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(got) == len(expected) and set(got) == expected
+    assert "hashpartitioning(query_block" in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
