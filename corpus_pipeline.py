@@ -24,17 +24,18 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop documents without letters or in none of the languages that ``lang`` names. If no
     row has a language, nothing can be told and only documents without letters go."""
     model = fit_languages(docs)
-    found = identify_languages(docs, model, docs.columns)
-    known = ~F.col("rejected") if model.languages else F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return found.where(known).select(docs.columns)
+    found = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), model, ["doc"])
+    known = ~F.col("rejected") if model.languages else F.coalesce(F.col("doc.text").rlike(r"\p{L}"), F.lit(False))
+    return found.where(known).select("doc.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates. Rows that
-    repeat an id and its text count once."""
-    found = near_duplicates(docs)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    """Keep one document of each group of near-duplicates. Rows count by their id and text together, so
+    null and repeated ids are no exception; rows that repeat both count once."""
+    row = F.xxhash64("doc_id", "text")
+    found = near_duplicates(docs.select(row.alias("row"), "text"), id_col="row")
+    kept = found.where("row = component_id").select(F.col("row").alias("kept_row")).distinct()
+    return docs.join(kept, row == kept["kept_row"], "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
