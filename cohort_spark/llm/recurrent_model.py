@@ -5,6 +5,8 @@ The next token's class is predicted first, then the token within its class. Freq
 by their last letters, in which a word's share is its smoothed count. So every possible text
 has a probability. Output biases start at the corpus frequencies: an untrained model is a
 unigram model, and training adds what the words before tell.
+
+Arrays hold one feature per row and one token per column, so numpy works on long runs.
 """
 
 from __future__ import annotations
@@ -18,8 +20,10 @@ HIDDEN = 24
 HEAD_CLASSES = 32
 TAIL_CLASSES = 32
 #: Steps that the state is carried before gradients are cut, and texts read side by side.
-WINDOW = 32
-LANES = 64
+WINDOW = 16
+LANES = 500
+#: A short stream is read in fewer lanes, so that it still moves the model this often.
+LEAST_WINDOWS = 32
 END = 0
 
 
@@ -59,12 +63,27 @@ def vocabulary(keys: np.ndarray, counts: np.ndarray, ends: int, tail_words: np.n
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """In place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
+
 
+def _softmax(x: np.ndarray) -> np.ndarray:
+    """Of each column, in place."""
+    x -= x.max(axis=0)
+    np.exp(x, out=x)
+    x *= 1 / x.sum(axis=0)
+    return x
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+
+def _log_sum(x: np.ndarray) -> np.ndarray:
+    """Logarithm of the sum of exponentials of each column; ``x`` is used up."""
+    most = x.max(axis=0)
+    x -= most
+    return np.log(np.exp(x, out=x).sum(axis=0)) + most
 
 
 class GatedModel:
@@ -77,41 +96,53 @@ class GatedModel:
         empty = np.bincount(words.word_class, minlength=HEAD_CLASSES) == 0
         both = np.concatenate((mass, words.tail_words + 0.1 * (words.tail_distinct + 1)))
         self.p = {
-            "A": small(inputs, 3 * h), "U": small(h, 3 * h), "b": np.zeros(3 * h, np.float32), "Wc": np.zeros((h, classes), np.float32),
-            "bc": np.log(np.maximum(both, 0.1) / both.sum()).astype(np.float32), "Wo": np.zeros((words.size, h), np.float32),
-            "bo": np.log((words.counts + 0.1) / mass[words.word_class]).astype(np.float32)}
+            "A": small(3 * h, inputs), "U": small(3 * h, h), "b": np.zeros((3 * h, 1), np.float32), "Wc": np.zeros((classes, h), np.float32),
+            "bc": np.log(np.maximum(both, 0.1) / both.sum()).astype(np.float32)[:, None], "Wo": np.zeros((words.size, h), np.float32),
+            "bo": np.log((words.counts + 0.1) / mass[words.word_class]).astype(np.float32)[:, None]}
         self.p["bc"][:HEAD_CLASSES][empty] = -50  # no token can have such a class
-        self.members = [np.flatnonzero(words.word_class == k) for k in range(HEAD_CLASSES)]
-        self.class_of = np.concatenate((words.word_class, HEAD_CLASSES + np.arange(TAIL_CLASSES)))
-        self.place = np.zeros(words.size, np.int64)
-        for some in self.members:
-            self.place[some] = np.arange(len(some))
+        self.class_of = np.concatenate((words.word_class, HEAD_CLASSES + np.arange(TAIL_CLASSES))).astype(np.uint8)
+        # The words of a class follow one another.
+        self.edges = np.searchsorted(words.word_class, np.arange(HEAD_CLASSES + 1))
+
+    def _inputs(self, tokens: np.ndarray) -> np.ndarray:
+        return np.take(self.p["A"] + self.p["b"], tokens, axis=1)
 
-    def _step(self, h: np.ndarray, token: np.ndarray):
+    def _step(self, h: np.ndarray, a: np.ndarray):
+        """The state after a token, from the state before it and the token's inputs."""
         n = HIDDEN
-        a = self.p["A"][token] + self.p["b"]
-        u = h @ self.p["U"]
-        gates = _sigmoid(a[:, :2 * n] + u[:, :2 * n])
-        z, r = gates[:, :n], gates[:, n:]
-        new = np.tanh(a[:, 2 * n:] + r * u[:, 2 * n:])
-        return new + z * (h - new), z, r, new, u[:, 2 * n:]
-
-    def _by_class(self, classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        u = self.p["U"] @ h
+        gates = _sigmoid(a[:2 * n] + u[:2 * n])
+        z, r, u = gates[:n], gates[n:], u[2 * n:]
+        new = r * u
+        new += a[2 * n:]
+        np.tanh(new, out=new)
+        after = h - new
+        after *= z
+        after += new
+        return after, z, r, new, u
+
+    def _by_class(self, classes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int, int]]]:
+        """(order of the tokens by class, for each class of several words that occurs: its
+        first and last place in that order, its first and last word)."""
         order = np.argsort(classes, kind="stable")
-        edges = np.searchsorted(classes[order], np.arange(HEAD_CLASSES + 1))
-        for k in range(HEAD_CLASSES):
-            if edges[k] < edges[k + 1]:
-                yield k, order[edges[k]:edges[k + 1]]
+        at = np.searchsorted(classes[order], np.arange(HEAD_CLASSES + 1))
+        spans = zip(at[:-1].tolist(), at[1:].tolist(), self.edges[:-1].tolist(), self.edges[1:].tolist())
+        return order, [s for s in spans if s[0] < s[1] and s[3] - s[2] > 1]
 
     def log_probability(self, states: np.ndarray, token: np.ndarray) -> np.ndarray:
         """Natural log probability of each token, or of its class if it is a tail token."""
-        classes = self.class_of[token]
-        out = _log_softmax(states @ self.p["Wc"] + self.p["bc"])[np.arange(len(token)), classes]
-        for k, rows in self._by_class(classes):
-            some = self.members[k]
-            if len(some) > 1:
-                found = _log_softmax(states[rows] @ self.p["Wo"][some].T + self.p["bo"][some])
-                out[rows] += found[np.arange(len(rows)), self.place[token[rows]]]
+        p, classes = self.p, self.class_of[token]
+        order, spans = self._by_class(classes)
+        states, token, classes = np.take(states, order, axis=1), token[order], classes[order]
+        logits = p["Wc"] @ states + p["bc"]
+        found = logits[classes, np.arange(len(token))]
+        found -= _log_sum(logits)
+        for first, last, low, high in spans:
+            logits = p["Wo"][low:high] @ states[:, first:last] + p["bo"][low:high]
+            found[first:last] += logits[token[first:last] - low, np.arange(last - first)]
+            found[first:last] -= _log_sum(logits)
+        out = np.empty_like(found)
+        out[order] = found
         return out
 
     def score(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -120,84 +151,97 @@ class GatedModel:
         order = np.argsort(-lengths, kind="stable")
         first, size = (np.cumsum(lengths) - lengths)[order], lengths[order]
         total = np.zeros(len(lengths))
-        h = np.zeros((len(lengths), HIDDEN), np.float32)
+        h = np.zeros((HIDDEN, len(lengths)), np.float32)
         for at in range(0, int(size[0]) if len(size) else 0, WINDOW):
-            states, seen, owner = [], [], []
-            for t in range(at, at + WINDOW):
-                n = int(np.searchsorted(-size, -t, side="left"))
-                if not n:
-                    break
-                token = tokens[first[:n] + t]
-                h = h[:n]
-                states.append(h)
-                seen.append(token)
-                owner.append(np.arange(n))
-                h = self._step(h, token)[0]
-            found = self.log_probability(np.concatenate(states), np.concatenate(seen))
-            total += np.bincount(np.concatenate(owner), found, len(total))
+            steps = np.arange(at, min(at + WINDOW, int(size[0])))
+            alive = np.searchsorted(-size, -steps, side="left")
+            ends = np.cumsum(alive)
+            owner = np.arange(ends[-1]) - np.repeat(ends - alive, alive)
+            seen = tokens[first[owner] + np.repeat(steps, alive)]
+            a, states = self._inputs(seen), np.empty((HIDDEN, len(seen)), h.dtype)
+            for n, end in zip(alive.tolist(), ends.tolist()):
+                h = h[:, :n]
+                states[:, end - n:end] = h
+                h = self._step(h, a[:, end - n:end])[0]
+            total += np.bincount(owner, self.log_probability(states, seen), len(total))
         out = np.empty_like(total)
         out[order] = total
         return out
 
     def train(self, tokens: np.ndarray, rate: float, squares: dict[str, np.ndarray]) -> None:
         """One pass over a stream of texts by truncated backpropagation through time. The
-        stream is cut into lanes; the state starts anew after each end token."""
-        lanes = max(1, min(LANES, len(tokens) // WINDOW))
-        steps = len(tokens) // lanes
-        stream = tokens[:lanes * steps].reshape(lanes, steps).T
-        h = np.zeros((lanes, HIDDEN), np.float32)
+        stream is cut into lanes, the first of them one token longer where it doesn't divide
+        evenly; the state starts anew after each end token."""
+        lanes = max(1, min(LANES, len(tokens) // (WINDOW * LEAST_WINDOWS)))
+        steps, longer = divmod(len(tokens), lanes)
+        starts = np.arange(lanes) * steps + np.minimum(np.arange(lanes), longer)
+        h = np.zeros((HIDDEN, lanes), np.float32)
         for at in range(0, steps, WINDOW):
-            h = self._train_window(stream[at:at + WINDOW], h, rate, squares)
+            x = tokens[starts + np.arange(at, min(at + WINDOW, steps))[:, None]]
+            h = self._train_window(x, h, rate, squares)
+        if longer:
+            self._train_window(tokens[starts[None, :longer] + steps], h[:, :longer], rate, squares)
 
     def gradients(self, x: np.ndarray, h: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, float]:
         """(gradients of the mean loss, state after the window, loss) of one window."""
-        p, n = self.p, HIDDEN
-        kept, states = [], []
-        for token in x:
-            states.append(h)
-            after, *rest = self._step(h, token)
+        p, n, (steps, lanes) = self.p, HIDDEN, x.shape
+        flat, going = x.ravel(), (x != END).astype(h.dtype)
+        a, s, kept = self._inputs(flat), np.empty((n, x.size), h.dtype), []
+        at = [slice(t * lanes, (t + 1) * lanes) for t in range(steps)]
+        for t in range(steps):
+            s[:, at[t]] = h
+            h, *rest = self._step(h, a[:, at[t]])
+            h *= going[t]
             kept.append(rest)
-            h = after * (token != END)[:, None]
-        s, flat = np.concatenate(states), x.ravel()
+
         classes = self.class_of[flat]
-        rows = np.arange(len(flat))
-        logs = _log_softmax(s @ p["Wc"] + p["bc"])
-        loss = -logs[rows, classes].sum()
-        d = np.exp(logs)
-        d[rows, classes] -= 1
-        g = {k: np.zeros_like(v) for k, v in p.items()}
-        g["Wc"], g["bc"], ds = s.T @ d, d.sum(axis=0), d @ p["Wc"].T
-        for k, some_rows in self._by_class(classes):
-            some = self.members[k]
-            if len(some) > 1:
-                logs = _log_softmax(s[some_rows] @ p["Wo"][some].T + p["bo"][some])
-                at = np.arange(len(some_rows)), self.place[flat[some_rows]]
-                loss -= logs[at].sum()
-                d = np.exp(logs)
-                d[at] -= 1
-                g["Wo"][some], g["bo"][some] = d.T @ s[some_rows], d.sum(axis=0)
-                ds[some_rows] += d @ p["Wo"][some]
-        ds = ds.reshape(len(x), -1, n)
+        order, spans = self._by_class(classes)
+        ordered, token, classes, columns = np.take(s, order, axis=1), flat[order], classes[order], np.arange(x.size)
+        d = _softmax(p["Wc"] @ ordered + p["bc"])
+        right = d[classes, columns]
+        loss = -np.log(right).sum()
+        d[classes, columns] = right - 1
+        g = {"Wc": d @ ordered.T, "bc": d.sum(axis=1, keepdims=True), "Wo": np.zeros_like(p["Wo"]), "bo": np.zeros_like(p["bo"])}
+        into = p["Wc"].T @ d
+        for first, last, low, high in spans:
+            some = ordered[:, first:last]
+            d = _softmax(p["Wo"][low:high] @ some + p["bo"][low:high])
+            own = token[first:last] - low, columns[:last - first]
+            right = d[own]
+            loss -= np.log(right).sum()
+            d[own] = right - 1
+            g["Wo"][low:high], g["bo"][low:high] = d @ some.T, d.sum(axis=1, keepdims=True)
+            into[:, first:last] += p["Wo"][low:high].T @ d
+        ds = np.empty_like(into)
+        ds[:, order] = into
+
         back = np.zeros_like(h)
-        inputs = np.empty((*x.shape, 3 * n), np.float32)
-        for t in range(len(x) - 1, -1, -1):
+        inputs, through = np.empty((3 * n, x.size), h.dtype), np.empty((3 * n, x.size), h.dtype)
+        for t in range(steps - 1, -1, -1):
             z, r, new, u = kept[t]
-            into = back * (x[t] != END)[:, None]
-            dn = into * (1 - z) * (1 - new * new)
-            dz = into * (states[t] - new) * z * (1 - z)
-            dr = dn * u * r * (1 - r)
-            inputs[t] = np.concatenate((dz, dr, dn), axis=1)
-            du = np.concatenate((dz, dr, dn * r), axis=1)
-            g["U"] += states[t].T @ du
-            back = into * z + du @ p["U"].T + ds[t]
-        inputs = inputs.reshape(-1, 3 * n)
-        g["b"] = inputs.sum(axis=0)
-        np.add.at(g["A"], flat, inputs)
-        return {k: v / len(flat) for k, v in g.items()}, h, loss / len(flat)
+            back *= going[t]
+            kept_back = back * z
+            dn = (back - kept_back) * (1 - new * new)
+            du = through[:, at[t]]
+            du[:n] = kept_back * (s[:, at[t]] - new) * (1 - z)
+            np.multiply(dn, r, out=du[2 * n:])
+            du[n:2 * n] = du[2 * n:] * u * (1 - r)
+            inputs[2 * n:, at[t]] = dn
+            back = p["U"].T @ du
+            back += kept_back
+            back += ds[:, at[t]]
+        inputs[:2 * n] = through[:2 * n]
+        g["U"], g["b"] = through @ s.T, inputs.sum(axis=1, keepdims=True)
+        g["A"] = np.stack([np.bincount(flat, row, p["A"].shape[1]) for row in inputs]).astype(h.dtype)
+        for v in g.values():
+            v /= x.size
+        return g, h, loss / x.size
 
     def _train_window(self, x: np.ndarray, h: np.ndarray, rate: float, squares: dict[str, np.ndarray]) -> np.ndarray:
         g, h, _ = self.gradients(x, h)
+        share = x.size / (LANES * WINDOW)  # a window of few tokens moves the model little
         for k, v in g.items():
+            v *= share
             squares[k] = squares.get(k, 0) + v * v
             self.p[k] -= rate * v / (np.sqrt(squares[k]) + 1e-6)
         return h

@@ -167,7 +167,7 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([total.tobytes()], pa.binary())], names=["seen", "weights"])
 
 
-def train_model(texts: DataFrame, words: Vocabulary, documents: int, rate: float = 0.05) -> GatedModel:
+def train_model(texts: DataFrame, words: Vocabulary, documents: int, rate: float = 0.15) -> GatedModel:
     """Train on all ``texts`` (row, text), each in one of the rounds. In each round every
     learner starts from the same model and reads its own texts; then all are averaged, in two
     steps, so the Spark driver adds up only a few."""

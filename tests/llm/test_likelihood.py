@@ -26,7 +26,7 @@ def test_gradients_equal_differences():
     model, rng = small_model(), np.random.default_rng(1)
     x = rng.integers(0, model.words.size + 32, (7, 5))
     x[3, 2] = recurrent_model.END
-    h = rng.normal(size=(5, recurrent_model.HIDDEN))
+    h = rng.normal(size=(recurrent_model.HIDDEN, 5))
     g, _, _ = model.gradients(x, h)
     for name, value in model.p.items():
         at = np.unravel_index(np.argmax(np.abs(g[name])), value.shape)
@@ -41,7 +41,7 @@ def test_gradients_equal_differences():
 def test_next_token_probabilities_sum_to_one():
     model = small_model(2)
     tokens = np.arange(model.words.size + 32)
-    states = np.tile(np.random.default_rng(0).normal(size=recurrent_model.HIDDEN), (len(tokens), 1))
+    states = np.tile(np.random.default_rng(0).normal(size=(recurrent_model.HIDDEN, 1)), len(tokens))
     assert np.exp(model.log_probability(states, tokens)).sum() == pytest.approx(1)
 
 
@@ -51,15 +51,24 @@ def test_state_is_carried_over_windows():
     tokens = rng.integers(1, model.words.size, lengths.sum())
     want, at = [], 0
     for n in lengths:
-        h, total = np.zeros((1, recurrent_model.HIDDEN)), 0.0
+        h, total = np.zeros((recurrent_model.HIDDEN, 1)), 0.0
         for t in tokens[at:at + n]:
             total += model.log_probability(h, np.array([t]))[0]
-            h = model._step(h, np.array([t]))[0]
+            h = model._step(h, model._inputs(np.array([t])))[0]
         want.append(total)
         at += n
     assert model.score(tokens, lengths).tolist() == pytest.approx(want, rel=1e-4)
 
 
+def test_every_token_of_a_stream_trains_once(monkeypatch):
+    model, seen = small_model(4), []
+    monkeypatch.setattr(model, "_train_window", lambda x, h, rate, squares: seen.append(x) or h)
+    for size in (1, 15, 700, 20011):
+        seen.clear()
+        model.train(np.arange(size), 0.1, {})
+        assert sorted(np.concatenate([x.ravel() for x in seen]).tolist()) == list(range(size))
+
+
 def plain_base(rows):
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None] for i, t, _ in rows}
     count = Counter(w for i, _, learn in rows if learn for w in words[i])
