@@ -11,12 +11,14 @@ Arrays hold one feature per row and one token per column, so numpy works on long
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 HIDDEN = 24
+#: At least; their number grows with the root of the number of head words.
 HEAD_CLASSES = 32
 TAIL_CLASSES = 32
 #: Steps that the state is carried before gradients are cut, and texts read side by side.
@@ -43,6 +45,10 @@ class Vocabulary:
     def size(self) -> int:
         return len(self.counts)
 
+    @property
+    def classes(self) -> int:
+        return head_classes(self.size)
+
     def tokens(self, keys: np.ndarray) -> np.ndarray:
         """Token numbers of word hashes, whose last five bits are their tail class."""
         out = self.size + (keys & np.uint64(TAIL_CLASSES - 1)).astype(np.int64)
@@ -52,12 +58,17 @@ class Vocabulary:
         return out
 
 
+def head_classes(words: int) -> int:
+    return max(HEAD_CLASSES, round(0.7 * math.sqrt(words)))
+
+
 def vocabulary(keys: np.ndarray, counts: np.ndarray, ends: int, tail_words: np.ndarray, tail_distinct: np.ndarray) -> Vocabulary:
     """Head words in order of falling frequency, the end token first. Classes split the sum
     of square roots of the counts evenly."""
     counts = np.concatenate(([ends], counts)).astype(np.int64)
     mass = np.sqrt(counts + 1.0)
-    word_class = np.minimum((np.cumsum(mass) - mass / 2) / mass.sum() * HEAD_CLASSES, HEAD_CLASSES - 1).astype(np.int64)
+    classes = head_classes(len(counts))
+    word_class = np.minimum((np.cumsum(mass) - mass / 2) / mass.sum() * classes, classes - 1).astype(np.int64)
     order = np.argsort(keys)
     return Vocabulary(keys[order], order + 1, counts, word_class, tail_words, tail_distinct)
 
@@ -89,20 +100,20 @@ def _log_sum(x: np.ndarray) -> np.ndarray:
 class GatedModel:
     def __init__(self, words: Vocabulary, seed: int = 3):
         rng = np.random.default_rng(seed)
-        h, inputs, classes = HIDDEN, words.size + TAIL_CLASSES, HEAD_CLASSES + TAIL_CLASSES
+        h, inputs, heads = HIDDEN, words.size + TAIL_CLASSES, words.classes
         self.words = words
-        mass = np.bincount(words.word_class, words.counts + 0.1, HEAD_CLASSES)
+        mass = np.bincount(words.word_class, words.counts + 0.1, heads)
         small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-        empty = np.bincount(words.word_class, minlength=HEAD_CLASSES) == 0
+        empty = np.bincount(words.word_class, minlength=heads) == 0
         both = np.concatenate((mass, words.tail_words + 0.1 * (words.tail_distinct + 1)))
         self.p = {
-            "A": small(3 * h, inputs), "U": small(3 * h, h), "b": np.zeros((3 * h, 1), np.float32), "Wc": np.zeros((classes, h), np.float32),
+            "A": small(3 * h, inputs), "U": small(3 * h, h), "b": np.zeros((3 * h, 1), np.float32), "Wc": np.zeros((heads + TAIL_CLASSES, h), np.float32),
             "bc": np.log(np.maximum(both, 0.1) / both.sum()).astype(np.float32)[:, None], "Wo": np.zeros((words.size, h), np.float32),
             "bo": np.log((words.counts + 0.1) / mass[words.word_class]).astype(np.float32)[:, None]}
-        self.p["bc"][:HEAD_CLASSES][empty] = -50  # no token can have such a class
-        self.class_of = np.concatenate((words.word_class, HEAD_CLASSES + np.arange(TAIL_CLASSES))).astype(np.uint8)
+        self.p["bc"][:heads][empty] = -50  # no token can have such a class
+        self.class_of = np.concatenate((words.word_class, heads + np.arange(TAIL_CLASSES))).astype(np.uint16)
         # The words of a class follow one another.
-        self.edges = np.searchsorted(words.word_class, np.arange(HEAD_CLASSES + 1))
+        self.edges = np.searchsorted(words.word_class, np.arange(heads + 1))
 
     def _inputs(self, tokens: np.ndarray) -> np.ndarray:
         return np.take(self.p["A"] + self.p["b"], tokens, axis=1)
@@ -125,7 +136,7 @@ class GatedModel:
         """(order of the tokens by class, for each class of several words that occurs: its
         first and last place in that order, its first and last word)."""
         order = np.argsort(classes, kind="stable")
-        at = np.searchsorted(classes[order], np.arange(HEAD_CLASSES + 1))
+        at = np.searchsorted(classes[order], np.arange(self.words.classes + 1))
         spans = zip(at[:-1].tolist(), at[1:].tolist(), self.edges[:-1].tolist(), self.edges[1:].tolist())
         return order, [s for s in spans if s[0] < s[1] and s[3] - s[2] > 1]
 

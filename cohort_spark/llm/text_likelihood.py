@@ -22,14 +22,21 @@ from cohort_spark.llm.shared import partitions, span_hashes, stored, text_slices
 from cohort_spark.sources.tables import read_table
 
 SMOOTHING = 0.1
+#: Words predicted from context: at least so many, and twice the root of the distinct words.
 HEAD_WORDS = 2000
 LEAST_BUCKETS = 64
 #: Documents that each copy of the model reads, about, in each round.
 LEARNER_DOCUMENTS = 1500
 ROUNDS = 2
+#: Copies of the model that one task, or the Spark driver, adds up.
+ADDED_COPIES = 8
 SCORED_BYTES = 8 << 20
 
 
+def head_words(distinct: int) -> int:
+    return max(HEAD_WORDS, 2 * math.isqrt(distinct))
+
+
 def word_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, words per text). The last five bits of a hash come from the word's last two
     bytes and whether it is long, the rest from the whole word."""
@@ -64,7 +71,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa
                                              names=["bucket", "keys", "rows", "times", "learn"])
 
 
-def _counted(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch], groups: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Per bucket: its frequent words, its totals by tail class, and packed for each group of
     documents the sums of log counts, of occurrences and of known occurrences."""
     for table in whole_groups(batches, "bucket"):
@@ -76,7 +83,7 @@ def _counted(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.Reco
             count = np.bincount(which, times * learn, len(words)).astype(np.int64)
             known = count > 0
             tail = (words & np.uint64(TAIL_CLASSES - 1)).astype(np.int64)
-            top = np.argsort(-count, kind="stable")[:HEAD_WORDS]
+            top = np.argsort(-count, kind="stable")[:2 * head_words(len(words) * buckets)]
             top = top[count[top] > 0]
             owner, at = np.unique(docs, return_inverse=True)
             logs = np.bincount(at, times * np.log10(count + SMOOTHING)[which], len(owner))
@@ -112,11 +119,11 @@ def _head(counted: DataFrame, documents: int) -> Vocabulary:
     """The most frequent words and the totals of the others. Each bucket names its own most
     frequent words; Spark keeps the top of them all."""
     listed = counted.where("part = -1").mapInArrow(_unpacked_heads, "key long, count long, tail int, distinct long")
-    top = listed.where("tail is null").orderBy(F.col("count").desc(), "key").limit(HEAD_WORDS).toPandas()
     tails = listed.where("tail is not null").groupBy("tail").agg(F.sum("count"), F.sum("distinct")).collect()
     words, distinct = np.zeros(TAIL_CLASSES, np.int64), np.zeros(TAIL_CLASSES, np.int64)
     for tail, n, v in tails:
         words[tail], distinct[tail] = n, v
+    top = listed.where("tail is null").orderBy(F.col("count").desc(), "key").limit(head_words(int(distinct.sum()))).toPandas()
     keys, counts = top["key"].to_numpy(np.int64).view(np.uint64), top["count"].to_numpy(np.int64)
     tail = (keys & np.uint64(TAIL_CLASSES - 1)).astype(np.int64)
     words -= np.bincount(tail, counts, TAIL_CLASSES).astype(np.int64)
@@ -169,8 +176,8 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train_model(texts: DataFrame, words: Vocabulary, documents: int, rate: float = 0.15) -> GatedModel:
     """Train on all ``texts`` (row, text), each in one of the rounds. In each round every
-    learner starts from the same model and reads its own texts; then all are averaged, in two
-    steps, so the Spark driver adds up only a few."""
+    learner starts from the same model and reads its own texts; then all are averaged, a few
+    at a time, so that no task and not the Spark driver holds many."""
     model = GatedModel(words)
     learners = max(1, round(documents / ROUNDS / LEARNER_DOCUMENTS))
     for turn in range(ROUNDS):
@@ -179,7 +186,11 @@ def train_model(texts: DataFrame, words: Vocabulary, documents: int, rate: float
         mine = mine.withColumn("learner", F.pmod(F.xxhash64("row", F.lit(5)), F.lit(learners)))
         mine = mine.repartition(learners, "learner").sortWithinPartitions("learner", "row").select("text")
         parts = mine.mapInArrow(lambda b: _trained(b, model, rate), "seen long, weights binary")
-        parts = parts.repartition(math.isqrt(learners)).mapInArrow(_added, "seen long, weights binary").collect()
+        left = learners
+        while left > ADDED_COPIES:
+            left = math.ceil(left / ADDED_COPIES)
+            parts = parts.repartition(left).mapInArrow(_added, "seen long, weights binary")
+        parts = parts.collect()
         if parts:
             model.unpack(sum(np.frombuffer(p["weights"]) for p in parts) / sum(p["seen"] for p in parts))
     return model
@@ -228,7 +239,7 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
     buckets = max(LEAST_BUCKETS, n)
     found = rows.select("row", "learn", "text").mapInArrow(
         lambda b: _occurrences(b, buckets), "bucket long, keys binary, rows binary, times binary, learn binary")
-    counted = stored(found.repartition(n, "bucket").sortWithinPartitions("bucket").mapInArrow(lambda b: _counted(b, n), _COUNTED), "word-counts")
+    counted = stored(found.repartition(n, "bucket").sortWithinPartitions("bucket").mapInArrow(lambda b: _counted(b, n, buckets), _COUNTED), "word-counts")
     documents = rows.where("learn").count()
     words = _head(counted, documents)
     model = train_model(rows.where("learn").select("row", "text"), words, documents)

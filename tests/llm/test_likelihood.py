@@ -115,3 +115,14 @@ def test_model_beats_word_frequencies_on_held_out_documents(spark, sf001):
     scores = text_likelihood.document_likelihoods(spark, sf001).where("held_out")
     base, score = scores.agg(F.sum("base_score") / F.sum("n_tokens"), F.sum("score") / F.sum("n_tokens")).collect()[0]
     assert score > base + 0.05
+
+
+def test_modelled_words_and_classes_grow_with_the_vocabulary():
+    assert [text_likelihood.head_words(n) for n in (0, 10**6, 10**8)] == [2000, 2000, 20000]
+    counts = np.arange(20000, 0, -1)
+    none = np.zeros(recurrent_model.TAIL_CLASSES, np.int64)
+    words = recurrent_model.vocabulary(np.arange(1, 20001).astype(np.uint64), counts, 30, none, none)
+    model = recurrent_model.GatedModel(words)
+    assert words.classes == 99 and np.diff(model.edges).max() < 1000
+    tokens = np.arange(words.size + recurrent_model.TAIL_CLASSES)
+    assert np.exp(model.log_probability(np.zeros((recurrent_model.HIDDEN, len(tokens))), tokens)).sum() == pytest.approx(1, rel=1e-4)
