@@ -26,6 +26,8 @@ WINDOW = 16
 LANES = 500
 #: A short stream is read in fewer lanes, so that it still moves the model this often.
 LEAST_WINDOWS = 32
+#: Tokens that are scored at once, about: many steps of few texts or few steps of many.
+SCORED_TOKENS = 8192
 END = 0
 
 
@@ -116,7 +118,8 @@ class GatedModel:
         self.edges = np.searchsorted(words.word_class, np.arange(heads + 1))
 
     def _inputs(self, tokens: np.ndarray) -> np.ndarray:
-        return np.take(self.p["A"] + self.p["b"], tokens, axis=1)
+        by_token = np.ascontiguousarray((self.p["A"] + self.p["b"]).T)
+        return np.ascontiguousarray(by_token[tokens].T)
 
     def _step(self, h: np.ndarray, a: np.ndarray):
         """The state after a token, from the state before it and the token's inputs."""
@@ -163,8 +166,10 @@ class GatedModel:
         first, size = (np.cumsum(lengths) - lengths)[order], lengths[order]
         total = np.zeros(len(lengths))
         h = np.zeros((HIDDEN, len(lengths)), np.float32)
-        for at in range(0, int(size[0]) if len(size) else 0, WINDOW):
-            steps = np.arange(at, min(at + WINDOW, int(size[0])))
+        at, last = 0, int(size[0]) if len(size) else 0
+        while at < last:
+            steps = np.arange(at, min(at + max(1, SCORED_TOKENS // h.shape[1]), last))
+            at += len(steps)
             alive = np.searchsorted(-size, -steps, side="left")
             ends = np.cumsum(alive)
             owner = np.arange(ends[-1]) - np.repeat(ends - alive, alive)
