@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohort_spark.operators.phrases import phrases_in_texts
 from cohort_spark.operators.ranking import global_rank
 from cohort_spark.session import ensure_checkpoint_dir
 from cohort_spark.sources import read_table
@@ -509,6 +510,32 @@ def write_validation_report(spark: SparkSession, data_dir: str, out_dir: str) ->
     report.write.json(out_dir)
 
 
+def candidate_trial_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which registered trials test each pipeline candidate: their number, how many recruit,
+    who runs them, and how far their highest phase is from the phase that the company states.
+
+    A trial tests a candidate if one of its interventions is named in the compound's name."""
+    candidates = _harmonised(spark, data_dir).select("candidate_id", "compound_name", "development_phase").distinct()
+    registered = read_table(spark, data_dir, "trial_registry")
+    named = F.filter(F.split("interventions", r"\|"), lambda part: part.contains(":"))
+    names = F.array_distinct(F.transform(named, lambda part: F.lower(F.trim(F.substr(part, F.instr(part, ":") + 1)))))
+    phases = F.split("phases", r"\|")
+    phase = F.greatest(*[F.when(F.array_contains(phases, f"PHASE{n}"), n) for n in range(1, 5)])
+    tested = registered.select("nct_number", "sponsor", (F.upper(F.trim("study_status")) == "RECRUITING").alias("recruits"), phase.alias("phase"),
+                               F.explode(names).alias("name")).where("name <> ''")
+    # Distinct names meet distinct compounds, so no repeated row is compared twice.
+    compounds = candidates.select("compound_name").distinct()
+    pairs = phrases_in_texts(compounds, "compound_name", tested.select("name").distinct(), "name")
+    found = pairs.join(tested, "name").groupBy("compound_name").agg(
+        F.count_distinct("nct_number").alias("trials"), F.count_distinct(F.when(F.col("recruits"), F.col("nct_number"))).alias("recruiting"),
+        F.count_distinct("sponsor").alias("sponsors"), F.max("phase").alias("trial_phase"))
+    stated = F.expr("try_cast(regexp_extract(development_phase, '^Phase ([123])$', 1) as int)")
+    none = F.lit(0).cast("long")
+    return candidates.join(found, "compound_name", "left").select(
+        "candidate_id", "compound_name", "development_phase", *[F.coalesce(c, none).alias(c) for c in ("trials", "recruiting", "sponsors")],
+        "trial_phase", (F.col("trial_phase") - stated).alias("phase_gap"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect), used by tests.
 
@@ -742,3 +769,23 @@ SELECT category, term, annotations, f.candidate_id AS first_candidate_id, f.pref
        count(*) OVER (PARTITION BY category) AS distinct_terms_in_category
 FROM g
 """
+
+CANDIDATE_TRIAL_EVIDENCE_SQL = "WITH " + _HARM + """,
+c AS (SELECT DISTINCT candidate_id, compound_name, development_phase FROM h),
+t AS (SELECT nct_number, sponsor, upper(trim(study_status)) = 'RECRUITING' AS recruits, string_split(phases, '|') AS phases,
+             unnest(string_split(interventions, '|')) AS part FROM trial_registry),
+n AS (SELECT DISTINCT *, trim(part[position(':' IN part) + 1:]) AS name FROM t WHERE contains(part, ':')),
+f AS (
+  SELECT compound_name, count(DISTINCT nct_number) AS trials, count(DISTINCT nct_number) FILTER (WHERE recruits) AS recruiting,
+         count(DISTINCT sponsor) AS sponsors,
+         max(CASE WHEN list_contains(phases, 'PHASE4') THEN 4 WHEN list_contains(phases, 'PHASE3') THEN 3
+                  WHEN list_contains(phases, 'PHASE2') THEN 2 WHEN list_contains(phases, 'PHASE1') THEN 1 END) AS trial_phase
+  FROM (SELECT DISTINCT compound_name FROM c) JOIN n ON name <> ''
+    AND CASE WHEN contains(lower(compound_name), lower(name))
+             THEN regexp_matches(lower(compound_name), '(^|[^\\p{L}\\p{N}])' || regexp_escape(lower(name)) || '($|[^\\p{L}\\p{N}])') END
+  GROUP BY compound_name)
+SELECT candidate_id, compound_name, development_phase, coalesce(trials, 0) AS trials, coalesce(recruiting, 0) AS recruiting,
+       coalesce(sponsors, 0) AS sponsors, trial_phase,
+       trial_phase - CASE development_phase WHEN 'Phase 1' THEN 1 WHEN 'Phase 2' THEN 2 WHEN 'Phase 3' THEN 3 END AS phase_gap
+FROM c LEFT JOIN f USING (compound_name)
+"""

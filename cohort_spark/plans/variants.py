@@ -428,6 +428,29 @@ def write_variant_store(spark: SparkSession, data_dir: str, store_dir: str, quar
     write_snapshot(variant_store_quarantine(spark, data_dir), quarantine_dir)
 
 
+def cohort_variant_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many samples of the cohort carry each variant, against the share of carriers that
+    its frequency in the reference population lets expect.
+
+    Every alternate allele of a passing call is a variant of its own and takes its own part of
+    the call's frequencies. A sample counts once per variant, however often it was called."""
+    calls = _calls(spark, data_dir)
+    samples = calls.agg(F.count_distinct("sample_id").alias("cohort_samples"))
+    site = ["contig", "start", "reference_allele", "alternate_allele"]
+    alleles = passing(calls).select(
+        "sample_id", chrom_key("contig_name").alias("contig"), "start", "reference_allele",
+        F.split(map_value("information", "af"), ",").alias("frequencies"), F.posexplode("alternate_alleles").alias("place", "alternate_allele"))
+    number = F.expr("try_cast(try_element_at(frequencies, place + 1) as double)")
+    known = alleles.where("alternate_allele IS NOT NULL").withColumn("frequency", F.when(number.between(0, 1), number))
+    # Repeated calls of a sample are reduced before samples are counted.
+    carriers = known.groupBy(*site, "sample_id").agg(F.max("frequency").alias("frequency"))
+    found = carriers.groupBy(*site).agg(F.count(F.lit(1)).alias("carriers"), F.max("frequency").alias("population_frequency"))
+    absent = 1 - F.col("population_frequency")
+    return found.crossJoin(F.broadcast(samples)).select(
+        *site, "carriers", "cohort_samples", (F.col("carriers") / F.col("cohort_samples")).alias("cohort_frequency"), "population_frequency",
+        (F.col("cohort_samples") * (1 - absent * absent)).alias("expected_carriers"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what each query returns, used by tests.
 # Tables are registered as views under their own names.
@@ -662,3 +685,18 @@ def annotate_bucketed(spark: SparkSession, calls_table: str, records_table: str)
         F.col("clnsig").alias("clinical_significance"), F.col("clndn").alias("associated_disease"),
         text_before("geneinfo", ":").alias("clinvar_gene"),
     )
+
+COHORT_VARIANT_FREQUENCIES_SQL = """
+WITH n AS (SELECT count(DISTINCT sample_id) AS cohort_samples FROM variant_calls),
+calls AS (SELECT sample_id, regexp_replace(upper(contig_name), '^CHR', '') AS contig, start, reference_allele, alternate_alleles,
+                 string_split(information['af'], ',') AS af
+          FROM variant_calls WHERE qual > 30 AND list_contains(filters, 'PASS')),
+alleles AS (SELECT *, unnest(range(1, len(alternate_alleles) + 1)) AS i FROM calls),
+f AS (SELECT sample_id, contig, start, reference_allele, alternate_alleles[i] AS alternate_allele, try_cast(af[i] AS DOUBLE) AS af FROM alleles),
+g AS (SELECT contig, start, reference_allele, alternate_allele, count(DISTINCT sample_id) AS carriers,
+             max(af) FILTER (WHERE af BETWEEN 0 AND 1) AS pf
+      FROM f WHERE alternate_allele IS NOT NULL GROUP BY ALL)
+SELECT contig, start, reference_allele, alternate_allele, carriers, cohort_samples, carriers / cohort_samples AS cohort_frequency,
+       pf AS population_frequency, cohort_samples * (1 - (1 - pf) * (1 - pf)) AS expected_carriers
+FROM g, n
+"""

@@ -31,6 +31,9 @@ CASES = [
     ("clinvar_exact_allele_match", V.clinvar_exact_allele_match, V.CLINVAR_EXACT_ALLELE_MATCH_SQL),
     ("annotation_site_overlaps", V.annotation_site_overlaps, V.ANNOTATION_SITE_OVERLAPS_SQL),
     ("nearest_annotation_records", V.nearest_annotation_records, V.NEAREST_ANNOTATION_RECORDS_SQL),
+    ("cohort_variant_frequencies", V.cohort_variant_frequencies, V.COHORT_VARIANT_FREQUENCIES_SQL),
+    ("candidate_trial_evidence", C.candidate_trial_evidence, C.CANDIDATE_TRIAL_EVIDENCE_SQL),
+    ("metro_trial_competition", M.metro_trial_competition, M.METRO_TRIAL_COMPETITION_SQL),
     ("variant_store_load", V.variant_store_load, V.VARIANT_STORE_LOAD_SQL),
     ("safety_report_load", S.safety_report_load, S.SAFETY_REPORT_LOAD_SQL),
     ("product_reports_window", S.product_reports_window, S.PRODUCT_REPORTS_WINDOW_SQL),
