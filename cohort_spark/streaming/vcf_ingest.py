@@ -38,11 +38,16 @@ def _write_batch(spark: SparkSession, target_dir: str):
 
 
 def run_vcf_ingest(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
-                   max_files_per_trigger: int | None = None) -> None:
-    """Process every landed file not processed before, then stop (AvailableNow)."""
+                   max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = 1 << 30) -> None:
+    """Process every landed file not processed before, then stop (AvailableNow).
+
+    A micro-batch takes files of up to ``max_bytes_per_trigger``, so that many small files need few
+    batches; ``max_files_per_trigger`` limits their number instead."""
     reader = spark.readStream.format("text").option("recursiveFileLookup", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     stream = reader.schema("value string, file_name string").load(landing_dir).select(
         "value", "file_name", "_metadata"
     )

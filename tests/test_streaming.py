@@ -56,3 +56,20 @@ def test_follow_up_versions_move_their_report(spark, tmp_path):
         got = {(str(r["day"]), r["total"], r["serious"]) for r in safety_daily.read_daily(spark, out).collect()}
         assert got == {("2025-01-01", 1, 0), ("2025-01-02", 1, 1), ("2025-01-03", 1, 0)}
         spark.read.parquet(out).coalesce(1).write.mode("append").parquet(out)
+
+
+def test_small_vcf_files_share_a_batch(spark, tmp_path):
+    from cohort_spark.streaming import vcf_ingest
+
+    # Made-up files of one variant each.
+    entry = "|".join(["A", "missense", "HIGH", "GENE", *[""] * 19])
+    landing = tmp_path / "landing"
+    for n in range(12):
+        folder = landing / f"file_name=f{n}.vcf"
+        folder.mkdir(parents=True)
+        (folder / "part.txt").write_text(f"#CHROM\tPOS\n1\t{n}\t.\tC\tA\t9\tPASS\tCSQ={entry}\n")
+    for limit, batches in ((1 << 30, 1), (1, 12)):
+        out = tmp_path / f"out{limit}"
+        vcf_ingest.run_vcf_ingest(spark, str(landing), str(out), str(tmp_path / f"checkpoint{limit}"), max_bytes_per_trigger=limit)
+        assert len(list(out.glob("batch_id=*"))) == batches
+        assert {r["pos"] for r in vcf_ingest.read_parsed(spark, str(out)).collect()} == set(range(12))
