@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohort_spark.operators.phrases import LETTERS, phrases_in_texts
 from cohort_spark.plans.registry import DESIGN, LOCATIONS, STATUS, latest_studies
+from cohort_spark.session import written_once
 from cohort_spark.sources import read_table
 from cohort_spark.sources.tables import SCHEMAS
 
@@ -161,6 +162,22 @@ def metro_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings_of(read_table(spark, data_dir, "metros"))
 
 
+def _town_pairs(towns: str) -> Column:
+    """Every pair (first, further) of a sorted array of towns, as rows."""
+    pairs = F.transform(towns, lambda a, i: F.transform(F.slice(towns, i + 2, F.size(towns)), lambda b: F.struct(a.alias("first"), b.alias("further"))))
+    return F.explode(F.flatten(pairs)).alias("pair")
+
+
+def _trials_in_further_towns(areas: DataFrame, offered: DataFrame) -> DataFrame:
+    """(towns, again): how often a trial lies in one more town of an area than its first there.
+
+    Trials counted town by town, less these, are the distinct trials of the area. Only trials with
+    two towns in one area meet it, so areas aren't compared with all trials of their towns."""
+    trials = offered.groupBy("nct_id").agg(F.sort_array(F.collect_list(F.struct("city", "state_part"))).alias("places_of"))
+    both = areas.select("towns", _town_pairs("towns")).join(trials.select("nct_id", _town_pairs("places_of")), "pair")
+    return both.select("towns", "nct_id", "pair.further").distinct().groupBy("towns").agg(F.count(F.lit(1)).alias("again"))
+
+
 def metro_trial_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible patients of each metropolitan area against the places that recruiting trials
     offer there. A trial's planned patients are spread evenly over its locations.
@@ -173,11 +190,14 @@ def metro_trial_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     offered = studies.where("status = 'RECRUITING'").select("nct_id", F.try_divide("planned", F.size("locations")).alias("places"), F.explode("locations").alias("at"))
     offered = offered.select("nct_id", "places", F.lower(F.trim("at.city")).alias("city"), F.lower(F.trim("at.state")).alias("state_part"))
     offered = offered.where("city <> '' AND state_part <> ''").groupBy("nct_id", "city", "state_part").agg(F.sum("places").alias("places"))
+    offered = written_once(offered, "offered-places")
     areas = metros.select("metro", "state").distinct().withColumn("state_part", F.explode(F.array_distinct(F.split(F.lower("state"), "/"))))
-    towns = offered.select("city", "state_part").distinct()
+    towns = offered.groupBy("city", "state_part").agg(F.count(F.lit(1)).alias("trials"), F.sum("places").alias("places"))
     inside = phrases_in_texts(areas, "metro", towns, "city", on=("state_part",), inside=LETTERS)
-    found = inside.join(offered, ["city", "state_part"]).groupBy("metro", "state", "nct_id").agg(F.sum("places").alias("places"))
-    found = found.groupBy("metro", "state").agg(F.count(F.lit(1)).alias("trials"), F.sum("places").alias("planned_patients"))
+    found = inside.groupBy("metro", "state").agg(
+        F.sum("trials").alias("in_towns"), F.sum("places").alias("planned_patients"), F.sort_array(F.collect_list(F.struct("city", "state_part"))).alias("towns"))
+    repeated = _trials_in_further_towns(found.where("size(towns) > 1").select("towns").distinct(), offered)
+    found = found.join(repeated, "towns", "left").withColumn("trials", F.col("in_towns") - F.coalesce("again", F.lit(0))).drop("towns")
     eligible, planned = F.col("est_trial_eligible_count"), F.coalesce("planned_patients", F.lit(0.0))
     return metros.join(found, ["metro", "state"], "left").select(
         "cbsa_code", "metro", eligible.alias("eligible_patients"), F.coalesce("trials", F.lit(0).cast("long")).alias("trials"),

@@ -48,3 +48,11 @@ def test_summary_of_measures_and_risk_classes(spark, metros):
     none = EP.measure_summary(metros.limit(0)).collect()
     assert len(none) == len(EP.MEASURES) and all(r["metros"] == 0 and r["total"] is None for r in none)
     assert {tuple(r) for r in EP.biomarker_risk_counts(metros).collect()} == {("High", 1), ("Medium", 1), ("Low", 1)}
+
+
+def test_a_trial_in_two_towns_of_an_area_counts_once(spark):
+    # Made-up towns: trial t1 lies in all three, t2 in two, t3 in one.
+    towns = [("ash", "aa"), ("birch", "aa"), ("cedar", "bb")]
+    offered = spark.createDataFrame([(f"t{n + 1}", *town) for n in range(3) for town in towns[n:]], "nct_id string, city string, state_part string")
+    areas = spark.createDataFrame([(towns,), (towns[:2],)], "towns array<struct<city: string, state_part: string>>")
+    assert {len(r["towns"]): r["again"] for r in EP._trials_in_further_towns(areas, offered).collect()} == {3: 3, 2: 1}
