@@ -151,3 +151,39 @@ def test_trial_detail_and_vocabulary_index(spark, sf001):
     e = candidates.candidate_enrich(spark, sf001).collect()
     assert sum(r["annotations"] for r in vi) == len(e)
     assert len(vi) == len({(r["category"], r["term"]) for r in e})
+
+
+def test_matrix_of_repeated_studies_has_no_row_per_day(spark):
+    from cohort_spark.operators.schedule import schedule_matrix
+
+    # Made-up schedule: a study runs twice, another has no start day.
+    sched = spark.createDataFrame([("s", "A", 10, 3, 5), ("s", "A", 4, 2, 7), ("s", "B", 7, 5, None)],
+                                  "site string, study_id string, animals_required int, duration_days int, assigned_start_day int")
+    matrix = schedule_matrix(sched)
+    assert [[r[f"d{d}"] for d in range(4, 10)] for r in matrix.collect()] == [[0, 10, 10, 14, 4, 0]]
+    assert "Generate" not in matrix._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_nearest_records_are_ranked_within_their_site(spark):
+    import random
+
+    from cohort_spark.operators.intervals import k_nearest
+
+    rng = random.Random(5)
+    records = sorted({("1", rng.randrange(60), rng.randrange(40)) for _ in range(150)}) + [("2", 5, 1), ("2", 9, 2)]
+    sites = [("1", p) for p in range(-3, 65)] + [("2", 7), ("3", 1)]
+    got = k_nearest(spark.createDataFrame(sites, "chrom string, start long"), spark.createDataFrame(records, "chrom string, start long, rid long"), 7, width=10)
+    expected = set()
+    for chrom, start in sites:
+        near = sorted((abs(p - start), rid, p) for c, p, rid in records if c == chrom)[:7]
+        expected |= {(chrom, start, i + 1, rid, p, d) for i, (d, rid, p) in enumerate(near)}
+    assert {tuple(r) for r in got.collect()} == expected
+    assert "windowspecdefinition(chrom#" not in got._jdf.queryExecution().optimizedPlan().toString().replace("_b#", "").split("Generate posexplode")[0]
+
+
+def test_compounds_with_equal_names_share_their_trials(spark, sf001):
+    from cohort_spark.plans import candidates
+
+    plan = candidates.candidate_trial_evidence(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    counted = [line for line in plan.splitlines() if "Aggregate [" in line and "trials#" in line]
+    assert counted and all("Aggregate [names#" in line for line in counted)
