@@ -9,16 +9,19 @@ here turn the problem into equi-joins that Spark can hash-partition:
   the two starts, so no de-duplication shuffle is needed.
 * ``k_nearest`` numbers records along each chromosome (per-bin counts, a small prefix
   sum over bins, then a row number inside each bin) and fetches, for every site, the k
-  records just before and the k just after it by an equi-join on that ordinal. No pair
-  of rows is enumerated beyond those 2k candidates per site, and no window spans a
-  whole chromosome.
+  records just before and the k just after it by an equi-join on ranges of that ordinal.
+  Those 2k candidates are ranked inside the site's row, so they are never shuffled, and no
+  window spans a whole chromosome.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Sites with so many successive counts of earlier records share the records fetched for them.
+SHELF = 32
+
 
 def _bin_span(start, end, width: int):
     """Bins touched by [start, end); an empty or inverted span touches bin(start)."""
@@ -90,7 +93,6 @@ def k_nearest(
         F.coalesce(
             F.sum("_n").over(wchrom.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy("chrom")).alias("_total"),
     )
 
     # Record ordinals along the chromosome in two tie orders.
@@ -115,28 +117,30 @@ def k_nearest(
         tagged.withColumn("_run", run)
         .where(F.col("_is_rec") == 0)
         .join(bins, ["chrom", "_b"])
-        .select("chrom", "pos", (F.col("_offset") + F.col("_run")).alias("_L"), "_total")
+        .select("chrom", "pos", (F.col("_offset") + F.col("_run")).alias("_L"))
     )
 
-    steps = F.sequence(F.lit(0), F.lit(k - 1))
-    cand = site_l.select("chrom", "pos", "_L", "_total", F.explode(steps).alias("_i"))
-    left = cand.select(
-        "chrom", F.col("pos").alias("start"), (F.col("_L") - F.col("_i")).alias("g_desc")
-    ).where(F.col("g_desc") >= 1)
-    right = cand.select(
-        "chrom", F.col("pos").alias("start"), (F.col("_L") + 1 + F.col("_i")).alias("g_asc"),
-        "_total",
-    ).where(F.col("g_asc") <= F.col("_total")).drop("_total")
-
-    rsel = ["chrom", F.col("pos").alias("record_start"), "rid"]
-    pairs = left.join(rec_ord.select(*rsel, "g_desc"), ["chrom", "g_desc"]).drop("g_desc")
-    pairs = pairs.unionByName(
-        right.join(rec_ord.select(*rsel, "g_asc"), ["chrom", "g_asc"]).drop("g_asc")
-    )
-    pairs = pairs.withColumn("distance", F.abs(F.col("start") - F.col("record_start")))
-    wsite = Window.partitionBy("chrom", "start").orderBy("distance", "rid", "record_start")
-    return (
-        pairs.withColumn("rank", F.row_number().over(wsite))
-        .where(F.col("rank") <= k)
-        .select("chrom", "start", "rank", "rid", "record_start", "distance")
-    )
+    # A record is wanted by the sites with its ordinal or up to k - 1 more records before them,
+    # or with up to k fewer. Sites with like counts share one row with the records they want.
+    def wanted_by(ordinal: str, least, most) -> DataFrame:
+        shelves = F.sequence(F.floor(F.greatest(F.lit(0), least) / SHELF), F.floor(most / SHELF))
+        return rec_ord.select("chrom", F.explode(shelves).alias("_shelf"), F.struct(F.col(ordinal).alias("g"), "rid", "pos").alias(ordinal))
+
+    before = wanted_by("g_desc", F.col("g_desc"), F.col("g_desc") + k - 1)
+    after = wanted_by("g_asc", F.col("g_asc") - k, F.col("g_asc") - 1)
+    shelves = before.unionByName(after, allowMissingColumns=True).groupBy("chrom", "_shelf").agg(
+        F.sort_array(F.collect_list("g_desc")).alias("before"), F.sort_array(F.collect_list("g_asc")).alias("after"))
+    # An explicit number of partitions: ranking takes longer than the few bytes of a site suggest.
+    n = int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    on_shelf = site_l.withColumn("_shelf", F.floor(F.col("_L") / SHELF)).repartition(n, "chrom", "_shelf").join(shelves, ["chrom", "_shelf"])
+    # Ordinals on a shelf have no gaps, so places in its lists follow from them.
+    def places(side: str, least) -> Column:
+        first = F.coalesce(F.get(side, F.lit(0))["g"], F.lit(1))
+        start = F.greatest(least, first)
+        length = F.when(F.lit(side == "before"), F.greatest(F.lit(0), F.col("_L") - start + 1)).otherwise(k)
+        return F.slice(side, (start - first + 1).cast("int"), length.cast("int"))
+
+    wanted = F.concat(places("before", F.col("_L") - k + 1), places("after", F.col("_L") + 1))
+    nearest = F.sort_array(F.transform(wanted, lambda r: F.struct(F.abs(F.col("pos") - r["pos"]).alias("distance"), r["rid"].alias("rid"), r["pos"].alias("record_start"))))
+    ranked = on_shelf.select("chrom", F.col("pos").alias("start"), F.posexplode(F.slice(nearest, 1, k)).alias("_place", "_near"))
+    return ranked.select("chrom", "start", (F.col("_place") + 1).alias("rank"), "_near.rid", "_near.record_start", "_near.distance")
