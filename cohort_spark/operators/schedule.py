@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SCHEDULE_SCHEMA = ("site string, study_id string, animals_required int, duration_days int, "
@@ -105,10 +105,12 @@ def usage_metrics(schedule: DataFrame, days: int = 30) -> DataFrame:
 
 def schedule_matrix(schedule: DataFrame, days: int = 30) -> DataFrame:
     """Study x day matrix of animals in use (columns d1..d<days>, 0 when idle)."""
-    run = schedule.select(
-        "site", "study_id", "animals_required",
-        F.explode(F.sequence(F.col("assigned_start_day"),
-                             F.least(F.lit(days), F.col("assigned_start_day") + F.col("duration_days") - 1))).alias("day"),
-    )
-    wide = run.groupBy("site", "study_id").pivot("day", list(range(1, days + 1))).agg(F.sum("animals_required"))
-    return wide.select("site", "study_id", *[F.coalesce(F.col(str(d)), F.lit(0)).alias(f"d{d}") for d in range(1, days + 1)])
+    last = F.least(F.lit(days), F.col("assigned_start_day") + F.col("duration_days") - 1)
+    runs = schedule.where("assigned_start_day is not null").groupBy("site", "study_id").agg(
+        F.collect_list(F.struct(F.col("assigned_start_day").alias("first"), last.alias("last"), F.col("animals_required").cast("long").alias("animals"))).alias("runs"))
+
+    # Days become columns last, so only the few runs of a study are gathered, not its days.
+    def animals(day: int) -> Column:
+        return F.aggregate("runs", F.lit(0).cast("long"), lambda total, run: total + F.when(F.lit(day).between(run["first"], run["last"]), run["animals"]).otherwise(0))
+
+    return runs.select("site", "study_id", *[animals(day).alias(f"d{day}") for day in range(1, days + 1)])
