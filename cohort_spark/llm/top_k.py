@@ -24,8 +24,8 @@ from cohort_spark.sources.tables import read_table
 
 BLOCK = 8192
 LEAF = 48
-#: Each level of a tree covers with a radius smaller by this factor.
-SHRINK = 1.3
+#: Most balls that one ball is divided into, besides the one around its farthest point.
+CHILDREN = 16
 
 
 @dataclass
@@ -37,21 +37,31 @@ class Node:
 
 
 def cover_tree(x: np.ndarray, points: np.ndarray | None = None) -> Node:
-    """Cover the points by balls around some of them, and each ball by smaller ones."""
+    """Cover the points by balls around some of them, and each ball by smaller ones.
+
+    A ball has few children, so that a tree takes little more than one pass a level, also where
+    all points are about equally far from each other."""
+    def ball(some: np.ndarray, distance: np.ndarray) -> Node:
+        return Node(some, x[some[0]], float(distance.max()))
+
     points = np.arange(len(x)) if points is None else points
-    distance = np.sqrt(((x[points] - x[points[0]]) ** 2).sum(axis=1))
-    root = Node(points, x[points[0]], float(distance.max()))
+    root = ball(points, np.sqrt(((x[points] - x[points[0]]) ** 2).sum(axis=1)))
     todo = [root]
     while todo:
         node = todo.pop()
         if len(node.points) <= LEAF or node.radius == 0:
             continue
-        reach, rest = node.radius / SHRINK, node.points
-        while len(rest):
-            distance = np.sqrt(((x[rest] - x[rest[0]]) ** 2).sum(axis=1))
-            near = distance <= reach
-            node.children.append(Node(rest[near], x[rest[0]], float(distance[near].max())))
-            rest = rest[~near]
+        here = x[node.points]
+        first = ((here - here[0]) ** 2).sum(axis=1)
+        # The first point and the one farthest from it always part.
+        spread = np.linspace(0, len(here) - 1, min(CHILDREN, 1 + len(here) // LEAF), dtype=np.int64)[1:]
+        centres = np.concatenate(([0, int(first.argmax())], spread))
+        distance = np.stack([first, *(((here - here[c]) ** 2).sum(axis=1) for c in centres[1:])])
+        nearest = distance.argmin(axis=0)
+        for i in np.unique(nearest):
+            own = np.flatnonzero(nearest == i)
+            own = np.concatenate((centres[i:i + 1], own[own != centres[i]]))
+            node.children.append(ball(node.points[own], np.sqrt(distance[i, own])))
         todo.extend(node.children)
     return root
 
@@ -78,11 +88,18 @@ def dual_search(queries: np.ndarray, candidates: np.ndarray, query_ids: np.ndarr
         found = q[some] @ c[points].T
         found = found.astype(np.int64) if exact else _products(queries[some], candidates[points], found)
         found[query_ids[some][:, None] == ids[points]] = lowest
-        all_scores = np.concatenate((score[some], found), axis=1)
-        all_places = np.concatenate((place[some], np.broadcast_to(points, found.shape)), axis=1)
-        best = np.lexsort((all_places, -all_scores.astype(np.float64) if exact else ~all_scores), axis=1)[:, :k]
-        score[some] = np.take_along_axis(all_scores, best, axis=1)
-        place[some] = np.where(score[some] > lowest, np.take_along_axis(all_places, best, axis=1), -1)
+        # Only what reaches a query's k-th score so far, and the k-th of this batch, has to be sorted.
+        good = found >= score[some, -1:]
+        if good.sum() > 4 * k * len(some) and k < len(points):
+            good &= found >= np.partition(found, -k, axis=1)[:, -k, None]
+        row, column = np.nonzero(good)
+        rows = np.concatenate((np.repeat(np.arange(len(some)), k), row))
+        all_scores, all_places = np.concatenate((score[some].ravel(), found[row, column])), np.concatenate((place[some].ravel(), points[column]))
+        order = np.lexsort((all_places, ~all_scores, rows))
+        first = np.searchsorted(rows[order], np.arange(len(some)))
+        best = order[first[:, None] + np.arange(k)]
+        score[some] = all_scores[best]
+        place[some] = np.where(score[some] > lowest, all_places[best], -1)
 
     tree = cover_tree(c)
     todo = [(cover_tree(q), [tree])]

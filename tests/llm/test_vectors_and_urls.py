@@ -153,3 +153,20 @@ def test_top_matches_of_a_table_with_odd_vectors(spark, tmp_path):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len(got) == len(expected) and set(got) == expected
     assert "hashpartitioning(query_block" in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_balls_of_a_cover_tree_have_few_children():
+    import numpy as np
+
+    from cohort_spark.llm import top_k
+
+    # Points that are all equally far from each other, where no ball covers much.
+    x = np.eye(600)
+    todo, leaves = [top_k.cover_tree(x)], []
+    while todo:
+        node = todo.pop()
+        assert len(node.children) <= top_k.CHILDREN + 1
+        assert np.sqrt(((x[node.points] - node.centre) ** 2).sum(axis=1)).max() <= node.radius
+        todo.extend(node.children)
+        leaves += [] if node.children else node.points.tolist()
+    assert sorted(leaves) == list(range(600))
