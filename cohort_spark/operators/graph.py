@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from cohort_spark.session import ensure_checkpoint_dir
 
 
+def by_source(edges: DataFrame) -> DataFrame:
+    """Distinct (src, dst), those of a source together, so that no round moves the edges again."""
+    return edges.select("src", "dst").repartition("src").distinct()
+
+
 def reach(edges: DataFrame, seeds: DataFrame, edge_types: list[str] | None, max_depth: int | None = None,
           include_seeds: bool = False) -> DataFrame:
     """(seed, node, depth) for nodes reachable from each seed over 1+ edges of the types.
@@ -22,7 +27,7 @@ def reach(edges: DataFrame, seeds: DataFrame, edge_types: list[str] | None, max_
     ``edges`` has (src, dst, type); ``seeds`` has (seed, node) start pairs."""
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges if not edge_types else edges.where(F.col("type").isin(edge_types))
-    e = e.select("src", "dst").distinct().persist()
+    e = by_source(e).persist()
     frontier = seeds.select("seed", "node").distinct().persist()
     visited = frontier.withColumn("depth", F.lit(0))
     depth = 0

@@ -84,3 +84,12 @@ def test_graph_load_sets_dangling_edges_aside(spark, tmp_path):
     out = str(tmp_path / "graph")
     assert write_pathway_graph(nodes, edges, out).count() == 7
     assert [spark.read.parquet(os.path.join(out, t)).count() for t in ("nodes", "edges", "quarantine")] == [3, 5, 2]
+
+
+def test_edges_of_a_source_stay_together(spark):
+    from pyspark.sql import functions as F
+
+    from cohort_spark.operators.graph import by_source
+
+    dealt = by_source(spark.range(400).select((F.col("id") % 20).alias("src"), F.col("id").alias("dst")))
+    assert dealt.count() == 400 and dealt.select("src", F.spark_partition_id()).distinct().count() == 20
