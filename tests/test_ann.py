@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from cohort_spark.operators.ann import ann_top_k
+from cohort_spark.operators.ann import _block_pairs, ann_top_k
 from cohort_spark.plans import text as X
 
 
@@ -54,3 +54,13 @@ def test_copies_and_zero_vectors(spark):
     assert got[0] == [(1, 1.0), (2, 1.0), (3, 1.0)] and got[7] == [(0, 1.0), (1, 1.0), (2, 1.0)]
     assert [s for _, s in got[8]] == [0.0, 0.0, 0.0]
     assert ann_top_k(spark.createDataFrame([], "id long, vec array<double>")).count() == 0
+
+
+def test_vectors_travel_once_per_block_however_many_cells_they_visit(spark):
+    rows = spark.createDataFrame([(i, [1.0, float(i)], i % 8, bytearray(b"\xff")) for i in range(40)], "node long, vec array<float>, cell long, near binary")
+    pairs = _block_pairs(rows, 3)
+    assert pairs.count() == 2 * 3 * 40
+    # Every query meets every member in just one pair of blocks.
+    asks, members = pairs.where("near is not null").alias("a"), pairs.where("near is null").alias("m")
+    met = asks.join(members, ["query_block", "member_block"]).select("a.node", "m.node")
+    assert met.count() == met.distinct().count() == 40 * 40
