@@ -93,3 +93,11 @@ def test_edges_of_a_source_stay_together(spark):
 
     dealt = by_source(spark.range(400).select((F.col("id") % 20).alias("src"), F.col("id").alias("dst")))
     assert dealt.count() == 400 and dealt.select("src", F.spark_partition_id()).distinct().count() == 20
+
+
+def test_edge_check_joins_without_broadcasts(spark, capsys):
+    nodes = spark.createDataFrame([(1, "a"), (2, "b")], "node_id long, label string")
+    edges = spark.createDataFrame([(1, 2, "hasEvent"), (2, 1, "hasEvent")], "source_id long, target_id long, edge_type string")
+    checked_edges(nodes, edges).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
