@@ -54,6 +54,14 @@ def test_contents_equal_a_search_from_every_node(spark):
             assert (got[i]["level"] == 0) == (not others)
 
 
+def test_contents_of_some_kinds_need_no_sets_of_others(spark):
+    # 1 holds a chain below a single parent and a part that it shares with 2.
+    nodes = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, "b"), (5, None), (6, "b")], "id long, kind string")
+    edges = spark.createDataFrame([(1, 3), (3, 4), (4, 5), (5, 6), (2, 6)], "src long, dst long")
+    got = contained_counts(nodes, edges, ["a", "b"], of=["a"]).select("id", "level", "a", "b")
+    assert {tuple(r) for r in got.collect()} == {(1, 4, 0, 3), (2, 1, 0, 1)}
+
+
 def test_graph_without_edges_or_nodes(spark):
     nodes, edges = spark.createDataFrame([(1, "a")], "id long, kind string"), spark.createDataFrame([], "src long, dst long")
     assert [tuple(r) for r in contained_counts(nodes, edges, ["a"]).collect()] == [(1, 0, False, 0)]
